@@ -33,14 +33,14 @@ def read_int(c: Column | str) -> Column:
 
 
 def read_time(c: Column | str) -> Column:
-    """Timestamp without zone from ``dd/mm/yyyy HH:MM:SS`` text; other text is null."""
+    """Timestamp without zone from ``dd/mm/yyyy HH:MM:SS`` text; other text is null.
+
+    The text is rewritten to ISO order and cast, so impossible dates such as
+    31/02 read as null too.
+    """
     s = _col(c)
-    part = [F.regexp_extract(s, TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    day, month, year, hour, minute, second = part
-    return F.when(
-        s.rlike(TIME_PATTERN),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    iso = F.regexp_replace(s, TIME_PATTERN, "$3-$2-$1 $4:$5:$6")
+    return F.when(s.rlike(TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def checked_int(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ballotflow.plans import estimates, offices, quality, timing, turnout, winners
 from ballotflow.plans import indicators as I
 from ballotflow.tables import read_table
 
@@ -19,6 +20,10 @@ def _ballots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ballot_rows")
 
 
+def _offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "office_codes")
+
+
 def runoff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.runoff_report(_ballots(spark, tables_dir))
 
@@ -105,3 +110,99 @@ def round1_share_all_candidates(spark: SparkSession, tables_dir: str) -> DataFra
 
 def candidate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.candidate_ranking(_ballots(spark, tables_dir))
+
+
+def count_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.count_parse_failures(_ballots(spark, tables_dir))
+
+
+def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_rows(_ballots(spark, tables_dir))
+
+
+def resent_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.resent_bulletins(_ballots(spark, tables_dir))
+
+
+def latest_bulletin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.latest_bulletin_rows(_ballots(spark, tables_dir))
+
+
+def station_count_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_count_conflicts(_ballots(spark, tables_dir))
+
+
+def bulletin_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bulletin_consistency(_ballots(spark, tables_dir))
+
+
+def invalid_bulletin_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_bulletin_times(_ballots(spark, tables_dir))
+
+
+def turnout_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.turnout_by_state(_ballots(spark, tables_dir))
+
+
+def turnout_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.turnout_by_municipality(_ballots(spark, tables_dir))
+
+
+def abstention_change_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.abstention_change_by_state(_ballots(spark, tables_dir))
+
+
+def blank_spoiled_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.blank_spoiled_rates(_ballots(spark, tables_dir))
+
+
+def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.approx_distinct_stations(_ballots(spark, tables_dir))
+
+
+def approx_turnout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.approx_turnout_quantiles(_ballots(spark, tables_dir))
+
+
+def state_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return winners.state_winners(_ballots(spark, tables_dir))
+
+
+def municipality_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return winners.municipality_winners(_ballots(spark, tables_dir))
+
+
+def top_municipality_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return winners.top_municipality_swings(_ballots(spark, tables_dir))
+
+
+def reporting_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.reporting_progress(_ballots(spark, tables_dir))
+
+
+def receipt_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.receipt_delay_by_state(_ballots(spark, tables_dir))
+
+
+def late_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timing.late_bulletins(_ballots(spark, tables_dir))
+
+
+def round_share_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.round_share_regression(_ballots(spark, tables_dir))
+
+
+def sampled_runoff_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.sampled_runoff_estimate(_ballots(spark, tables_dir))
+
+
+def party_votes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offices.party_votes_by_state(_ballots(spark, tables_dir))
+
+
+def votes_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offices.votes_by_office(_ballots(spark, tables_dir), _offices(spark, tables_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.quarantine_bad_rows(_ballots(spark, tables_dir), _offices(spark, tables_dir))
