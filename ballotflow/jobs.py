@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ballotflow.plans import estimates, offices, quality, timing, turnout, winners
 from ballotflow.plans import indicators as I
-from ballotflow.tables import read_table
+from ballotflow.sources import archives, csvfiles, store
+from ballotflow.tables import read_table, run_folder
 
 
 def _ballots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,9 +125,6 @@ def resent_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resent_bulletins(_ballots(spark, tables_dir))
 
 
-def latest_bulletin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.latest_bulletin_rows(_ballots(spark, tables_dir))
-
 
 def station_count_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.station_count_conflicts(_ballots(spark, tables_dir))
@@ -204,5 +202,94 @@ def votes_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offices.votes_by_office(_ballots(spark, tables_dir), _offices(spark, tables_dir))
 
 
+
+# ---------------------------------------------------------------------------
+# Landing archives, CSV parsing and storage. The landing folder is the root
+# of the landing listing; folders written by a job are fresh folders below
+# the session's shared checkpoint folder.
+
+
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    landing = read_table(spark, tables_dir, "landing_objects")
+    return landing, archives.listing_root(landing)
+
+
+def list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    return archives.list_files(landing, folder, "zip")
+
+
+def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    return archives.extract_archives(landing, folder)
+
+
+def unsafe_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    return archives.unsafe_members(landing, folder)
+
+
+def member_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    return archives.member_name_conflicts(landing, folder)
+
+
+def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    return archives.unreadable_archives(landing, folder)
+
+
+def validate_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landing, folder = _landing(spark, tables_dir)
+    members = archives.extract_members(landing, folder, header_only=True)
+    return csvfiles.validate_csv_headers(members)
+
+
+def _staged(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    landing, folder = _landing(spark, tables_dir)
+    raw = run_folder(spark, "raw")
+    return raw, archives.stage_landing(spark, landing, folder, raw)
+
+
+def stage_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, manifest = _staged(spark, tables_dir)
+    return manifest.select("archive", "member", "length")
+
+
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, manifest = _staged(spark, tables_dir)
+    return csvfiles.csv_scan(spark, raw, manifest)
+
+
+def ingest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "fact")
+    store.write_fact(_ballots(spark, tables_dir), folder, "overwrite")
+    return store.read_parquet(spark, folder)
+
+
+def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "results")
+    return store.publish_results(spark, _ballots(spark, tables_dir), root, "overwrite")
+
+
+def archives_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing archives -> raw CSV -> fact table -> published tables -> final report."""
+    raw, manifest = _staged(spark, tables_dir)
+    rows = csvfiles.csv_scan(spark, raw, manifest)
+    root = run_folder(spark, "results")
+    store.publish_results(spark, rows, root, "overwrite")
+    return store.report_from_fact(store.read_parquet(spark, f"{root}/fact"))
+
+
+def latest_bulletin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The de-duplicated rows, written as a table and read back."""
+    folder = run_folder(spark, "latest")
+    store.write_parquet(quality.latest_bulletin_rows(_ballots(spark, tables_dir)), folder, "overwrite")
+    return store.read_parquet(spark, folder)
+
+
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(_ballots(spark, tables_dir), _offices(spark, tables_dir))
+    """Writes the quarantine and valid tables in one pass; returns the quarantine table."""
+    folder = run_folder(spark, "quarantine")
+    bad, _ = quality.split_bad_rows(_ballots(spark, tables_dir), _offices(spark, tables_dir), folder)
+    return store.read_parquet(spark, bad)

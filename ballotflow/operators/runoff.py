@@ -30,6 +30,11 @@ from pyspark.sql import functions as F
 from ballotflow.functions import checked_int, count_change, percent_of, point_change
 from ballotflow.schema import CHOICE
 
+# Measures of the final report, in order.
+REPORT_COLUMNS = [
+    "votes_1", "votes_2", "share_1", "share_2", "share_change", "vote_change",
+]
+
 
 def runoff_pairs(
     votes: DataFrame,
