@@ -297,3 +297,5 @@ WITH g AS (
   FROM g
 )
 SELECT * FROM r WHERE len(reasons) > 0"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM ballot_rows"

@@ -101,3 +101,11 @@ SELECT {cols(STATION)}, NR_TURNO, closed, received,
        date_diff('second', closed, received) / 3600.0 AS delay_hours
 FROM st WHERE received IS NOT NULL AND closed IS NOT NULL
   AND date_diff('second', closed, received) > 24 * 3600"""
+
+HOURLY_RECEIPTS_SQL = f"""
+WITH r AS (
+  SELECT {STATE}, {cols(STATION[1:])}, {time_of(RECEIVED)} AS t FROM ballot_rows
+)
+SELECT {STATE}, date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows, count(DISTINCT ({cols(STATION)})) AS stations
+FROM r WHERE t IS NOT NULL AND {STATE} IS NOT NULL GROUP BY ALL"""

@@ -45,12 +45,15 @@ def write_parquet(df: DataFrame, folder: str, mode: str = "errorifexists") -> No
     df.write.mode(mode).parquet(folder)
 
 
-def ingest_votes(raw_rows: DataFrame, office: int | None = PRESIDENT) -> DataFrame:
+def ingest_votes(
+    raw_rows: DataFrame, office: int | None = PRESIDENT, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The typed fact table: rows of one office, 14 columns, counts as int.
 
     ``NR_TURNO`` is canonicalised to the decimal text of its reading ('01'
     becomes '1'; unreadable text is kept as given), so later round filters
     compare text and reach the Parquet scan. Repeated rows are kept.
+    ``keep`` names raw columns appended unchanged after the 14.
     """
     rows = office_rows(raw_rows, office)
     out = []
@@ -61,7 +64,7 @@ def ingest_votes(raw_rows: DataFrame, office: int | None = PRESIDENT) -> DataFra
             out.append(F.coalesce(read_int(c).cast("string"), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return rows.select(*out)
+    return rows.select(*out, *keep)
 
 
 def write_fact(raw_rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
