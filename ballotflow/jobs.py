@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotflow.plans import estimates, offices, quality, timing, turnout, winners
+from ballotflow.plans import anomalies, estimates, offices, quality, timing, turnout, winners
 from ballotflow.plans import indicators as I
 from ballotflow.sources import archives, csvfiles, store
 from ballotflow.tables import read_table, run_folder
@@ -293,3 +293,11 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "quarantine")
     bad, _ = quality.split_bad_rows(_ballots(spark, tables_dir), _offices(spark, tables_dir), folder)
     return store.read_parquet(spark, bad)
+
+
+def vote_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.vote_transfer_matrix(_ballots(spark, tables_dir))
+
+
+def anomalous_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.anomalous_stations(_ballots(spark, tables_dir))

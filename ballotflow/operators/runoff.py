@@ -9,9 +9,13 @@ single aggregation over the vote rows:
    any row for the pair at all, since a null sum does not mean the pair is
    absent.
 2. The finalists are the non-null choices with a round-2 row anywhere. They
-   are derived from the aggregated pairs (no second scan) and attached with an
-   equi-join on the choice; adaptive execution turns it into a broadcast once
-   the finalist set is measured small.
+   are derived from the aggregated pairs, never from a second scan. When the
+   region is a state or the whole electorate, the aggregate has at most a
+   few rows per choice and a window over the choice sets the flag with a
+   single exchange. For finer regions (municipality, zone, station) that
+   window would put every region of a choice in one task, so the finalist
+   set is attached with an equi-join instead, which adaptive execution turns
+   into a broadcast once the set is measured small.
 3. Each region's round-1 total covers finalists only (blank and spoiled
    ballots are finalists when they appear in round 2); the round-2 total
    covers every choice. Both are window sums over the region.
@@ -36,11 +40,16 @@ REPORT_COLUMNS = [
 ]
 
 
+# Region columns whose number of distinct values stays bounded as data grows.
+COARSE_REGIONS = ({"SG_UF"}, set())
+
+
 def runoff_pairs(
     votes: DataFrame,
     region: Sequence[str],
     choice: str = CHOICE,
     int_sums: bool = True,
+    finalists_by: str | None = None,
 ) -> DataFrame:
     """One row per ``(*region, choice)`` with rows in round 1 or 2.
 
@@ -48,6 +57,8 @@ def runoff_pairs(
     ``votes`` (int). Output columns: the keys, ``v1``, ``v2`` (int, or bigint
     when ``int_sums`` is false), ``in1``, ``in2``, ``finalist`` (booleans),
     ``total_1`` and ``total_2`` (the region's share denominators, bigint).
+    ``finalists_by`` forces ``"window"`` or ``"join"``; by default the window
+    is used for state and national regions and the join for finer ones.
     """
     region = list(region)
     r = F.col("round")
@@ -66,15 +77,24 @@ def runoff_pairs(
             F.max(r == 2).alias("in2"),
         )
     )
-    finalists = (
-        pairs.where(F.col("in2") & F.col(choice).isNotNull())
-        .select(choice)
-        .distinct()
-        .withColumn("finalist", F.lit(True))
-    )
-    joined = pairs.join(finalists, on=choice, how="left").withColumn(
-        "finalist", F.coalesce(F.col("finalist"), F.lit(False))
-    )
+    if finalists_by is None:
+        finalists_by = "window" if set(region) in COARSE_REGIONS else "join"
+    if finalists_by == "window":
+        named_in_2 = F.col("in2") & F.col(choice).isNotNull()
+        joined = pairs.withColumn(
+            "finalist",
+            F.col(choice).isNotNull() & F.max(named_in_2).over(Window.partitionBy(choice)),
+        )
+    else:
+        finalists = (
+            pairs.where(F.col("in2") & F.col(choice).isNotNull())
+            .select(choice)
+            .distinct()
+            .withColumn("finalist", F.lit(True))
+        )
+        joined = pairs.join(finalists, on=choice, how="left").withColumn(
+            "finalist", F.coalesce(F.col("finalist"), F.lit(False))
+        )
     w = Window.partitionBy(*region) if region else Window.partitionBy()
     return joined.select(
         *region,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ballotflow.operators import runoff as R
 from ballotflow.operators.votes import vote_rows
@@ -119,3 +122,69 @@ def sampled_runoff_estimate(ballot_rows: DataFrame, fraction: float = 0.1, seed:
     )
 
 
+
+
+TRANSFER_SCHEMA = T.StructType(
+    [
+        T.StructField(STATE, T.StringType()),
+        T.StructField("from_choice", T.StringType()),
+        T.StructField("to_choice", T.StringType()),
+        T.StructField("transfer_share", T.DoubleType()),
+        T.StructField("stations", T.LongType()),
+    ]
+)
+
+
+def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
+    """Per state, the estimated share of each round-1 choice's voters going to each round-2 choice.
+
+    Ecological regression over stations: a station's round-2 shares are
+    modelled as its round-1 shares times a transfer matrix, fitted by least
+    squares per state. The normal equations (sums of products of station
+    shares) are gathered by one aggregation per state, so no station data
+    leaves Spark; each state's small system is then solved in a grouped
+    pandas step, clipped at zero and normalised so every round-1 choice's
+    voters sum to one. Stations need positive totals in both rounds.
+    """
+    sv = _station_votes(ballot_rows).where(F.col(CHOICE).isNotNull())
+    names = sv.groupBy("round").agg(F.sort_array(F.collect_set(CHOICE)).alias("names"))
+    # The two lists of ballot choices are the only values brought to the
+    # driver: they name the columns of the per-station share vectors.
+    listed = {r["round"]: list(r["names"]) for r in names.collect()}
+    ones, twos = listed.get(1, []), listed.get(2, [])
+    if not ones or not twos:
+        return sv.sparkSession.createDataFrame([], TRANSFER_SCHEMA)
+    wide = sv.groupBy(*STATION).agg(
+        *[F.sum(F.when((F.col("round") == 1) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"a{i}") for i, n in enumerate(ones)],
+        *[F.sum(F.when((F.col("round") == 2) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"b{j}") for j, n in enumerate(twos)],
+    )
+    t1 = sum(F.coalesce(F.col(f"a{i}"), F.lit(0)) for i in range(len(ones)))
+    t2 = sum(F.coalesce(F.col(f"b{j}"), F.lit(0)) for j in range(len(twos)))
+    shares = wide.select(
+        STATE,
+        *[(F.coalesce(F.col(f"a{i}"), F.lit(0)) / t1).alias(f"x{i}") for i in range(len(ones))],
+        *[(F.coalesce(F.col(f"b{j}"), F.lit(0)) / t2).alias(f"y{j}") for j in range(len(twos))],
+    ).where((t1 > 0) & (t2 > 0))
+    k1, k2 = len(ones), len(twos)
+    sums = [F.count("*").alias("n")]
+    sums += [F.sum(F.col(f"x{a}") * F.col(f"x{b}")).alias(f"xx_{a}_{b}") for a in range(k1) for b in range(a, k1)]
+    sums += [F.sum(F.col(f"x{a}") * F.col(f"y{j}")).alias(f"xy_{a}_{j}") for a in range(k1) for j in range(k2)]
+    stats = shares.groupBy(STATE).agg(*sums)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in pdf.to_dict("records"):
+            xtx = np.zeros((k1, k1))
+            for a in range(k1):
+                for b in range(a, k1):
+                    xtx[a, b] = xtx[b, a] = row[f"xx_{a}_{b}"]
+            xty = np.array([[row[f"xy_{a}_{j}"] for j in range(k2)] for a in range(k1)])
+            beta = np.clip(np.linalg.lstsq(xtx, xty, rcond=None)[0], 0.0, None)
+            sums_i = beta.sum(axis=1, keepdims=True)
+            beta = np.divide(beta, sums_i, out=np.zeros_like(beta), where=sums_i > 0)
+            for a in range(k1):
+                for j in range(k2):
+                    out.append((row[STATE], ones[a], twos[j], float(beta[a, j]), int(row["n"])))
+        return pd.DataFrame(out, columns=TRANSFER_SCHEMA.fieldNames())
+
+    return stats.groupBy(STATE).applyInPandas(solve, TRANSFER_SCHEMA)
