@@ -26,4 +26,8 @@ def test_station_report_attaches_finalists_with_a_join(spark, data_dir):
     df = jobs.runoff_report_by_station(spark, f"{data_dir}/sf0.001")
     df.collect()
     plan = _plan(df)
-    assert "Join" in plan and plan.count("FileScan parquet") == 1
+    assert "Join" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 2
+    narrow = [line for line in scans if "NR_SECAO" not in line]
+    assert len(narrow) == 1 and "QT_VOTOS" not in narrow[0]
