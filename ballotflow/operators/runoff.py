@@ -15,9 +15,10 @@ single aggregation over the vote rows:
    single exchange. For finer regions (municipality, zone, station) that
    window would put every region of a choice in one task, so the finalist
    set is attached with an equi-join instead, which adaptive execution turns
-   into a broadcast once the set is measured small. Column pruning gives that
-   branch its own narrow scan (round, office and choice only) ending in a
-   distinct of a few names, which costs far less than the skewed window.
+   into a broadcast once the set is measured small. That set is read from the
+   vote rows with its own narrow scan (round, office and choice only) and a
+   map-side distinct of a few names, which costs far less than the skewed
+   window.
 3. Each region's round-1 total covers finalists only (blank and spoiled
    ballots are finalists when they appear in round 2); the round-2 total
    covers every choice. Both are window sums over the region.
@@ -89,7 +90,7 @@ def runoff_pairs(
         )
     else:
         finalists = (
-            pairs.where(F.col("in2") & F.col(choice).isNotNull())
+            votes.where((r == 2) & F.col(choice).isNotNull())
             .select(choice)
             .distinct()
             .withColumn("finalist", F.lit(True))
