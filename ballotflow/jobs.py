@@ -77,6 +77,10 @@ def runoff_report_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.runoff_report_by_station(_ballots(spark, tables_dir))
 
 
+def runoff_report_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.runoff_report_deduplicated(_ballots(spark, tables_dir))
+
+
 def runoff_report_national(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.runoff_report_national(_ballots(spark, tables_dir))
 

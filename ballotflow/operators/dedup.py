@@ -1,24 +1,79 @@
-"""Exact-repeat and superseded-bulletin removal."""
+"""Exact-repeat and superseded-bulletin removal.
+
+Finding exact repeats needs every column of every row compared, which done
+directly shuffles whole rows. Here a narrow pass first counts a 96-bit
+fingerprint of each row (two hashes over all columns plus the null mask);
+only rows whose fingerprint occurs more than once can be repeats, so only
+they are shuffled with all their columns and compared exactly. Equal rows
+always share a fingerprint, so nothing is missed; a rare collision only adds
+a candidate that the exact comparison then keeps apart. When repeats are
+few the candidate set is small and is broadcast after its size is checked;
+when they are many the candidate rows are shuffle-joined instead.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
 from ballotflow.schema import OFFICE, RECEIVED, ROUND, SOURCE_FILE, STATION
 
+_FP = "_fingerprint"
+
+
+def fingerprint(cols: Sequence[str]) -> Column:
+    """A 96-bit row fingerprint: xxhash64 and murmur3 over the values and their null mask."""
+    nulls = F.array(*[F.col(c).isNull() for c in cols])
+    values = [F.col(c) for c in cols]
+    return F.struct(F.xxhash64(*values, nulls).alias("a"), F.hash(*values, nulls).alias("b"))
+
+
+# Largest fingerprint set broadcast to every task (16 bytes per entry before
+# hashing overhead); a larger set is joined with a shuffle instead.
+MAX_BROADCAST_FINGERPRINTS = 2_000_000
+
+
+def _split_by_fingerprint(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose fingerprint is unique, rows whose fingerprint repeats), without the fingerprint.
+
+    The repeated fingerprints are materialised once in the session's reliable
+    checkpoint folder and counted; they are broadcast when the count is under
+    ``MAX_BROADCAST_FINGERPRINTS`` and shuffle-joined otherwise. Semi and anti
+    joins only ever build from that side.
+    """
+    cols = rows.columns
+    fp = rows.withColumn(_FP, fingerprint(cols))
+    repeated = (
+        fp.groupBy(_FP).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(_FP)
+    ).checkpoint(eager=True)
+    side = F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_FINGERPRINTS else repeated
+    unique = fp.join(side, _FP, "left_anti").select(*cols)
+    candidates = fp.join(side, _FP, "left_semi").select(*cols)
+    return unique, candidates
 
-def exact_copies(rows: DataFrame) -> DataFrame:
-    """Distinct rows with their number of occurrences in ``copies``.
 
-    Grouping by every column treats two nulls as equal. Partial aggregation
-    collapses copies inside each task before the shuffle, so a row repeated
-    very often costs one shuffled record per task.
+def exact_copies(rows: DataFrame, min_copies: int = 2) -> DataFrame:
+    """Distinct rows occurring at least ``min_copies`` times, with their count in ``copies``.
+
+    Grouping by every column treats two nulls as equal.
     """
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    cols = rows.columns
+    _, candidates = _split_by_fingerprint(rows)
+    return (
+        candidates.groupBy(*cols)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") >= min_copies)
+    )
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One copy of every distinct row; rows with a unique fingerprint are never shuffled."""
+    cols = rows.columns
+    unique, candidates = _split_by_fingerprint(rows)
+    return unique.unionByName(candidates.dropDuplicates(cols))
 
 
 def latest_bulletins(
@@ -27,17 +82,15 @@ def latest_bulletins(
     source: str = SOURCE_FILE,
     received: str = RECEIVED,
 ) -> DataFrame:
-    """Keep, per station, round and office, the rows of the latest received file.
+    """Keep, per station, round and office, the rows of the latest received file, one copy each.
 
     The winner of a group is the file of its row with the greatest parsed
     receipt time (an unparsed time counts as earliest), ties going to the
-    file name last in code-point order. The winners are found with an
-    aggregation (one small row per bulletin file, ranked within its group) and
-    attached back with a
-    null-safe equi-join on the group and file, which adaptive execution can
-    split when one group is very large. Exact repeats are dropped
-    afterwards; the join already clusters rows by a subset of the
-    de-duplication keys, so that step adds no shuffle.
+    file name last in code-point order. Winners come from an aggregation (one
+    small row per bulletin file, ranked within its group) and are attached
+    with a null-safe equi-join on the group and file, which adaptive
+    execution broadcasts when small and can split when one group is very
+    large. Exact repeats are then collapsed with :func:`distinct_rows`.
     """
     cols = rows.columns
     keyed = rows.withColumn("_round", read_int(ROUND)).withColumn("_office", read_int(OFFICE))
@@ -48,5 +101,5 @@ def latest_bulletins(
     )
     winners = files.withColumn("_pos", F.row_number().over(pick)).where(F.col("_pos") == 1)
     cond = [keyed[c].eqNullSafe(winners[c]) for c in [*group, source]]
-    kept = keyed.join(winners, cond, "left_semi")
-    return kept.dropDuplicates([*cols, "_round", "_office"]).select(*cols)
+    kept = keyed.join(winners, cond, "left_semi").select(*cols)
+    return distinct_rows(kept)

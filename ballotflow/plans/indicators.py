@@ -29,8 +29,10 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions import checked_int, percent_of, read_int
 from ballotflow.operators import runoff as R
+from ballotflow.operators.dedup import latest_bulletins
 from ballotflow.operators.ranking import top_n
 from ballotflow.operators.votes import vote_rows
+from ballotflow.plans.quality import LATEST_BULLETIN_ROWS_SQL
 from ballotflow.plans.sqltext import cols, int_of, pct
 from ballotflow.schema import (
     CHOICE,
@@ -119,6 +121,11 @@ def runoff_report_by_station(ballot_rows: DataFrame) -> DataFrame:
     return runoff_report(ballot_rows, STATION_LEVEL)
 
 
+def runoff_report_deduplicated(ballot_rows: DataFrame) -> DataFrame:
+    """The final report over the latest bulletin of each station, exact repeats counted once."""
+    return runoff_report(latest_bulletins(ballot_rows))
+
+
 def runoff_report_national(ballot_rows: DataFrame, office=PRESIDENT) -> DataFrame:
     """The whole electorate as one region, with bigint vote sums."""
     pairs = runoff_table(ballot_rows, NATIONAL_LEVEL, office, int_sums=False)
@@ -356,3 +363,12 @@ SELECT {CHOICE}, votes, {pct('votes', 'sum(votes) OVER ()')} AS share,
        CAST(CASE WHEN votes IS NOT NULL THEN
          1 + (SELECT count(*) FROM t t2 WHERE t2.votes > t.votes) END AS INTEGER) AS rank
 FROM t"""
+
+
+def _over_latest_bulletins(sql: str) -> str:
+    return sql.replace(
+        "FROM ballot_rows WHERE", f"FROM ({LATEST_BULLETIN_ROWS_SQL}) AS ballot_rows WHERE", 1
+    )
+
+
+RUNOFF_REPORT_DEDUPLICATED_SQL = _over_latest_bulletins(RUNOFF_REPORT_SQL)

@@ -94,15 +94,14 @@ def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataF
     )
     rnd = read_int(ROUND)
     votes = read_int(VOTES)
-    reasons = F.filter(
+    reasons = F.array_compact(
         F.array(
             F.when(~F.coalesce(rnd.isin(1, 2), F.lit(False)), F.lit("round")),
             F.when(F.col("_known").isNull(), F.lit("office")),
             F.when(votes.isNull() | (votes < 0), F.lit("votes")),
             F.when(F.col(STATE).isNull(), F.lit("state")),
             F.when(F.col(CHOICE).isNull(), F.lit("choice")),
-        ),
-        lambda x: x.isNotNull(),
+        )
     )
     return rows.select(*ballot_rows.columns, reasons.alias("reasons"))
 
@@ -131,7 +130,7 @@ def split_bad_rows(
 
 def repeated_rows(ballot_rows: DataFrame) -> DataFrame:
     """Rows occurring more than once, identical in every column, with their copies."""
-    return exact_copies(ballot_rows).where(F.col("copies") > 1)
+    return exact_copies(ballot_rows, min_copies=2)
 
 
 def resent_bulletins(ballot_rows: DataFrame) -> DataFrame:
@@ -204,13 +203,12 @@ def invalid_bulletin_times(ballot_rows: DataFrame) -> DataFrame:
         )
     )
     o, c, r = F.col("opened"), F.col("closed"), F.col("received")
-    reasons = F.filter(
+    reasons = F.array_compact(
         F.array(
             F.when(o.isNull() | c.isNull() | r.isNull(), F.lit("unparsed")),
             F.when(c < o, F.lit("closed_before_open")),
             F.when(r < c, F.lit("received_before_close")),
-        ),
-        lambda x: x.isNotNull(),
+        )
     )
     return g.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 
