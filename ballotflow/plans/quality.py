@@ -115,17 +115,19 @@ def quarantine_bad_rows(ballot_rows: DataFrame, office_codes: DataFrame) -> Data
 def split_bad_rows(
     ballot_rows: DataFrame, office_codes: DataFrame, folder: str, mode: str = "overwrite"
 ) -> tuple[str, str]:
-    """Write quarantined and valid rows as two tables in one pass over the input.
+    """Write quarantined rows to ``<folder>/quarantine`` and the rest to ``<folder>/valid``.
 
-    The tagged rows are written once, partitioned by ``status``; every input
-    row lands in exactly one of ``status=quarantine`` and ``status=valid``.
-    Returns the two table folders.
+    The two writes filter the same tagged rows with complementary
+    conditions, so every input row lands in exactly one table. Two filtered
+    scans are cheaper than one write partitioned by status, which would sort
+    every row inside its task. Returns the two table folders.
     """
-    tagged = quarantine_reasons(ballot_rows, office_codes).withColumn(
-        "status", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
-    )
-    tagged.write.mode(mode).partitionBy("status").parquet(folder)
-    return f"{folder}/status=quarantine", f"{folder}/status=valid"
+    tagged = quarantine_reasons(ballot_rows, office_codes)
+    bad = f"{folder}/quarantine"
+    good = f"{folder}/valid"
+    tagged.where(F.size("reasons") > 0).write.mode(mode).parquet(bad)
+    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode(mode).parquet(good)
+    return bad, good
 
 
 def repeated_rows(ballot_rows: DataFrame) -> DataFrame:
