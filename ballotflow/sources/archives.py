@@ -75,6 +75,17 @@ def listing_root(landing: DataFrame) -> str:
     return prefix[: prefix.rfind("/") + 1]
 
 
+def _listed(folder: str, extension: str) -> F.Column:
+    """Predicate of :func:`list_files` on a landing listing."""
+    folder = _folder(folder)
+    rest = F.substring(F.col("path"), len(folder) + 1, 1 << 30)
+    cond = F.col("path").startswith(folder) & ~rest.contains("/") & (F.length(rest) > 0)
+    cond = cond & (F.col("length") > 0)
+    if extension != "*":
+        cond = cond & F.col("path").endswith("." + extension)
+    return cond
+
+
 def list_files(
     landing: DataFrame, folder: str, extension: str = "zip", cap: int | None = None
 ) -> DataFrame:
@@ -84,24 +95,20 @@ def list_files(
     name. ``cap`` keeps the first n paths in code-point order after
     filtering. No match gives an empty result.
     """
-    folder = _folder(folder)
-    rest = F.substring(F.col("path"), len(folder) + 1, 1 << 30)
-    cond = F.col("path").startswith(folder) & ~rest.contains("/") & (F.length(rest) > 0)
-    cond = cond & (F.col("length") > 0)
-    if extension != "*":
-        cond = cond & F.col("path").endswith("." + extension)
-    out = landing.where(cond).select("path", "length", "modificationTime")
+    out = landing.where(_listed(folder, extension)).select("path", "length", "modificationTime")
     if cap is not None:
         out = out.orderBy("path").limit(cap)
     return out
 
 
 def _archives(landing: DataFrame, folder: str) -> DataFrame:
-    listed = list_files(landing, folder, "zip").select("path")
+    """The listed ZIP archives: path, and content when the listing carries the bytes.
+
+    Without a ``content`` column (a ``binaryFile`` listing projected to its
+    metadata), tasks open each archive by path and read only what they need.
+    """
     cols = ["path", "content"] if "content" in landing.columns else ["path"]
-    # The listing is a projection of the same rows; a semi join keeps the
-    # archive rows (with their bytes, when present) without a second listing.
-    return landing.select(*cols).join(listed, "path", "left_semi")
+    return landing.where(_listed(folder, "zip")).select(*cols)
 
 
 def archive_members(landing: DataFrame, folder: str) -> DataFrame:
@@ -145,17 +152,27 @@ def winning_members(
     return c.groupBy("member").agg(F.max("archive").alias("archive")).select("archive", "member")
 
 
+# Largest number of archives whose winning-member lists are broadcast to the
+# extraction tasks; beyond it the lists are shuffle-joined to the archives.
+MAX_BROADCAST_ARCHIVES = 1_000_000
+
+
 def _with_winners(landing: DataFrame, folder: str, suffixes) -> DataFrame:
-    """Archive rows joined to the list of their winning members."""
+    """Archive rows joined to the sorted list of their winning members.
+
+    The per-archive lists are metadata (one short row per archive). They are
+    checkpointed, counted and broadcast when under ``MAX_BROADCAST_ARCHIVES``,
+    so the archive bytes are streamed to the extraction tasks without a
+    shuffle; a larger listing falls back to a shuffle join.
+    """
     per_archive = (
         winning_members(landing, folder, suffixes)
         .groupBy("archive")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
-    )
+    ).checkpoint(eager=True)
+    side = F.broadcast(per_archive) if per_archive.count() <= MAX_BROADCAST_ARCHIVES else per_archive
     archives = _archives(landing, folder)
-    return archives.join(per_archive, archives["path"] == per_archive["archive"], "inner").drop(
-        "archive"
-    )
+    return archives.join(side, archives["path"] == side["archive"], "inner").drop("archive")
 
 
 def extract_members(

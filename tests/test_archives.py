@@ -169,3 +169,19 @@ def test_validate_headers(landing):
     assert got["espaco.csv"] == ([], True)
     assert got["bweb_1t_AC_1.csv"] == ([], False)
     assert got["partial.csv"] == (["CD_CARGO_PERGUNTA"], False)
+
+
+def test_archives_opened_by_path(spark, objects, scratch):
+    """A binaryFile listing without the bytes: tasks open each archive from storage."""
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name in ("bweb_1t_AC_1.zip", "with space.zip", "são#1.zip", "broken.zip"):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(objects[name])
+    listing = spark.read.format("binaryFile").load(folder).select("path", "length", "modificationTime")
+    root = archives.listing_root(listing)
+    got = {r.member: bytes(r.content) for r in archives.extract_archives(listing, root).collect()}
+    want = {m: d for m, (_, d) in brute_force_members({n: objects[n] for n in (
+        "bweb_1t_AC_1.zip", "with space.zip", "são#1.zip", "broken.zip")}).items()}
+    assert got == want
+    assert [r.path.rsplit("/", 1)[1] for r in archives.unreadable_archives(listing, root).collect()] == ["broken.zip"]
