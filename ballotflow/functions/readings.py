@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ballotflow.schema import TIME_PATTERN
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -27,9 +26,17 @@ def read_int(c: Column | str) -> Column:
     Text reads as an integer when, trimmed of spaces, it is an optional sign
     followed by ASCII digits and fits in 32 bits; anything else (``1.0``,
     ``1e3``, full-width digits, ``-``, blanks, overflow) is null.
+
+    The cast already rejects every other inner character and overflow; the
+    first- and last-character checks keep it from accepting the control
+    characters it would trim itself. No regular expression is evaluated.
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(_INT_TEXT), t.try_cast("int"))
+    first = F.substring(t, 1, 1)
+    last = F.substring(t, -1, 1)
+    digit_last = (last >= F.lit("0")) & (last <= F.lit("9"))
+    sign_or_digit_first = ((first >= F.lit("0")) & (first <= F.lit("9"))) | first.isin("+", "-")
+    return F.when(digit_last & sign_or_digit_first, t.try_cast("int"))
 
 
 def read_time(c: Column | str) -> Column:

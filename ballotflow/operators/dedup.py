@@ -36,20 +36,34 @@ def fingerprint(cols: Sequence[str]) -> Column:
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 
-def _split_by_fingerprint(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows whose fingerprint is unique, rows whose fingerprint repeats), without the fingerprint.
+def repeated_fingerprints(rows: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Fingerprints occurring more than once, materialised in the reliable checkpoint folder."""
+    cols = list(cols or rows.columns)
+    return (
+        rows.select(fingerprint(cols).alias(_FP))
+        .groupBy(_FP)
+        .agg(F.count("*").alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(_FP)
+    ).checkpoint(eager=True)
+
+
+def _split_by_fingerprint(
+    rows: DataFrame, repeated: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(rows whose fingerprint is not repeated, the others), without the fingerprint column.
 
-    The repeated fingerprints are materialised once in the session's reliable
-    checkpoint folder and counted; they are broadcast when the count is under
-    ``MAX_BROADCAST_FINGERPRINTS`` and shuffle-joined otherwise. Semi and anti
+    ``repeated`` may be taken from a superset of ``rows`` (a repeat within
+    ``rows`` is then a repeat there too); extra candidates only take the
+    exact path. The set is counted and broadcast when under
+    ``MAX_BROADCAST_FINGERPRINTS``, shuffle-joined otherwise; semi and anti
     joins only ever build from that side.
     """
     cols = rows.columns
-    fp = rows.withColumn(_FP, fingerprint(cols))
-    repeated = (
-        fp.groupBy(_FP).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(_FP)
-    ).checkpoint(eager=True)
+    if repeated is None:
+        repeated = repeated_fingerprints(rows)
     side = F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_FINGERPRINTS else repeated
+    fp = rows.withColumn(_FP, fingerprint(cols))
     unique = fp.join(side, _FP, "left_anti").select(*cols)
     candidates = fp.join(side, _FP, "left_semi").select(*cols)
     return unique, candidates
@@ -69,10 +83,10 @@ def exact_copies(rows: DataFrame, min_copies: int = 2) -> DataFrame:
     )
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One copy of every distinct row; rows with a unique fingerprint are never shuffled."""
+def distinct_rows(rows: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """One copy of every distinct row; rows with an unrepeated fingerprint are never shuffled."""
     cols = rows.columns
-    unique, candidates = _split_by_fingerprint(rows)
+    unique, candidates = _split_by_fingerprint(rows, repeated)
     return unique.unionByName(candidates.dropDuplicates(cols))
 
 
@@ -90,7 +104,8 @@ def latest_bulletins(
     small row per bulletin file, ranked within its group) and are attached
     with a null-safe equi-join on the group and file, which adaptive
     execution broadcasts when small and can split when one group is very
-    large. Exact repeats are then collapsed with :func:`distinct_rows`.
+    large. Exact repeats are then collapsed with :func:`distinct_rows`, using
+    fingerprints counted once over the input rows.
     """
     cols = rows.columns
     keyed = rows.withColumn("_round", read_int(ROUND)).withColumn("_office", read_int(OFFICE))
@@ -102,4 +117,4 @@ def latest_bulletins(
     winners = files.withColumn("_pos", F.row_number().over(pick)).where(F.col("_pos") == 1)
     cond = [keyed[c].eqNullSafe(winners[c]) for c in [*group, source]]
     kept = keyed.join(winners, cond, "left_semi").select(*cols)
-    return distinct_rows(kept)
+    return distinct_rows(kept, repeated_fingerprints(rows))

@@ -7,9 +7,11 @@ from ballotflow.functions import checked_int, percent_of, point_change, read_int
 
 def test_read_int(spark):
     texts = [" 12", "1.0", "abc", "7 ", "1e3", "-", "１２", " ", "-3", "+5", "01",
-             "99999999999", None, "2147483647", "-2147483648", "2147483648", "\t4"]
+             "99999999999", None, "2147483647", "-2147483648", "2147483648", "\t4",
+             "1\n", "+-5", "1 2", "٣", "0x10", ".5", "1.", "+", "-0"]
     expected = [12, None, None, 7, None, None, None, None, -3, 5, 1,
-                None, None, 2147483647, -2147483648, None, None]
+                None, None, 2147483647, -2147483648, None, None,
+                None, None, None, None, None, None, None, None, 0]
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(read_int("x")).collect()]
     assert got == expected
