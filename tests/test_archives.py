@@ -65,6 +65,8 @@ def objects():
         "dup_b.zip": zip_bytes({"same.csv": csv_bytes(sample_rows("MG", 2))}),
         "escape.zip": zip_bytes({"../x.csv": b"bad", "/abs.csv": b"bad", "ok.csv": csv_bytes(sample_rows("SE", 1))}),
         "empty.zip": zip_bytes({}),
+        # Made up for the test: a truncated archive, an empty object, and names
+        # that listing must skip.
         "broken.zip": b"PK\x03\x04 truncated",
         "zero.zip": b"",
         "UPPER.ZIP": zip_bytes({"u.csv": b"a"}),
