@@ -147,7 +147,12 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
     voters sum to one. Stations need positive totals in both rounds.
     """
     sv = _station_votes(ballot_rows).where(F.col(CHOICE).isNotNull())
-    names = sv.groupBy("round").agg(F.sort_array(F.collect_set(CHOICE)).alias("names"))
+    names = (
+        vote_rows(ballot_rows, ())
+        .where(F.col("round").isin(1, 2) & F.col(CHOICE).isNotNull())
+        .groupBy("round")
+        .agg(F.sort_array(F.collect_set(CHOICE)).alias("names"))
+    )
     # The two lists of ballot choices are the only values brought to the
     # driver: they name the columns of the per-station share vectors.
     listed = {r["round"]: list(r["names"]) for r in names.collect()}
