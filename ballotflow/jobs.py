@@ -305,3 +305,7 @@ def vote_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomalous_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.anomalous_stations(_ballots(spark, tables_dir))
+
+
+def abstention_change_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return turnout.abstention_change_by_municipality(_ballots(spark, tables_dir))
