@@ -33,6 +33,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Encoding names accepted as aliases of ISO-8859-1, which Spark's CSV reader
+# does not itself recognise under those names.
+ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "l1": "ISO-8859-1"}
+
 _GLOB = str.maketrans({c: "\\" + c for c in "{}[]*?\\"})
 
 
@@ -73,6 +77,8 @@ def csv_scan(
     raw_folder: str,
     manifest: DataFrame,
     required: Sequence[str] = RAW_REQUIRED,
+    sep: str = ";",
+    encoding: str = "ISO-8859-1",
 ) -> DataFrame:
     """Parse staged members into raw text rows: ``source_file`` plus ``required``.
 
@@ -82,6 +88,7 @@ def csv_scan(
     quotes are removed, nothing is trimmed.
     """
     required = list(required)
+    options = dict(CSV_OPTIONS, sep=sep, encoding=ENCODING_ALIASES.get(encoding.lower(), encoding))
     checked = header_check(manifest.select("member", "header"), required)
     # One row per distinct layout, with its files: metadata the scan needs on
     # the driver anyway to plan the file splits.
@@ -103,7 +110,7 @@ def csv_scan(
             names.append(h if h and h not in names else f"_unnamed_{i}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         paths = [f"{root}/{m}".translate(_GLOB) for m in row["members"]]
-        df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(paths)
+        df = spark.read.schema(schema).options(**options).csv(paths)
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         parts.append(
             df.select(
