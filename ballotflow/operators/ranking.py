@@ -41,3 +41,8 @@ def leaders(
         F.max(F.when(F.col("_pos") == 2, F.col(value))).alias("runner_up_votes"),
     )
     return out.withColumn("margin", F.col("winner_votes") - F.col("runner_up_votes"))
+
+
+def preview(df: DataFrame, order: Sequence[str | Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order``: a stable preview of any table."""
+    return df.orderBy(*order).limit(n)

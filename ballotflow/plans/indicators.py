@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ballotflow.functions import checked_int, percent_of, read_int
 from ballotflow.operators import runoff as R
 from ballotflow.operators.dedup import latest_bulletins
-from ballotflow.operators.ranking import top_n
+from ballotflow.operators.ranking import preview, top_n
 from ballotflow.operators.votes import vote_rows
 from ballotflow.plans.quality import LATEST_BULLETIN_ROWS_SQL
 from ballotflow.plans.sqltext import cols, int_of, pct
@@ -160,7 +160,7 @@ def top_swings(ballot_rows: DataFrame, n: int = 20) -> DataFrame:
 
 def preview_rows(ballot_rows: DataFrame, n: int = 20) -> DataFrame:
     """The first n rows of the final report in state and choice order."""
-    return runoff_report(ballot_rows).orderBy(STATE, CHOICE).limit(n)
+    return preview(runoff_report(ballot_rows), [STATE, CHOICE], n)
 
 
 def one_round_choices(ballot_rows: DataFrame) -> DataFrame:
