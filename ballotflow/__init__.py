@@ -17,4 +17,4 @@ Subpackages:
   input tables from a folder of Parquet files.
 """
 
-__all__ = ["schema"]
+__all__ = ["functions", "jobs", "operators", "plans", "schema", "sources", "streaming"]

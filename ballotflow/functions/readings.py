@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ballotflow.schema import TIME_PATTERN
+from ballotflow.schema import TIME_SHAPE
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -42,12 +42,19 @@ def read_int(c: Column | str) -> Column:
 def read_time(c: Column | str) -> Column:
     """Timestamp without zone from ``dd/mm/yyyy HH:MM:SS`` text; other text is null.
 
-    The text is rewritten to ISO order and cast, so impossible dates such as
-    31/02 read as null too.
+    The text must have exactly that shape (two-digit day, month, hour, minute
+    and second, four-digit year, ASCII digits); impossible values such as
+    31/02 or 24:00:00 read as null too.
     """
     s = _col(c)
-    iso = F.regexp_replace(s, TIME_PATTERN, "$3-$2-$1 $4:$5:$6")
-    return F.when(s.rlike(TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    shaped = F.translate(s, "0123456789", "dddddddddd") == F.lit(TIME_SHAPE)
+
+    def part(start: int, size: int) -> Column:
+        return F.substring(s, start, size).cast("int")
+
+    second = part(18, 2)
+    stamp = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), second)
+    return F.when(shaped & (second < 60), stamp)
 
 
 def checked_int(c: Column | str) -> Column:

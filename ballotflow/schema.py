@@ -59,8 +59,9 @@ GOVERNOR = 3
 BLANK = "Branco"
 SPOILED = "Nulo"
 
-# Time layout of the bulletin timestamps (day/month/year hour:minute:second).
-TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Layout of the bulletin timestamps, day/month/year hour:minute:second, with
+# every digit written as 'd'.
+TIME_SHAPE = "dd/dd/dddd dd:dd:dd"
 
 # Published dataset folders, in publishing order, and the report column
 # names each one uses on disk.

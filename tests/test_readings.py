@@ -19,12 +19,13 @@ def test_read_int(spark):
 
 def test_read_time(spark):
     df = spark.createDataFrame(
-        [("06/10/2030 17:32:48",), ("31/02/2030 10:00:00",), ("6/10/2030 17:32:48",), ("x",), (None,)],
+        [("06/10/2030 17:32:48",), ("31/02/2030 10:00:00",), ("6/10/2030 17:32:48",), ("x",), (None,),
+         ("06/10/2030 24:00:00",), ("06/10/2030 23:59:60",), ("06/10/2030 17:32:48\n",), ("06/10/2030 17:32:4８",)],
         "s string",
     )
     got = [r[0] for r in df.select(read_time("s")).collect()]
     assert str(got[0]) == "2030-10-06 17:32:48"
-    assert got[1:] == [None, None, None, None]
+    assert got[1:] == [None] * 8
     assert dict(df.select(read_time("s").alias("t")).dtypes)["t"] == "timestamp_ntz"
 
 
