@@ -140,11 +140,13 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
 
     Ecological regression over stations: a station's round-2 shares are
     modelled as its round-1 shares times a transfer matrix, fitted by least
-    squares per state. The normal equations (sums of products of station
-    shares) are gathered by one aggregation per state, so no station data
-    leaves Spark; each state's small system is then solved in a grouped
-    pandas step, clipped at zero and normalised so every round-1 choice's
-    voters sum to one. Stations need positive totals in both rounds.
+    squares per state. Each task accumulates the normal equations (XᵀX and
+    XᵀY per state) of its stations with numpy and emits one row per state;
+    Spark sums those partial matrices per state, and each state's small
+    system is then solved in a grouped pandas step, clipped at zero and
+    normalised so every round-1 choice's voters sum to one. No task ever
+    holds more than its own partition of stations. Stations need positive
+    totals in both rounds.
     """
     sv = _station_votes(ballot_rows).where(F.col(CHOICE).isNotNull())
     names = (
@@ -159,37 +161,55 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
     ones, twos = listed.get(1, []), listed.get(2, [])
     if not ones or not twos:
         return sv.sparkSession.createDataFrame([], TRANSFER_SCHEMA)
+    k1, k2 = len(ones), len(twos)
     wide = sv.groupBy(*STATION).agg(
         *[F.sum(F.when((F.col("round") == 1) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"a{i}") for i, n in enumerate(ones)],
         *[F.sum(F.when((F.col("round") == 2) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"b{j}") for j, n in enumerate(twos)],
     )
-    t1 = sum(F.coalesce(F.col(f"a{i}"), F.lit(0)) for i in range(len(ones)))
-    t2 = sum(F.coalesce(F.col(f"b{j}"), F.lit(0)) for j in range(len(twos)))
-    shares = wide.select(
+    t1 = sum(F.coalesce(F.col(f"a{i}"), F.lit(0)) for i in range(k1))
+    t2 = sum(F.coalesce(F.col(f"b{j}"), F.lit(0)) for j in range(k2))
+    xs = [f"x{i}" for i in range(k1)]
+    ys = [f"y{j}" for j in range(k2)]
+    shares = wide.where((t1 > 0) & (t2 > 0)).select(
         STATE,
-        *[(F.coalesce(F.col(f"a{i}"), F.lit(0)) / t1).alias(f"x{i}") for i in range(len(ones))],
-        *[(F.coalesce(F.col(f"b{j}"), F.lit(0)) / t2).alias(f"y{j}") for j in range(len(twos))],
-    ).where((t1 > 0) & (t2 > 0))
-    k1, k2 = len(ones), len(twos)
-    sums = [F.count("*").alias("n")]
-    sums += [F.sum(F.col(f"x{a}") * F.col(f"x{b}")).alias(f"xx_{a}_{b}") for a in range(k1) for b in range(a, k1)]
-    sums += [F.sum(F.col(f"x{a}") * F.col(f"y{j}")).alias(f"xy_{a}_{j}") for a in range(k1) for j in range(k2)]
-    stats = shares.groupBy(STATE).agg(*sums)
+        *[(F.coalesce(F.col(f"a{i}"), F.lit(0)) / t1).alias(xs[i]) for i in range(k1)],
+        *[(F.coalesce(F.col(f"b{j}"), F.lit(0)) / t2).alias(ys[j]) for j in range(k2)],
+    )
+
+    def partial_sums(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for state, g in pdf.groupby(STATE, sort=False):
+                x = g[xs].to_numpy(dtype=float)
+                y = g[ys].to_numpy(dtype=float)
+                n, xtx, xty = acc.get(state, (0, 0.0, 0.0))
+                acc[state] = (n + len(g), xtx + x.T @ x, xty + x.T @ y)
+        for state, (n, xtx, xty) in acc.items():
+            yield pd.DataFrame(
+                {STATE: [state], "n": [n], "xtx": [np.ravel(xtx).tolist()], "xty": [np.ravel(xty).tolist()]}
+            )
+
+    partial_schema = f"{STATE} string, n long, xtx array<double>, xty array<double>"
+    partials = shares.mapInPandas(partial_sums, partial_schema)
+    cells = partials.select(STATE, "n", F.posexplode("xtx").alias("pos", "v")).withColumn("kind", F.lit("xtx")).unionByName(
+        partials.select(STATE, "n", F.posexplode("xty").alias("pos", "v")).withColumn("kind", F.lit("xty"))
+    )
+    # One row per state and matrix cell; n is carried on every cell of a partial.
+    summed = cells.groupBy(STATE, "kind", "pos").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for row in pdf.to_dict("records"):
-            xtx = np.zeros((k1, k1))
-            for a in range(k1):
-                for b in range(a, k1):
-                    xtx[a, b] = xtx[b, a] = row[f"xx_{a}_{b}"]
-            xty = np.array([[row[f"xy_{a}_{j}"] for j in range(k2)] for a in range(k1)])
-            beta = np.clip(np.linalg.lstsq(xtx, xty, rcond=None)[0], 0.0, None)
-            sums_i = beta.sum(axis=1, keepdims=True)
-            beta = np.divide(beta, sums_i, out=np.zeros_like(beta), where=sums_i > 0)
-            for a in range(k1):
-                for j in range(k2):
-                    out.append((row[STATE], ones[a], twos[j], float(beta[a, j]), int(row["n"])))
+        state = pdf[STATE].iloc[0]
+        xtx = np.zeros(k1 * k1)
+        xty = np.zeros(k1 * k2)
+        a = pdf[pdf["kind"] == "xtx"]
+        b = pdf[pdf["kind"] == "xty"]
+        xtx[a["pos"].to_numpy()] = a["v"].to_numpy()
+        xty[b["pos"].to_numpy()] = b["v"].to_numpy()
+        n = int(a["n"].iloc[0]) if len(a) else 0
+        beta = np.clip(np.linalg.lstsq(xtx.reshape(k1, k1), xty.reshape(k1, k2), rcond=None)[0], 0.0, None)
+        sums_i = beta.sum(axis=1, keepdims=True)
+        beta = np.divide(beta, sums_i, out=np.zeros_like(beta), where=sums_i > 0)
+        out = [(state, ones[i], twos[j], float(beta[i, j]), n) for i in range(k1) for j in range(k2)]
         return pd.DataFrame(out, columns=TRANSFER_SCHEMA.fieldNames())
 
-    return stats.groupBy(STATE).applyInPandas(solve, TRANSFER_SCHEMA)
+    return summed.groupBy(STATE).applyInPandas(solve, TRANSFER_SCHEMA)
