@@ -108,30 +108,66 @@ def hourly_receipts(
 ) -> StreamingQuery:
     """Rows and distinct stations per state and hour of receipt, late rows included.
 
-    No watermark is set, so a row is counted in its own hour however late it
-    arrives. The state is one counter per (state, hour, station), from which
-    each batch derives the per-hour totals.
+    No watermark is set, so a row counts in its own hour however late it
+    arrives. The streaming state is one running counter per (state, hour,
+    station), emitted in update mode: a batch sees only the counters it
+    changed. Those are appended to a log partitioned by hour and batch
+    (``<result_folder>_log``); a replayed batch overwrites its own partitions,
+    so nothing is counted twice. Each batch then recomputes only the hours it
+    touched from the log, the latest counter of each station winning, and
+    overwrites those hours of the result table; read it with
+    :func:`hourly_receipts_table`.
     """
     s = ballot_stream(spark, source, schema, files_per_trigger)
-    t = read_time(RECEIVED)
-    rows = s.select(STATE, *[c for c in STATION if c != STATE], t.alias("event_time")).where(
+    rest = [c for c in STATION if c != STATE]
+    rows = s.select(STATE, *rest, read_time(RECEIVED).alias("event_time")).where(
         F.col("event_time").isNotNull() & F.col(STATE).isNotNull()
     )
-    per_station = rows.groupBy(
-        STATE, F.window("event_time", "1 hour").alias("w"), *[c for c in STATION if c != STATE]
-    ).agg(F.count("*").alias("rows"))
+    per_station = rows.groupBy(STATE, F.window("event_time", "1 hour").alias("w"), *rest).agg(
+        F.count("*").alias("rows")
+    )
+    log = result_folder.rstrip("/") + "_log"
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        changed = batch.select(
             STATE,
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
-        ).agg(F.sum("rows").alias("rows"), F.count("*").alias("stations"))
-
-    return _start(
-        per_station, checkpoint, "complete",
-        lambda w: w.foreachBatch(_overwrite_each_batch(result_folder, shape)).start(), trigger,
-    )
+            *rest,
+            "rows",
+            F.date_format("w.start", "yyyyMMddHH").alias("hour_key"),
+            F.lit(epoch_id).alias("epoch"),
+        )
+        (
+            changed.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour_key", "epoch")
+            .parquet(log)
+        )
+        # The hours touched by one batch: a short list of partition values.
+        hours = [r.hour_key for r in changed.select("hour_key").distinct().collect()]
+        if not hours:
+            return
+        touched = spark.read.parquet(log).where(F.col("hour_key").isin(hours))
+        latest = touched.groupBy("hour_key", STATE, "window_start", "window_end", *rest).agg(
+            F.max_by("rows", "epoch").alias("rows")
+        )
+        hourly = latest.groupBy("hour_key", STATE, "window_start", "window_end").agg(
+            F.sum("rows").alias("rows"), F.count("*").alias("stations")
+        )
+        (
+            hourly.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("hour_key")
+            .parquet(result_folder)
+        )
+
+    return _start(per_station, checkpoint, "update", lambda w: w.foreachBatch(write).start(), trigger)
+
+
+def hourly_receipts_table(spark: SparkSession, result_folder: str) -> DataFrame:
+    """The hourly receipts result: ``SG_UF, window_start, window_end, rows, stations``."""
+    return spark.read.parquet(result_folder).select(STATE, "window_start", "window_end", "rows", "stations")
 
 
 def distinct_rows(

@@ -9,7 +9,7 @@ from ballotflow.testing import normalised
 from tests.rows import BALLOT_SCHEMA, ballots, edge_rows
 
 
-def _arrive(spark, scratch, query, rows, waves=3):
+def _arrive(spark, scratch, query, rows, waves=3, read=None):
     source, ckpt, out = (os.path.join(scratch, n) for n in ("source", "ckpt", "out"))
     parts = [rows[i::waves] for i in range(waves)]
     for part in parts:
@@ -17,7 +17,7 @@ def _arrive(spark, scratch, query, rows, waves=3):
         query(spark, source, BALLOT_SCHEMA, ckpt, out).awaitTermination()
     # A restart with nothing new changes nothing.
     query(spark, source, BALLOT_SCHEMA, ckpt, out).awaitTermination()
-    return spark.read.parquet(out)
+    return read(spark, out) if read else spark.read.parquet(out)
 
 
 def test_live_tally_equals_batch(spark, scratch):
@@ -47,7 +47,7 @@ def test_stream_distinct_rows(spark, scratch):
 def test_hourly_receipts_counts_late_rows(spark, scratch):
     rows = [dict(r, DT_BU_RECEBIDO=f"06/10/2030 {17 + i % 3}:05:00", NR_SECAO=str(i % 4)) for i, r in enumerate(edge_rows())]
     rows.append(dict(rows[0], DT_BU_RECEBIDO="06/10/2030 17:59:59"))
-    got = _arrive(spark, scratch, live.hourly_receipts, rows)
+    got = _arrive(spark, scratch, live.hourly_receipts, rows, read=live.hourly_receipts_table)
     totals = {(r.SG_UF, str(r.window_start)): (r.rows, r.stations) for r in got.collect()}
     expect = {}
     for r in rows:
