@@ -262,7 +262,7 @@ def stage_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, manifest = _staged(spark, tables_dir)
-    return csvfiles.csv_scan(spark, raw, manifest)
+    return csvfiles.csv_scan(spark, raw, manifest, report_folder=f"{raw}/_manifest_headers")
 
 
 def ingest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +279,7 @@ def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archives_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing archives -> raw CSV -> fact table -> published tables -> final report."""
     raw, manifest = _staged(spark, tables_dir)
-    rows = csvfiles.csv_scan(spark, raw, manifest)
+    rows = csvfiles.csv_scan(spark, raw, manifest, report_folder=f"{raw}/_manifest_headers")
     root = run_folder(spark, "results")
     store.publish_results(spark, rows, root, "overwrite")
     return store.report_from_fact(store.read_parquet(spark, f"{root}/fact"))

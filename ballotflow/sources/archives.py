@@ -252,12 +252,15 @@ def stage_landing(
     The copy runs as one Spark job whose manifest is written as Parquet
     (default ``<raw_folder>/_manifest``, a folder Spark's listing skips), and
     the stored manifest is returned, so later steps never re-run the copy.
-    A rerun after a stop rewrites identical bytes.
+    What was left out (unreadable archives, unsafe names, superseded copies)
+    is written beside it, to ``<manifest_folder>_skipped``. A rerun after a
+    stop rewrites identical bytes.
     """
     manifest_folder = manifest_folder or f"{raw_folder.rstrip('/')}/_manifest"
     stage_members(landing, folder, raw_folder, suffixes).write.mode("overwrite").parquet(
         manifest_folder
     )
+    skipped_items(landing, folder, suffixes).write.mode("overwrite").parquet(f"{manifest_folder}_skipped")
     return spark.read.parquet(manifest_folder)
 
 
@@ -279,6 +282,27 @@ def member_name_conflicts(
     )
 
 
+def skipped_items(landing: DataFrame, folder: str, suffixes: Sequence[str] = (".csv",)) -> DataFrame:
+    """What extraction leaves out, and why: ``(archive, member, reason)``.
+
+    Reasons: ``unreadable archive`` (member null), ``unsafe name`` and
+    ``superseded by <archive>`` for a repeated member name whose copy loses.
+    """
+    members = archive_members(landing, folder)
+    unreadable = members.where(~F.col("readable")).select(
+        "archive", F.lit(None).cast("string").alias("member"), F.lit("unreadable archive").alias("reason")
+    )
+    unsafe = unsafe_members(landing, folder).withColumn("reason", F.lit("unsafe name"))
+    c = candidate_members(landing, folder, suffixes)
+    winners = c.groupBy("member").agg(F.max("archive").alias("winner"))
+    superseded = (
+        c.join(winners, "member")
+        .where(F.col("archive") != F.col("winner"))
+        .select("archive", "member", F.concat(F.lit("superseded by "), F.col("winner")).alias("reason"))
+    )
+    return unreadable.unionByName(unsafe).unionByName(superseded)
+
+
 def unreadable_archives(landing: DataFrame, folder: str) -> DataFrame:
     """Listed archives that do not open as ZIP files, with their length."""
     bad = archive_members(landing, folder).where(~F.col("readable")).select(

@@ -79,17 +79,23 @@ def csv_scan(
     required: Sequence[str] = RAW_REQUIRED,
     sep: str = ";",
     encoding: str = "ISO-8859-1",
+    report_folder: str | None = None,
 ) -> DataFrame:
     """Parse staged members into raw text rows: ``source_file`` plus ``required``.
 
     ``manifest`` has one row per staged member (``member``, ``header``).
-    Members whose header lacks a required column give no rows; see
-    :func:`validate_csv_headers` for the report. Empty fields are null,
-    quotes are removed, nothing is trimmed.
+    Members whose header lacks a required column give no rows; they are
+    written to ``report_folder`` when one is given (``member``, ``header``,
+    ``missing``). Empty fields are null, quotes are removed, nothing is
+    trimmed.
     """
     required = list(required)
     options = dict(CSV_OPTIONS, sep=sep, encoding=ENCODING_ALIASES.get(encoding.lower(), encoding))
     checked = header_check(manifest.select("member", "header"), required)
+    if report_folder:
+        checked.where(F.size("missing") > 0).select("member", "header", "missing").write.mode(
+            "overwrite"
+        ).parquet(report_folder)
     # One row per distinct layout, with its files: metadata the scan needs on
     # the driver anyway to plan the file splits.
     layouts = (

@@ -145,7 +145,18 @@ def test_stage_scan_round_trip(spark, landing, objects, scratch):
         with open(os.path.join(raw, m), "rb") as f:
             assert f.read() == data
 
-    rows = csvfiles.csv_scan(spark, raw, manifest)
+    skipped = {(r.archive.rsplit("/", 1)[1], r.member, r.reason) for r in
+               spark.read.parquet(os.path.join(raw, "_manifest_skipped")).collect()}
+    assert skipped == {
+        ("broken.zip", None, "unreadable archive"),
+        ("escape.zip", "../x.csv", "unsafe name"),
+        ("escape.zip", "/abs.csv", "unsafe name"),
+        ("dup_a.zip", "same.csv", "superseded by " + ROOT + "dup_b.zip"),
+    }
+    report = os.path.join(scratch, "headers")
+    rows = csvfiles.csv_scan(spark, raw, manifest, report_folder=report)
+    missing = [(r.member, list(r.missing)) for r in spark.read.parquet(report).collect()]
+    assert missing == [("partial.csv", ["CD_CARGO_PERGUNTA"])]
     assert rows.columns == ["source_file", *RAW_REQUIRED]
     got = sorted(tuple(r) for r in rows.collect())
     expected = []
