@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +12,7 @@ from ballotflow.schema import FACT_COLUMNS, SOURCE_FILE
 from ballotflow.sources import archives, csvfiles, store
 
 MEMBER_KEY = "member_file"
+ARCHIVE_KEY = "archive_path"
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -52,7 +54,8 @@ def ingest_landing(
     table ends up holding the winning copy of every member whatever the
     arrival order. Partitions are overwritten dynamically, which makes a batch
     replayed after a restart rewrite the same partitions instead of adding
-    duplicates. Archives that fail to open are appended to
+    duplicates. Every row records its archive, and :func:`landed_fact` keeps
+    only rows of each member's winning archive. Archives that fail to open are appended to
     ``<work_folder>/unreadable``.
     """
     work = work_folder.rstrip("/")
@@ -68,7 +71,7 @@ def ingest_landing(
         winners = archives.winning_members(batch, folder)
         try:
             owners = spark.read.parquet(owners_folder)
-        except Exception:  # no owner table before the first batch
+        except AnalysisException:  # no owner table before the first batch
             owners = None
         if owners is not None:
             prior = owners.select("member", F.col("archive").alias("prior"))
@@ -89,7 +92,12 @@ def ingest_landing(
         ).parquet(manifest_folder)
         manifest = spark.read.parquet(manifest_folder)
         rows = csvfiles.csv_scan(spark, raw, manifest)
-        fact = store.ingest_votes(rows, keep=(SOURCE_FILE,)).withColumnRenamed(SOURCE_FILE, MEMBER_KEY)
+        origin = manifest.select(F.col("member").alias(SOURCE_FILE), F.col("archive").alias(ARCHIVE_KEY))
+        fact = (
+            store.ingest_votes(rows, keep=(SOURCE_FILE,))
+            .join(origin, SOURCE_FILE, "left")
+            .withColumnRenamed(SOURCE_FILE, MEMBER_KEY)
+        )
         (
             fact.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -107,5 +115,15 @@ def ingest_landing(
 
 
 def landed_fact(spark: SparkSession, work_folder: str) -> DataFrame:
-    """The incrementally ingested fact table, with its 14 columns."""
-    return spark.read.parquet(f"{work_folder.rstrip('/')}/fact").select(*FACT_COLUMNS)
+    """The incrementally ingested fact table, with its 14 columns.
+
+    Rows are kept only when they come from the archive currently recorded as
+    the winner of their member name, so a superseded copy never shows, even
+    when the winning copy itself yields no rows (a header lacking columns).
+    """
+    work = work_folder.rstrip("/")
+    fact = spark.read.parquet(f"{work}/fact")
+    owners = spark.read.parquet(f"{work}/owners").select(
+        F.col("member").alias(MEMBER_KEY), F.col("archive").alias(ARCHIVE_KEY)
+    )
+    return fact.join(owners, [MEMBER_KEY, ARCHIVE_KEY], "left_semi").select(*FACT_COLUMNS)

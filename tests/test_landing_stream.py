@@ -30,15 +30,17 @@ def test_late_winner_replaces_and_late_loser_is_ignored(spark, scratch):
     _drop(folder, "d_last.zip", zip_bytes({"same.csv": csv_bytes(b_rows)}))
     _drop(folder, "e_broken.zip", b"PK\x03\x04 made up for the test: truncated")
     run()
-    # Wave 3: a copy from an archive that sorts before the winner arrives last and changes nothing.
+    # Wave 3: a copy from an archive that sorts before the winner arrives last and changes nothing;
+    # a later copy of c.csv whose header lacks a required column wins and leaves no c.csv rows.
     _drop(folder, "a_early.zip", zip_bytes({"same.csv": csv_bytes(a_rows)}))
+    partial = [c for c in FILE_COLUMNS if c != "CD_CARGO_PERGUNTA"]
+    _drop(folder, "f_later.zip", zip_bytes({"c.csv": csv_bytes(c_rows, columns=partial)}))
     run()
     run()
 
     got = landing.landed_fact(spark, work)
-    want = store.ingest_votes(ballots(spark, [dict(r, source_file="x") for r in b_rows + c_rows]))
+    want = store.ingest_votes(ballots(spark, [dict(r, source_file="x") for r in b_rows]))
     assert got.columns == want.columns
     assert normalised(got.collect()) == normalised(want.collect())
     unreadable = {r.path.rsplit("/", 1)[1] for r in spark.read.parquet(os.path.join(work, "unreadable")).collect()}
     assert unreadable == {"e_broken.zip"}
-    assert FILE_COLUMNS[0] == "DT_GERACAO"
