@@ -198,3 +198,14 @@ def test_archives_opened_by_path(spark, objects, scratch):
         "bweb_1t_AC_1.zip", "with space.zip", "são#1.zip", "broken.zip")}).items()}
     assert got == want
     assert [r.path.rsplit("/", 1)[1] for r in archives.unreadable_archives(listing, root).collect()] == ["broken.zip"]
+
+
+def test_listing_has_no_cap_by_default(spark):
+    t = dt.datetime(2030, 10, 7)
+    rows = [(f"{ROOT}bweb_1t_AC_{i:03d}.zip", t, 10, b"x" * 10) for i in range(101)]
+    rows.append((f"{ROOT}antigos/bweb_1t_AC_old.zip", t, 10, b"x" * 10))
+    listing = spark.createDataFrame(rows, LANDING_SCHEMA)
+    assert archives.list_files(listing, ROOT).count() == 101
+    assert archives.list_files(listing, ROOT, cap=100).count() == 100
+    empty = listing.where("false")
+    assert archives.list_files(empty, ROOT).count() == 0

@@ -27,7 +27,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(H
 
 @SETTINGS
 @given(st.lists(row, min_size=1, max_size=30), st.randoms())
-def test_order_and_split_change_nothing(spark, rows, rnd):
+def test_order_split_and_partitioning_change_nothing(spark, rows, rnd):
     base = normalised(I.runoff_report(ballots(spark, rows)).collect())
     shuffled = rows[:]
     rnd.shuffle(shuffled)
@@ -40,6 +40,8 @@ def test_order_and_split_change_nothing(spark, rows, rnd):
         else:
             split.append(r)
     assert normalised(I.runoff_report(ballots(spark, split)).collect()) == base
+    spread = ballots(spark, shuffled).repartition(3)
+    assert normalised(I.runoff_report(spread).collect()) == base
 
 
 @SETTINGS
