@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
 from ballotflow.schema import OFFICE, RECEIVED, ROUND, SOURCE_FILE, STATION
+from ballotflow.tables import reliable_checkpoint
 
 _FP = "_fingerprint"
 
@@ -39,13 +40,13 @@ MAX_BROADCAST_FINGERPRINTS = 2_000_000
 def repeated_fingerprints(rows: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Fingerprints occurring more than once, materialised in the reliable checkpoint folder."""
     cols = list(cols or rows.columns)
-    return (
+    return reliable_checkpoint(
         rows.select(fingerprint(cols).alias(_FP))
         .groupBy(_FP)
         .agg(F.count("*").alias("_n"))
         .where(F.col("_n") > 1)
         .select(_FP)
-    ).checkpoint(eager=True)
+    )
 
 
 def _split_by_fingerprint(

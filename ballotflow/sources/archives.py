@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotflow.sources import zipmembers as Z
+from ballotflow.tables import reliable_checkpoint
 
 # The task-side helpers travel with the tasks, so executors need no
 # installed copy of this package.
@@ -165,11 +166,11 @@ def _with_winners(landing: DataFrame, folder: str, suffixes) -> DataFrame:
     so the archive bytes are streamed to the extraction tasks without a
     shuffle; a larger listing falls back to a shuffle join.
     """
-    per_archive = (
+    per_archive = reliable_checkpoint(
         winning_members(landing, folder, suffixes)
         .groupBy("archive")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
-    ).checkpoint(eager=True)
+    )
     side = F.broadcast(per_archive) if per_archive.count() <= MAX_BROADCAST_ARCHIVES else per_archive
     archives = _archives(landing, folder)
     return archives.join(side, archives["path"] == side["archive"], "inner").drop("archive")

@@ -24,6 +24,7 @@ from ballotflow.schema import (
     ROUND,
     STATE,
 )
+from ballotflow.tables import reliable_checkpoint
 
 WRITE_MODES = ("overwrite", "ignore", "errorifexists")
 
@@ -114,7 +115,7 @@ def publish_results(
     root = root.rstrip("/")
     write_parquet(ingest_votes(raw_rows), f"{root}/fact", mode)
     fact = read_parquet(spark, f"{root}/fact")
-    pairs = R.runoff_pairs(fact_vote_rows(fact, [STATE]), [STATE]).checkpoint(eager=True)
+    pairs = reliable_checkpoint(R.runoff_pairs(fact_vote_rows(fact, [STATE]), [STATE]))
     for name, df in _tables_from_pairs(pairs).items():
         write_parquet(df, f"{root}/{name}", mode)
     return written_counts(spark, root, PUBLISHED_TABLES)

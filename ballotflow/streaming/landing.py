@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotflow.schema import FACT_COLUMNS, SOURCE_FILE
 from ballotflow.sources import archives, csvfiles, store
+from ballotflow.tables import reliable_checkpoint
 
 MEMBER_KEY = "member_file"
 ARCHIVE_KEY = "archive_path"
@@ -78,7 +79,7 @@ def ingest_landing(
             winners = winners.join(prior, "member", "left").where(
                 F.col("prior").isNull() | (F.col("archive") >= F.col("prior"))
             ).drop("prior")
-        winners = winners.checkpoint(eager=True)
+        winners = reliable_checkpoint(winners)
         if winners.isEmpty():
             return
         # Stage only the winning members of this batch's archives.

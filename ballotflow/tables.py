@@ -28,3 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Applies the session's ``spark.checkpoint.dir`` to the context first when
+    only the setting is present, so reliable checkpoints work either way.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return df.checkpoint(eager=True)
