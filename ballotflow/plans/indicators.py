@@ -71,26 +71,32 @@ def runoff_choices(ballot_rows: DataFrame, office: int | None = PRESIDENT) -> Da
 
 
 def round1_votes(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Round-1 votes per region and choice, for finalists (blank and spoiled included); a null region is kept."""
     return R.round1_votes(runoff_table(ballot_rows, region, office), region)
 
 
 def round2_votes(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Round-2 votes per region and choice, every choice; null regions and choices are kept."""
     return R.round2_votes(runoff_table(ballot_rows, region, office), region)
 
 
 def round1_share(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Each finalist's share of its region's round-1 finalist votes, for known regions."""
     return R.round1_share(runoff_table(ballot_rows, region, office), region)
 
 
 def round2_share(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Each choice's share of its region's round-2 votes, a null choice included, for known regions."""
     return R.round2_share(runoff_table(ballot_rows, region, office), region)
 
 
 def vote_swing(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Votes in both rounds and their change, for region and choice pairs present in both."""
     return R.vote_swing(runoff_table(ballot_rows, region, office), region)
 
 
 def share_swing(ballot_rows: DataFrame, region=STATE_LEVEL, office=PRESIDENT) -> DataFrame:
+    """Shares in both rounds and their change in points (rounded shares subtracted)."""
     return R.share_swing(runoff_table(ballot_rows, region, office), region)
 
 
@@ -110,14 +116,17 @@ def governor_runoff_report(ballot_rows: DataFrame) -> DataFrame:
 
 
 def runoff_report_by_municipality(ballot_rows: DataFrame) -> DataFrame:
+    """The final report per (state, municipality) and choice."""
     return runoff_report(ballot_rows, MUNICIPALITY_LEVEL)
 
 
 def runoff_report_by_zone(ballot_rows: DataFrame) -> DataFrame:
+    """The final report per (state, zone) and choice."""
     return runoff_report(ballot_rows, ZONE_LEVEL)
 
 
 def runoff_report_by_station(ballot_rows: DataFrame) -> DataFrame:
+    """The final report per polling station and choice."""
     return runoff_report(ballot_rows, STATION_LEVEL)
 
 
@@ -262,6 +271,7 @@ WITH f AS (
 
 def runoff_report_sql(region: Sequence[str] = STATE_LEVEL, office: int | None = PRESIDENT,
                       sum_type: str = "INTEGER") -> str:
+    """DuckDB statement of the final report for a region and office, with plain joins."""
     keys = [*region, CHOICE]
     on = " AND ".join(f"a.{c} = b.{c}" for c in keys)
     return _pairs_sql(region, office, sum_type) + f"""

@@ -32,8 +32,10 @@ def pct(part: str, total: str, digits: int = 5) -> str:
 
 
 def cols(names) -> str:
+    """Comma-separated column list."""
     return ", ".join(names)
 
 
 def null_safe_join(left: str, right: str, names) -> str:
+    """Join condition treating two nulls as equal on every named column."""
     return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in names)

@@ -43,6 +43,7 @@ def _norm(v):
 
 
 def normalised(rows) -> Counter:
+    """Rows as a multiset of comparable tuples (decimals, floats and times normalised)."""
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
