@@ -26,183 +26,228 @@ def _offices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def runoff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and runoff choice: votes and shares in both rounds and the change in each."""
     return I.runoff_report(_ballots(spark, tables_dir))
 
 
 def runoff_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choices with a round-2 row: the finalists plus blank and spoiled ballots."""
     return I.runoff_choices(_ballots(spark, tables_dir))
 
 
 def round1_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-1 votes per state for finalists, blank and spoiled ballots."""
     return I.round1_votes(_ballots(spark, tables_dir))
 
 
 def round2_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-2 votes per state and choice."""
     return I.round2_votes(_ballots(spark, tables_dir))
 
 
 def round1_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-1 shares per state, finalists, blank and spoiled making up 100 percent."""
     return I.round1_share(_ballots(spark, tables_dir))
 
 
 def round2_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-2 shares per state and choice."""
     return I.round2_share(_ballots(spark, tables_dir))
 
 
 def vote_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes in both rounds and their change per state and runoff choice."""
     return I.vote_swing(_ballots(spark, tables_dir))
 
 
 def share_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares in both rounds and their change in points per state and runoff choice."""
     return I.share_swing(_ballots(spark, tables_dir))
 
 
 def runoff_report_all_offices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report with every office mixed in, as without an office filter."""
     return I.runoff_report_all_offices(_ballots(spark, tables_dir))
 
 
 def governor_runoff_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report of the governor race."""
     return I.governor_runoff_report(_ballots(spark, tables_dir))
 
 
 def runoff_report_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report per municipality."""
     return I.runoff_report_by_municipality(_ballots(spark, tables_dir))
 
 
 def runoff_report_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report per electoral zone."""
     return I.runoff_report_by_zone(_ballots(spark, tables_dir))
 
 
 def runoff_report_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report per polling station."""
     return I.runoff_report_by_station(_ballots(spark, tables_dir))
 
 
 def runoff_report_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report after dropping exact repeats and superseded bulletins."""
     return I.runoff_report_deduplicated(_ballots(spark, tables_dir))
 
 
 def runoff_report_national(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report for the whole electorate, with bigint sums."""
     return I.runoff_report_national(_ballots(spark, tables_dir))
 
 
 def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round and state, the vote totals the shares are taken over."""
     return I.region_totals(_ballots(spark, tables_dir))
 
 
 def tally_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Presidential votes by round, state and choice, every choice included."""
     return I.tally_votes(_ballots(spark, tables_dir))
 
 
 def top_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 state and choice pairs with the largest share gain."""
     return I.top_swings(_ballots(spark, tables_dir))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 rows of the final report in state and choice order."""
     return I.preview_rows(_ballots(spark, tables_dir))
 
 
 def one_round_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State and choice pairs that count in one round only."""
     return I.one_round_choices(_ballots(spark, tables_dir))
 
 
 def share_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per round and state, how far the published shares are from 100 percent."""
     return I.share_total_check(_ballots(spark, tables_dir))
 
 
 def round1_share_all_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round-1 share of every choice per state, out of all round-1 votes."""
     return I.round1_share_all_candidates(_ballots(spark, tables_dir))
 
 
 def candidate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National round-1 ranking of every choice with its share."""
     return I.candidate_ranking(_ballots(spark, tables_dir))
 
 
 def count_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, unreadable and negative values per numeric raw column."""
     return quality.count_parse_failures(_ballots(spark, tables_dir))
 
 
 def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows occurring more than once, with their number of copies."""
     return quality.repeated_rows(_ballots(spark, tables_dir))
 
 
 def resent_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station rounds whose bulletin arrived in more than one file."""
     return quality.resent_bulletins(_ballots(spark, tables_dir))
 
 
 
 def station_count_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station rounds whose rows disagree on eligible, present or absent counts."""
     return quality.station_count_conflicts(_ballots(spark, tables_dir))
 
 
 def bulletin_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulletins whose votes do not add up to the voters present."""
     return quality.bulletin_consistency(_ballots(spark, tables_dir))
 
 
 def invalid_bulletin_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulletins with unreadable or impossible opening, closing or receipt times."""
     return quality.invalid_bulletin_times(_ballots(spark, tables_dir))
 
 
 def turnout_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible voters, turnout and abstention per state and round."""
     return turnout.turnout_by_state(_ballots(spark, tables_dir))
 
 
 def turnout_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible voters, turnout and abstention per municipality and round."""
     return turnout.turnout_by_municipality(_ballots(spark, tables_dir))
 
 
 def abstention_change_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abstention rate per state in both rounds and its change."""
     return turnout.abstention_change_by_state(_ballots(spark, tables_dir))
 
 
 def blank_spoiled_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank and spoiled ballots per state and round, as counts and shares."""
     return turnout.blank_spoiled_rates(_ballots(spark, tables_dir))
 
 
 def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of reporting stations per state and round."""
     return turnout.approx_distinct_stations(_ballots(spark, tables_dir))
 
 
 def approx_turnout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of station turnout per state and round."""
     return turnout.approx_turnout_quantiles(_ballots(spark, tables_dir))
 
 
 def state_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leader and runner-up per state and round, with the margin."""
     return winners.state_winners(_ballots(spark, tables_dir))
 
 
 def municipality_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leader and runner-up per municipality and round, with the margin."""
     return winners.municipality_winners(_ballots(spark, tables_dir))
 
 
 def top_municipality_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 municipality and choice pairs with the largest share gain."""
     return winners.top_municipality_swings(_ballots(spark, tables_dir))
 
 
 def reporting_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations reporting per state, round and hour of receipt, with running totals."""
     return timing.reporting_progress(_ballots(spark, tables_dir))
 
 
 def receipt_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from closing to receipt per state and round, and late stations."""
     return timing.receipt_delay_by_state(_ballots(spark, tables_dir))
 
 
 def late_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose bulletin arrived more than 24 hours after closing."""
     return timing.late_bulletins(_ballots(spark, tables_dir))
 
 
 def round_share_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and finalist, the line from round-1 to round-2 station shares."""
     return estimates.round_share_regression(_ballots(spark, tables_dir))
 
 
 def sampled_runoff_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both rounds' votes and shares estimated from a 10 percent station sample."""
     return estimates.sampled_runoff_estimate(_ballots(spark, tables_dir))
 
 
 def party_votes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes per office, round, state and party."""
     return offices.party_votes_by_state(_ballots(spark, tables_dir))
 
 
 def votes_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes and rows per office, round and state, labelled from the office lookup."""
     return offices.votes_by_office(_ballots(spark, tables_dir), _offices(spark, tables_dir))
 
 
@@ -219,31 +264,37 @@ def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
 
 
 def list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ZIP objects directly in the landing folder."""
     landing, folder = _landing(spark, tables_dir)
     return archives.list_files(landing, folder, "zip")
 
 
 def extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept CSV members of the landing archives, byte for byte."""
     landing, folder = _landing(spark, tables_dir)
     return archives.extract_archives(landing, folder)
 
 
 def unsafe_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive members whose names would write outside the raw folder."""
     landing, folder = _landing(spark, tables_dir)
     return archives.unsafe_members(landing, folder)
 
 
 def member_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member names held by several archives, and the winning archive."""
     landing, folder = _landing(spark, tables_dir)
     return archives.member_name_conflicts(landing, folder)
 
 
 def unreadable_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing archives that do not open as ZIP files."""
     landing, folder = _landing(spark, tables_dir)
     return archives.unreadable_archives(landing, folder)
 
 
 def validate_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header check of every kept CSV member."""
     landing, folder = _landing(spark, tables_dir)
     members = archives.extract_members(landing, folder, header_only=True)
     return csvfiles.validate_csv_headers(members)
@@ -256,22 +307,26 @@ def _staged(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
 
 
 def stage_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies the kept CSV members to a raw folder; returns the manifest."""
     _, manifest = _staged(spark, tables_dir)
     return manifest.select("archive", "member", "length")
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages the landing archives and parses their CSV members by header name."""
     raw, manifest = _staged(spark, tables_dir)
     return csvfiles.csv_scan(spark, raw, manifest, report_folder=f"{raw}/_manifest_headers")
 
 
 def ingest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the typed presidential fact table and returns it as stored."""
     folder = run_folder(spark, "fact")
     store.write_fact(_ballots(spark, tables_dir), folder, "overwrite")
     return store.read_parquet(spark, folder)
 
 
 def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the fact table and the eight indicator tables; returns row counts."""
     root = run_folder(spark, "results")
     return store.publish_results(spark, _ballots(spark, tables_dir), root, "overwrite")
 
@@ -300,12 +355,15 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vote_transfer_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, the estimated flow of round-1 voters to round-2 choices."""
     return estimates.vote_transfer_matrix(_ballots(spark, tables_dir))
 
 
 def anomalous_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station measures far from their municipality's median, flagged for review."""
     return anomalies.anomalous_stations(_ballots(spark, tables_dir))
 
 
 def abstention_change_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Abstention rate per municipality in both rounds and its change."""
     return turnout.abstention_change_by_municipality(_ballots(spark, tables_dir))
