@@ -68,9 +68,39 @@ def ingest_votes(
     return rows.select(*out, *keep)
 
 
-def write_fact(raw_rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Ingest and write the fact table."""
-    write_parquet(ingest_votes(raw_rows), folder, mode)
+# Stored types of the fact table, in column order.
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField(c, T.IntegerType() if c in FACT_COUNT_COLUMNS else T.StringType())
+        for c in FACT_COLUMNS
+    ]
+)
+
+
+def write_fact(
+    raw_rows: DataFrame,
+    folder: str,
+    mode: str = "overwrite",
+    partition_by: tuple[str, ...] = (),
+) -> None:
+    """Ingest and write the fact table.
+
+    ``partition_by=("NR_TURNO",)`` lays the table out by round, so a filter
+    on the (canonical, text) round reads only that round's files; read such a
+    table with :func:`read_fact`, which keeps the round as text and the
+    columns in their fact order.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
+    writer = ingest_votes(raw_rows).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+
+
+def read_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with its declared schema, partitioned by round or not."""
+    return spark.read.schema(FACT_SCHEMA).parquet(folder).select(*FACT_COLUMNS)
 
 
 def indicator_tables(fact: DataFrame) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ import pytest
 
 from ballotflow.schema import FACT_COLUMNS, PUBLISHED_TABLES
 from ballotflow.sources import store
+from ballotflow.testing import normalised
 from tests.rows import ballots, edge_rows
 
 
@@ -56,3 +57,17 @@ def test_publish_twice_and_load(spark, scratch):
     assert described["tabela_final"][1] == final.columns
     with pytest.raises(Exception):
         store.describe_results(spark, os.path.join(scratch, "missing"))
+
+
+def test_fact_partitioned_by_round_prunes_and_keeps_text(spark, scratch):
+    folder = os.path.join(scratch, "fact_by_round")
+    rows = ballots(spark, edge_rows())
+    store.write_fact(rows, folder, "overwrite", partition_by=("NR_TURNO",))
+    assert sorted(n for n in os.listdir(folder) if n.startswith("NR_TURNO=")) == ["NR_TURNO=1", "NR_TURNO=2"]
+    fact = store.read_fact(spark, folder)
+    assert fact.columns == FACT_COLUMNS and dict(fact.dtypes)["NR_TURNO"] == "string"
+    assert normalised(fact.collect()) == normalised(store.ingest_votes(rows).collect())
+    second = fact.where("NR_TURNO = '2'")
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(NR_TURNO" in plan and "= 2)" in plan
+    assert second.count() == store.ingest_votes(rows).where("NR_TURNO = '2'").count() == 13
