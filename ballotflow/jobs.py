@@ -367,3 +367,8 @@ def anomalous_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def abstention_change_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abstention rate per municipality in both rounds and its change."""
     return turnout.abstention_change_by_municipality(_ballots(spark, tables_dir))
+
+
+def runoff_report_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final report of every office with a second round, keyed by office."""
+    return I.runoff_report_by_office(_ballots(spark, tables_dir))

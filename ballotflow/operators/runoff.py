@@ -53,6 +53,7 @@ def runoff_pairs(
     choice: str = CHOICE,
     int_sums: bool = True,
     finalists_by: str | None = None,
+    race: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``(*region, choice)`` with rows in round 1 or 2.
 
@@ -62,8 +63,13 @@ def runoff_pairs(
     ``total_1`` and ``total_2`` (the region's share denominators, bigint).
     ``finalists_by`` forces ``"window"`` or ``"join"``; by default the window
     is used for state and national regions and the join for finer ones.
+    ``race`` names columns (such as the office) that split the data into
+    separate contests: each has its own finalists, and they lead the output
+    keys and the region totals.
     """
-    region = list(region)
+    race = list(race)
+    coarse = set(region) in COARSE_REGIONS
+    region = race + list(region)
     r = F.col("round")
     v = F.col("votes")
 
@@ -81,21 +87,21 @@ def runoff_pairs(
         )
     )
     if finalists_by is None:
-        finalists_by = "window" if set(region) in COARSE_REGIONS else "join"
+        finalists_by = "window" if coarse else "join"
     if finalists_by == "window":
         named_in_2 = F.col("in2") & F.col(choice).isNotNull()
         joined = pairs.withColumn(
             "finalist",
-            F.col(choice).isNotNull() & F.max(named_in_2).over(Window.partitionBy(choice)),
+            F.col(choice).isNotNull() & F.max(named_in_2).over(Window.partitionBy(*race, choice)),
         )
     else:
         finalists = (
             votes.where((r == 2) & F.col(choice).isNotNull())
-            .select(choice)
+            .select(*race, choice)
             .distinct()
             .withColumn("finalist", F.lit(True))
         )
-        joined = pairs.join(finalists, on=choice, how="left").withColumn(
+        joined = pairs.join(finalists, on=[*race, choice], how="left").withColumn(
             "finalist", F.coalesce(F.col("finalist"), F.lit(False))
         )
     w = Window.partitionBy(*region) if region else Window.partitionBy()

@@ -38,6 +38,7 @@ from ballotflow.schema import (
     CHOICE,
     GOVERNOR,
     MUNICIPALITY,
+    OFFICE,
     PRESIDENT,
     ROUND,
     SECTION,
@@ -135,6 +136,25 @@ def runoff_report_deduplicated(ballot_rows: DataFrame) -> DataFrame:
     return runoff_report(latest_bulletins(ballot_rows))
 
 
+def runoff_report_by_office(ballot_rows: DataFrame) -> DataFrame:
+    """The final report of every office that has a second round, keyed by office, in one pass.
+
+    Each office is its own contest: its finalists are its own round-2
+    choices and its shares are taken over its own totals, so the office-1
+    rows equal the presidential report and the office-3 rows the governor
+    report. Rows whose office code does not read are left out.
+    """
+    votes = ballot_rows.select(
+        read_int(ROUND).alias("round"),
+        read_int(OFFICE).alias(OFFICE),
+        STATE,
+        CHOICE,
+        read_int(VOTES).alias("votes"),
+    ).where(F.col(OFFICE).isNotNull())
+    pairs = R.runoff_pairs(votes, STATE_LEVEL, race=[OFFICE])
+    return R.runoff_report(pairs, [OFFICE, STATE])
+
+
 def runoff_report_national(ballot_rows: DataFrame, office=PRESIDENT) -> DataFrame:
     """The whole electorate as one region, with bigint vote sums."""
     pairs = runoff_table(ballot_rows, NATIONAL_LEVEL, office, int_sums=False)
@@ -382,3 +402,27 @@ def _over_latest_bulletins(sql: str) -> str:
 
 
 RUNOFF_REPORT_DEDUPLICATED_SQL = _over_latest_bulletins(RUNOFF_REPORT_SQL)
+
+
+RUNOFF_REPORT_BY_OFFICE_SQL = f"""
+WITH f AS (
+  SELECT {int_of(ROUND)} AS rnd, {int_of(OFFICE)} AS {OFFICE}, {STATE}, {CHOICE}, {int_of(VOTES)} AS votes
+  FROM ballot_rows WHERE {int_of(OFFICE)} IS NOT NULL
+), t AS (
+  SELECT rnd, {OFFICE}, {STATE}, {CHOICE}, CAST(sum(votes) AS INTEGER) AS v
+  FROM f WHERE rnd IN (1, 2) GROUP BY ALL
+), fin AS (
+  SELECT DISTINCT {OFFICE}, {CHOICE} FROM t WHERE rnd = 2 AND {CHOICE} IS NOT NULL
+), k1 AS (
+  SELECT t.{OFFICE}, t.{STATE}, t.{CHOICE}, t.v, sum(t.v) OVER (PARTITION BY t.{OFFICE}, t.{STATE}) AS total
+  FROM t JOIN fin ON t.{OFFICE} = fin.{OFFICE} AND t.{CHOICE} = fin.{CHOICE} WHERE t.rnd = 1
+), k2 AS (
+  SELECT {OFFICE}, {STATE}, {CHOICE}, v, sum(v) OVER (PARTITION BY {OFFICE}, {STATE}) AS total FROM t WHERE rnd = 2
+), s1 AS (
+  SELECT *, {pct('v', 'total')} AS share FROM k1 WHERE {STATE} IS NOT NULL
+), s2 AS (
+  SELECT *, {pct('v', 'total')} AS share FROM k2 WHERE {STATE} IS NOT NULL
+)
+SELECT a.{OFFICE}, a.{STATE}, a.{CHOICE}, a.v AS votes_1, b.v AS votes_2, a.share AS share_1, b.share AS share_2,
+       CAST(b.share - a.share AS DECIMAL(6,2)) AS share_change, b.v - a.v AS vote_change
+FROM s1 a JOIN s2 b ON a.{OFFICE} = b.{OFFICE} AND a.{STATE} = b.{STATE} AND a.{CHOICE} = b.{CHOICE}"""

@@ -88,3 +88,14 @@ def test_top_swings_and_preview(edge):
     ]
     prev = I.preview_rows(edge, n=4).collect()
     assert [(r[0], r[1]) for r in prev] == sorted(EXPECTED_REPORT)[:4]
+
+
+def test_report_by_office_equals_the_single_office_reports(spark, data_dir):
+    from ballotflow import jobs
+    from ballotflow.testing import normalised
+
+    folder = f"{data_dir}/odd"
+    by_office = jobs.runoff_report_by_office(spark, folder)
+    for office, report in ((1, jobs.runoff_report), (3, jobs.governor_runoff_report)):
+        part = by_office.where(f"CD_CARGO_PERGUNTA = {office}").drop("CD_CARGO_PERGUNTA")
+        assert normalised(part.collect()) == normalised(report(spark, folder).collect())
