@@ -8,17 +8,15 @@ single aggregation over the vote rows:
    votes ``v1``/``v2``; the flags ``in1``/``in2`` record whether the round has
    any row for the pair at all, since a null sum does not mean the pair is
    absent.
-2. The finalists are the non-null choices with a round-2 row anywhere. They
-   are derived from the aggregated pairs, never from a second scan. When the
-   region is a state or the whole electorate, the aggregate has at most a
-   few rows per choice and a window over the choice sets the flag with a
-   single exchange. For finer regions (municipality, zone, station) that
-   window would put every region of a choice in one task, so the finalist
-   set is attached with an equi-join instead, which adaptive execution turns
-   into a broadcast once the set is measured small. That set is read from the
-   vote rows with its own narrow scan (round, office and choice only) and a
-   map-side distinct of a few names, which costs far less than the skewed
-   window.
+2. The finalists are the non-null choices with a round-2 row anywhere.
+   When the region is a state or the whole electorate, the aggregate holds
+   at most a few rows per choice, and a window over the choice sets the flag
+   from the aggregate itself: one scan, one extra exchange, no join. For
+   finer regions (municipality, zone, station) that window would put every
+   region of a choice in one task, so the finalist set is instead read from
+   the vote rows by a narrow scan (round, office and choice only, with a
+   map-side distinct of a few names) and attached with an equi-join, which
+   adaptive execution turns into a broadcast once the set is measured small.
 3. Each region's round-1 total covers finalists only (blank and spoiled
    ballots are finalists when they appear in round 2); the round-2 total
    covers every choice. Both are window sums over the region.
