@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
 from ballotflow.schema import OFFICE, RECEIVED, ROUND, SOURCE_FILE, STATION
-from ballotflow.tables import reliable_checkpoint
+from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 _FP = "_fingerprint"
 
@@ -63,7 +63,7 @@ def _split_by_fingerprint(
     cols = rows.columns
     if repeated is None:
         repeated = repeated_fingerprints(rows)
-    side = F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_FINGERPRINTS else repeated
+    side = broadcast_if_small(repeated, MAX_BROADCAST_FINGERPRINTS)
     fp = rows.withColumn(_FP, fingerprint(cols))
     unique = fp.join(side, _FP, "left_anti").select(*cols)
     candidates = fp.join(side, _FP, "left_semi").select(*cols)

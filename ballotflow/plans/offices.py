@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from ballotflow.functions import read_int
 from ballotflow.plans.sqltext import int_of
 from ballotflow.schema import OFFICE, OFFICE_LABEL, PARTY, ROUND, STATE, VOTES
+from ballotflow.tables import broadcast_if_small
+
+# Largest office lookup broadcast to the tasks; a larger one is shuffle-joined.
+MAX_LOOKUP_ROWS = 100_000
 
 
 def votes_by_office(ballot_rows: DataFrame, office_codes: DataFrame) -> DataFrame:
     """Votes and rows per office, round and state, labelled from the office lookup.
 
-    The aggregation runs first; the label lookup (a fixed list of offices) is
-    broadcast onto the aggregated rows.
+    The aggregation runs first; the label lookup (a list of a handful of
+    offices) is broadcast onto the aggregated rows after its size is checked.
     """
     g = ballot_rows.groupBy(
         read_int(OFFICE).alias(OFFICE), read_int(ROUND).alias(ROUND), STATE
@@ -25,7 +29,8 @@ def votes_by_office(ballot_rows: DataFrame, office_codes: DataFrame) -> DataFram
     labels = office_codes.select(read_int(OFFICE).alias("_code"), F.col(OFFICE_LABEL)).where(
         F.col("_code").isNotNull()
     )
-    return g.join(F.broadcast(labels), g[OFFICE] == labels["_code"], "left").select(
+    labels = broadcast_if_small(labels, MAX_LOOKUP_ROWS)
+    return g.join(labels, g[OFFICE] == labels["_code"], "left").select(
         OFFICE, OFFICE_LABEL, ROUND, STATE, "votes", "rows"
     )
 

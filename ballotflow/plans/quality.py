@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
 from ballotflow.operators.dedup import exact_copies, latest_bulletins
+from ballotflow.plans.offices import MAX_LOOKUP_ROWS
 from ballotflow.plans.sqltext import cols, int_of, time_of
 from ballotflow.schema import (
     BALLOT_COLUMNS,
@@ -29,6 +30,7 @@ from ballotflow.schema import (
     STATION,
     VOTES,
 )
+from ballotflow.tables import broadcast_if_small
 
 # Numeric text columns checked by count_parse_failures, in report order.
 NUMERIC_COLUMNS = [
@@ -81,7 +83,8 @@ def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataF
 
     Reasons, in order: ``round`` (not 1 or 2), ``office`` (not a known office
     code), ``votes`` (unreadable or negative), ``state`` and ``choice`` (null).
-    The office lookup is a fixed list of a handful of codes and is broadcast.
+    The office lookup is a handful of codes and is broadcast after its size
+    is checked.
     """
     known = (
         office_codes.select(read_int(OFFICE).alias("_code"))
@@ -90,7 +93,7 @@ def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataF
         .withColumn("_known", F.lit(True))
     )
     rows = ballot_rows.join(
-        F.broadcast(known), read_int(ballot_rows[OFFICE]) == F.col("_code"), "left"
+        broadcast_if_small(known, MAX_LOOKUP_ROWS), read_int(ballot_rows[OFFICE]) == F.col("_code"), "left"
     )
     rnd = read_int(ROUND)
     votes = read_int(VOTES)

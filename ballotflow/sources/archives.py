@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotflow.sources import zipmembers as Z
-from ballotflow.tables import reliable_checkpoint
+from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 # The task-side helpers travel with the tasks, so executors need no
 # installed copy of this package.
@@ -171,7 +171,7 @@ def _with_winners(landing: DataFrame, folder: str, suffixes) -> DataFrame:
         .groupBy("archive")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
     )
-    side = F.broadcast(per_archive) if per_archive.count() <= MAX_BROADCAST_ARCHIVES else per_archive
+    side = broadcast_if_small(per_archive, MAX_BROADCAST_ARCHIVES)
     archives = _archives(landing, folder)
     return archives.join(side, archives["path"] == side["archive"], "inner").drop("archive")
 
