@@ -34,7 +34,8 @@ def round_share_regression(ballot_rows: DataFrame) -> DataFrame:
     xy) gathered by aggregation: a station where the finalist got no vote
     is the point (0, 0), which adds to n only, so no station-by-finalist grid
     is ever built. Finalists are the named round-2 choices (blank and spoiled
-    excluded).
+    excluded); every state with qualifying stations has a row for each, with
+    null slope, intercept and r2 where a finalist's points have no spread.
     """
     sv = _station_votes(ballot_rows)
     totals = sv.groupBy(*STATION).agg(
@@ -61,13 +62,31 @@ def round_share_regression(ballot_rows: DataFrame) -> DataFrame:
         (F.coalesce(F.col("c1"), F.lit(0)) / F.col("t1")).alias("x"),
         (F.coalesce(F.col("c2"), F.lit(0)) / F.col("t2")).alias("y"),
     )
-    s = pts.groupBy(STATE, CHOICE).agg(
+    sums = pts.groupBy(STATE, CHOICE).agg(
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("y") * F.col("y")).alias("syy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    ).join(n_state, STATE)
+    )
+    # Every state with qualifying stations gets a row for every finalist, also
+    # one without any vote there: the finalist names (a handful) are spread
+    # over the per-state rows, and missing sums are zeros.
+    names = [r[CHOICE] for r in finalists.orderBy(CHOICE).collect()]
+    if not names:
+        return n_state.select(
+            STATE,
+            F.lit(None).cast("string").alias(CHOICE),
+            "stations",
+            *[F.lit(None).cast("double").alias(c) for c in ("slope", "intercept", "r2")],
+        ).where(F.lit(False))
+    grid = n_state.select(STATE, "stations", F.explode(F.array(*[F.lit(n) for n in names])).alias(CHOICE))
+    s = grid.join(sums, [STATE, CHOICE], "left").select(
+        STATE,
+        CHOICE,
+        "stations",
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
+    )
     n = F.col("stations").cast("double")
     vxx = n * F.col("sxx") - F.col("sx") * F.col("sx")
     vyy = n * F.col("syy") - F.col("sy") * F.col("sy")

@@ -72,3 +72,21 @@ def test_anomalous_station_is_flagged(spark):
                          "QT_VOTOS": str(50 + (s % 4) if name == "A" else 60 + (s % 5))})
     flagged = anomalies.anomalous_stations(ballots(spark, rows)).collect()
     assert [(r.NR_SECAO, r.metric) for r in flagged if r.metric == "turnout"] == [("7", "turnout")]
+
+
+def test_regression_has_a_row_for_a_finalist_without_votes_in_a_state(spark):
+    rows = station_rows()
+    # Invented stations of a second state where only B and C get votes.
+    for s in range(3):
+        for rnd, votes in (("1", {"B": 10 + s, "C": 5}), ("2", {"B": 15 + s, "C": 3 + 2 * s})):
+            for name, v in votes.items():
+                rows.append({"NR_TURNO": rnd, "CD_CARGO_PERGUNTA": "1", "SG_UF": "RR", "NR_SECAO": str(s),
+                             "NM_VOTAVEL": name, "QT_VOTOS": str(v)})
+    got = {(r.SG_UF, r.NM_VOTAVEL): r for r in estimates.round_share_regression(ballots(spark, rows)).collect()}
+    # C has round-2 votes in RR, so it is a finalist everywhere; in AC it has none
+    # in round 2, so its points have no spread there.
+    assert set(got) == {(st, c) for st in ("AC", "RR") for c in ("A", "B", "C")}
+    assert got[("AC", "C")].slope is None
+    assert got[("RR", "A")].stations == 3
+    assert got[("RR", "A")].slope is None and got[("RR", "A")].r2 is None
+    assert got[("RR", "B")].slope is not None
