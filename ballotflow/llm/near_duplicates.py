@@ -12,12 +12,12 @@ How links are found, without comparing all pairs:
 2. Two sets that are similar enough must share one of their first fifth of
    shingles in any common order. Very frequent shingles come last in it, so
    a passage that many documents share does not bring them together.
-3. Sets that share such a shingle form a tile. Each set is first compared
-   with the tile mate that it shares most with, which joins families of
-   copies by one link each instead of by all pairs.
-4. Only tiles that still hold several components are searched further: sets
-   are taken in bands of similar size, the bit counts of hashed bitmap
-   signatures bound each overlap from above, and what passes is decided by
+3. Sets that share such a shingle form a tile. Bitmap signatures, hashed from
+   the shingles, bound each overlap from above by their bit counts.
+4. Each set is first compared with the most similar set that heads one of its
+   tiles, which joins families of copies by one link each, not by all pairs.
+5. Only tiles that still hold several components are searched further, in
+   bands of similar size. Whatever a bound lets pass is decided by
    intersecting the sorted shingle arrays.
 
 A null text or one without words has no shingles and is linked with nothing;
@@ -46,7 +46,8 @@ COUNTER_BITS = 20
 FREQUENT_PER_TASK = 8192
 #: A shared shingle's sets are written in chunks of at least this many.
 TILE = 4096
-SIGNATURE_BITS = 1024
+#: Bits of a signature for each shingle, at least; their number is a power of two.
+BITS_PER_SHINGLE = 4
 #: Ids that may be broadcast (a few tens of MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -61,26 +62,39 @@ def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return wordscan.mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
+def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A bitmap per set, one hashed bit for each shingle."""
+    width = 1 << np.ceil(np.log2(np.maximum(np.diff(bounds) * BITS_PER_SHINGLE, 256))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(width)])
+    bits = np.zeros(first[-1], dtype=bool)
+    owner = np.repeat(np.arange(len(width)), np.diff(bounds))
+    bits[first[owner] + (shingles & (width[owner] - 1).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(pa.binary(), len(width), [
+        None, pa.py_buffer((first // 8).astype(np.int32)), pa.py_buffer(np.packbits(bits, bitorder="little"))])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, then one row with the task's very frequent counters."""
-    names = ["id", "n_shingles", "set_id", "counters", "counts"]
+    names = ["id", "n_shingles", "set_id", "signature", "counters", "counts"]
     counted, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
     for batch in batches:
-        sizes, ids = [], []
+        sizes, ids, bits = [], [], []
         for _, shingles, bounds in wordscan.shingle_sets(batch.column("text"), SHINGLE):
             own = _set_ids(shingles, bounds)
             new = np.array([x not in seen and not seen.add(x) for x in own.tolist()], dtype=bool)
             counted += np.bincount(_counter(shingles[np.repeat(new, np.diff(bounds))]), minlength=len(counted))
             sizes.append(np.diff(bounds))
             ids.append(own)
+            bits.append(_signatures(shingles, bounds))
         if sizes:
             empty = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)), empty, empty], names)
+                [batch.column("id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)),
+                 pa.concat_arrays(bits), empty, empty], names)
     often = np.flatnonzero(counted > 4 * counted.mean() + 16)
     often = often[np.argsort(-counted[often], kind="stable")[:FREQUENT_PER_TASK]]
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
          pa.array([often], pa.list_(pa.int64())), pa.array([counted[often]], pa.list_(pa.int64()))], names)
 
 
@@ -151,17 +165,18 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's set with its shingles in ascending order and its bitmap signature."""
+    """Each text's set with its shingles in ascending order."""
     for batch in batches:
         for _, shingles, bounds in wordscan.shingle_sets(batch.column("text"), SHINGLE):
-            n = len(bounds) - 1
-            bits = np.zeros((n, SIGNATURE_BITS), dtype=bool)
-            bits[np.repeat(np.arange(n), np.diff(bounds)), (shingles % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = True
-            packed = np.packbits(bits, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_set_ids(shingles, bounds).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64))),
-                 pa.array([x.tobytes() for x in packed], pa.binary())], ["set_id", "shingles", "signature"])
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))], ["set_id", "shingles"])
+
+
+def _folded(bits: np.ndarray) -> np.ndarray:
+    """Bitmaps of half the width, as if hashed to it."""
+    half = bits.shape[-1] // 2
+    return bits[..., :half] | bits[..., half:]
 
 
 def overlap_bound(signature: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
@@ -175,22 +190,56 @@ def overlap_bound(signature: np.ndarray, sizes: np.ndarray, others: np.ndarray,
     return np.minimum(sizes - only_here, other_sizes - only_there)
 
 
+def _similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * shared >= percent * (sizes - shared)
+
+
+def _bound_pairs(percent: int):
+    """Keep pairs whose overlap can be large enough, with the most that their similarity can be."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("a_n").to_numpy(), batch.column("b_n").to_numpy()
+            most = np.zeros(batch.num_rows, np.int64)
+            signatures = zip(batch.column("a_signature").to_pylist(), batch.column("b_signature").to_pylist(), strict=True)
+            for i, (x, y) in enumerate(signatures):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                while len(x) != len(y):
+                    x, y = (_folded(x), y) if len(x) > len(y) else (x, _folded(y))
+                most[i] = overlap_bound(x, n[0][i], y[None], n[1][i])[0]
+            keep = pa.array(_similar(most, n[0] + n[1], percent))
+            yield pa.RecordBatch.from_arrays(
+                [x.filter(keep) for x in (batch.column("a"), batch.column("b"), pa.array(most / (n[0] + n[1] - most)))], ["a", "b", "most"])
+
+    return bound
+
+
 def _search_tiles(percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members in batch.column("members"):
                 ids, component, sizes = (np.asarray(members.values.field(k)) for k in ("set_id", "component", "n"))
-                bits = np.frombuffer(b"".join(members.values.field("signature").to_pylist()), np.uint64).reshape(len(ids), -1)
                 order = np.argsort(sizes, kind="stable")
-                ids, component, sizes, bits = ids[order], component[order], sizes[order], bits[order]
+                ids, component, sizes = ids[order], component[order], sizes[order]
+                signatures = members.values.field("signature").take(pa.array(order)).to_pylist()
+                width = np.array([len(x) for x in signatures])
                 ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-                for i, end in enumerate(ends.tolist()):
-                    band = slice(i + 1, end)
-                    most = overlap_bound(bits[i], sizes[i], bits[band], sizes[band])
-                    near = (component[band] != component[i]) & (100 * most >= percent * (sizes[i] + sizes[band] - most))
-                    if near.any():
-                        found = ids[band][near]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], ["a", "b"])
+                edges = [0, *(np.flatnonzero(np.diff(width)) + 1).tolist(), len(ids)]
+                bits = [np.frombuffer(b"".join(signatures[x:y]), np.uint64).reshape(y - x, -1) for x, y in zip(edges, edges[1:])]
+                for k, own in enumerate(bits):
+                    first, last = edges[k], edges[k + 1]
+                    # Sizes within a band differ by less than two, so their widths are equal or double.
+                    wider = _folded(bits[k + 1]) if k + 1 < len(bits) and bits[k + 1].shape[1] == 2 * own.shape[1] else None
+                    for i in range(first, last):
+                        parts = [(i + 1, min(ends[i], last), own[i + 1 - first:])]
+                        if ends[i] > last:
+                            parts.append((last, ends[i], wider))
+                        for start, end, others in parts:
+                            most = overlap_bound(own[i - first], sizes[i], others[:end - start], sizes[start:end])
+                            near = (component[start:end] != component[i]) & _similar(most, sizes[i] + sizes[start:end], percent)
+                            if near.any():
+                                found = ids[start:end][near]
+                                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], ["a", "b"])
 
     return search
 
@@ -204,16 +253,22 @@ def _decide(percent: int):
                 x, y = a[at[i]:at[i + 1]], b[bt[i]:bt[i + 1]]
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
-                keep[i] = 100 * shared >= percent * (len(both) - shared)
+                keep[i] = _similar(shared, len(both), percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return decide
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets that are similar enough, by intersection of their sorted shingles."""
+    pairs = reliable_checkpoint(pairs.select("a", "b"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = reliable_checkpoint(signed.join(ends, "set_id", "left_semi").select("id"))
+    sets = docs.join(broadcast_if_small(owners, BROADCAST_IDS), "id", "left_semi").select("text").mapInArrow(
+        _shingle_arrays, "set_id long, shingles array<long>")
     side = {k: sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab"}
-    return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_shingles", "b_shingles").mapInArrow(_decide(percent), "a long, b long")
+    joined = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_shingles", "b_shingles")
+    return reliable_checkpoint(joined.mapInArrow(_decide(percent), "a long, b long"))
 
 
 def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -221,24 +276,25 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     described = reliable_checkpoint(docs.mapInArrow(
-        _describe, "id long, n_shingles long, set_id long, counters array<long>, counts array<long>"))
-    documents = described.where("counters is null").select("id", "n_shingles", "set_id")
+        _describe, "id long, n_shingles long, set_id long, signature binary, counters array<long>, counts array<long>"))
+    documents = described.where("counters is null").select("id", "n_shingles", "set_id", "signature")
     often = (described.where("counters is not null").select(F.explode(F.arrays_zip("counters", "counts")).alias("x"))
              .groupBy("x.counters").agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "counters").limit(1 << (COUNTER_BITS - 4)))
     frequent = spark.sparkContext.broadcast(np.array([r[0] for r in often.collect()], dtype=np.int64))
 
     leading = docs.select("text").mapInArrow(_leading_shingles(frequent, percent), "shingle long, set_id long")
     tiles = leading.repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(_tiles, "tile long, run long, sets array<long>")
-    tiles = reliable_checkpoint(tiles.groupBy("tile").agg(F.first("run").alias("run"), F.first("sets").alias("sets"), F.count("*").alias("shared")))
-
-    members = tiles.select("tile", "shared", F.element_at("sets", 1).alias("head"), F.explode("sets").alias("set_id"))
-    mates = (members.where("set_id != head").groupBy("set_id", "head").agg(F.sum("shared").alias("n"))
-             .groupBy("set_id").agg(F.max_by("head", F.struct("n", "head")).alias("head")))
-    owners = documents.groupBy("set_id").agg(F.min("id").alias("id")).join(members.select("set_id").distinct(), "set_id", "left_semi")
-    owners = broadcast_if_small(reliable_checkpoint(owners.select("id")), BROADCAST_IDS)
-    sets = reliable_checkpoint(docs.join(owners, "id", "left_semi").select("text").mapInArrow(
-        _shingle_arrays, "set_id long, shingles array<long>, signature binary"))
-    links = reliable_checkpoint(_linked(mates.select(F.col("set_id").alias("a"), F.col("head").alias("b")), sets, percent))
+    tiles = reliable_checkpoint(tiles.groupBy("tile").agg(F.first("run").alias("run"), F.first("sets").alias("sets")))
+
+    members = tiles.select("tile", F.element_at("sets", 1).alias("head"), F.explode("sets").alias("set_id"))
+    signed = reliable_checkpoint(
+        documents.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
+    side = {k: signed.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("signature").alias(f"{k}_signature")) for k in "ab"}
+    heads = members.where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
+    near = heads.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_n", "b_n", "a_signature", "b_signature").mapInArrow(
+        _bound_pairs(percent), "a long, b long, most double")
+    links = _linked(near.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b")), signed, docs, percent)
 
     # What is not one component yet is searched within size bands.
     joined = reliable_checkpoint(connected_components(links))
@@ -250,15 +306,14 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
               .select(F.xxhash64("x.tile", "y.tile").alias("tile"), F.explode(F.array_union("x.sets", "y.sets")).alias("set_id")))
     open_tiles = (labelled.join(mixed.where("least < most").select("tile"), "tile", "left_semi").select("tile", "set_id")
                   .unionByName(across))
-    signed = sets.select("set_id", F.size("shingles").cast("long").alias("n"), "signature").join(
-        joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    pairs = (open_tiles.join(signed, "set_id").groupBy("tile")
+    labelled_sets = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    pairs = (open_tiles.join(labelled_sets, "set_id").groupBy("tile")
              .agg(F.collect_list(F.struct("set_id", "component", "n", "signature")).alias("members")).select("members")
              .mapInArrow(_search_tiles(percent), "a long, b long").distinct())
-    more = _linked(pairs, sets, percent)
+    more = _linked(pairs, signed, docs, percent)
     joined = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
 
-    documents = documents.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    documents = documents.drop("signature").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = documents.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return documents.join(smallest, "component", "left").select(
         F.col("id").alias(id), "n_shingles", "set_id",
