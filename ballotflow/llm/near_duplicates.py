@@ -15,7 +15,7 @@ How links are found, without comparing all pairs:
 3. Sets that share such a shingle form a tile. Bitmap signatures, hashed from
    the shingles, bound each overlap from above by their bit counts.
 4. Each set is first compared with the most similar set that heads one of its
-   tiles, which joins families of copies by one link each, not by all pairs.
+   tiles (the one found in most tiles), which joins families of copies by one link each, not by all pairs.
 5. Only tiles that still hold several components are searched further, in
    bands of similar size. Whatever a bound lets pass is decided by
    intersecting the sorted shingle arrays.
@@ -50,6 +50,8 @@ TILE = 4096
 BITS_PER_SHINGLE = 4
 #: Ids that may be broadcast (a few tens of MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
+#: Pairs that a task remembers so as not to pass them on again (some 100 bytes each).
+REMEMBERED_PAIRS = 500_000
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -216,6 +218,7 @@ def _bound_pairs(percent: int):
 
 def _search_tiles(percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        emitted = set()  # names of pairs that this task has already passed on
         for batch in batches:
             for members in batch.column("members"):
                 ids, component, sizes = (np.asarray(members.values.field(k)) for k in ("set_id", "component", "n"))
@@ -238,8 +241,14 @@ def _search_tiles(percent: int):
                             most = overlap_bound(own[i - first], sizes[i], others[:end - start], sizes[start:end])
                             near = (component[start:end] != component[i]) & _similar(most, sizes[i] + sizes[start:end], percent)
                             if near.any():
-                                found = ids[start:end][near]
-                                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(found, ids[i])), pa.array(np.maximum(found, ids[i]))], ["a", "b"])
+                                pair = np.sort(np.stack([ids[start:end][near], np.broadcast_to(ids[i], near.sum())]), axis=0)
+                                names = wordscan.window_hashes(pair.T.reshape(-1).view(np.uint64), 2)[::2].tolist()
+                                new = [k for k, x in enumerate(names) if x not in emitted]
+                                emitted.update(names)
+                                if len(emitted) > REMEMBERED_PAIRS:
+                                    emitted.clear()
+                                if new:
+                                    yield pa.RecordBatch.from_arrays([pa.array(pair[0][new]), pa.array(pair[1][new])], ["a", "b"])
 
     return search
 
@@ -286,12 +295,16 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
     tiles = leading.repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(_tiles, "tile long, run long, sets array<long>")
     tiles = reliable_checkpoint(tiles.groupBy("tile").agg(F.first("run").alias("run"), F.first("sets").alias("sets")))
 
-    members = tiles.select("tile", F.element_at("sets", 1).alias("head"), F.explode("sets").alias("set_id"))
+    members = tiles.select("tile", F.explode("sets").alias("set_id"))
+    # A tile's head is the set with the most tiles: the text that others were copied from shares the most.
+    tiles_per_set = members.groupBy("set_id").agg(F.count("*").alias("n"))
+    best = members.join(tiles_per_set, "set_id").groupBy("tile").agg(F.max(F.struct("n", "set_id")).alias("head"))
+    headed = members.join(best.select("tile", F.col("head.set_id").alias("head")), "tile")
     signed = reliable_checkpoint(
         documents.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     side = {k: signed.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("signature").alias(f"{k}_signature")) for k in "ab"}
-    heads = members.where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
+    heads = headed.where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
     near = heads.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_n", "b_n", "a_signature", "b_signature").mapInArrow(
         _bound_pairs(percent), "a long, b long, most double")
     links = _linked(near.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b")), signed, docs, percent)
