@@ -216,6 +216,26 @@ def _bound_pairs(percent: int):
     return bound
 
 
+def _size_bands(percent: int):
+    """Cut tiles where sizes leave too wide a gap for any link, and keep the parts that hold several components."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = []
+            for members in batch.column("members"):
+                ids, component, sizes = (np.asarray(members.values.field(k)) for k in ("set_id", "component", "n"))
+                order = np.argsort(sizes, kind="stable")
+                ids, component, sizes = ids[order], component[order], sizes[order]
+                gaps = np.flatnonzero(100 * sizes[:-1] < percent * sizes[1:]) + 1
+                for start, end in zip([0, *gaps], [*gaps, len(ids)]):
+                    if (component[start:end] != component[start]).any():
+                        bands.append(np.sort(ids[start:end]))
+            names = [int(wordscan.mix(wordscan.mix(x.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0]) for x in bands]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["tile", "sets"])
+
+    return cut
+
+
 def _search_tiles(percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emitted = set()  # names of pairs that this task has already passed on
@@ -320,7 +340,10 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
     open_tiles = (labelled.join(mixed.where("least < most").select("tile"), "tile", "left_semi").select("tile", "set_id")
                   .unionByName(across))
     labelled_sets = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    pairs = (open_tiles.join(labelled_sets, "set_id").groupBy("tile")
+    bands = (open_tiles.join(labelled_sets.select("set_id", "component", "n"), "set_id").groupBy("tile")
+             .agg(F.collect_list(F.struct("set_id", "component", "n")).alias("members")).select("members")
+             .mapInArrow(_size_bands(percent), "tile long, sets array<long>").dropDuplicates(["tile"]))
+    pairs = (bands.select("tile", F.explode("sets").alias("set_id")).join(labelled_sets, "set_id").groupBy("tile")
              .agg(F.collect_list(F.struct("set_id", "component", "n", "signature")).alias("members")).select("members")
              .mapInArrow(_search_tiles(percent), "a long, b long").distinct())
     more = _linked(pairs, signed, docs, percent)
