@@ -47,10 +47,10 @@ def read_time(c: Column | str) -> Column:
     31/02 or 24:00:00 read as null too.
     """
     s = _col(c)
-    shaped = F.translate(s, "0123456789", "dddddddddd") == F.lit(TIME_SHAPE)
+    shaped = F.translate(s, "123456789", "000000000") == F.lit(TIME_SHAPE)
 
     def part(start: int, size: int) -> Column:
-        return F.substring(s, start, size).cast("int")
+        return F.substring(s, start, size).try_cast("int")
 
     second = part(18, 2)
     stamp = F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), second)

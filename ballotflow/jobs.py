@@ -253,14 +253,15 @@ def votes_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Landing archives, CSV parsing and storage. The landing folder is the root
-# of the landing listing; folders written by a job are fresh folders below
-# the session's shared checkpoint folder.
+# Landing archives, CSV parsing and storage. Folders written by a job are fresh
+# folders below the session's shared checkpoint folder.
 
+#: The folder whose listing the table ``landing_objects`` holds.
+LANDING_FOLDER = "file:/data/landing/"
 
-def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
-    landing = read_table(spark, tables_dir, "landing_objects")
-    return landing, archives.listing_root(landing)
+
+def _landing(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> tuple[DataFrame, str]:
+    return read_table(spark, tables_dir, "landing_objects"), folder
 
 
 def list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +370,11 @@ def abstention_change_by_municipality(spark: SparkSession, tables_dir: str) -> D
     return turnout.abstention_change_by_municipality(_ballots(spark, tables_dir))
 
 
+def turnout_change_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnout per electoral zone in both rounds and its change."""
+    return turnout.turnout_change_by_zone(_ballots(spark, tables_dir))
+
+
 def runoff_report_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final report of every office with a second round, keyed by office."""
     return I.runoff_report_by_office(_ballots(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ballotflow.operators import runoff as R
 from ballotflow.operators.votes import vote_rows
 from ballotflow.schema import BLANK, CHOICE, SPOILED, STATE, STATION
+from ballotflow.tables import reliable_checkpoint
 
 
 def _station_votes(ballot_rows: DataFrame) -> DataFrame:
@@ -63,11 +64,16 @@ def round_share_regression(ballot_rows: DataFrame) -> DataFrame:
         (F.coalesce(F.col("c2"), F.lit(0)) / F.col("t2")).alias("y"),
     )
     sums = pts.groupBy(STATE, CHOICE).agg(
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.count("*").cast("double").alias("k"),
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+        F.var_pop("x").alias("sxx"),
+        F.var_pop("y").alias("syy"),
+        F.covar_pop("x", "y").alias("sxy"),
+        F.min("x").alias("low_x"),
+        F.max("x").alias("high_x"),
+        F.min("y").alias("low_y"),
+        F.max("y").alias("high_y"),
     )
     # Every state with qualifying stations gets a row for every finalist, also
     # one without any vote there: the finalist names (a handful) are spread
@@ -85,31 +91,39 @@ def round_share_regression(ballot_rows: DataFrame) -> DataFrame:
         STATE,
         CHOICE,
         "stations",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")],
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("k", "mx", "my", "sxx", "syy", "sxy", "low_x", "high_x", "low_y", "high_y")],
     )
     n = F.col("stations").cast("double")
-    vxx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vyy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    vxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    eps = 1e-12
-    spread = (vxx > eps * n * n) & (vyy > eps * n * n)
+    k = F.col("k")
+    # The n - k stations without a vote for the finalist are points at (0, 0).
+    apart = k * (n - k) / n
+    vxx = k * F.col("sxx") + apart * F.col("mx") * F.col("mx")
+    vyy = k * F.col("syy") + apart * F.col("my") * F.col("my")
+    vxy = k * F.col("sxy") + apart * F.col("mx") * F.col("my")
+
+    def varies(axis: str) -> F.Column:
+        return F.col(f"high_{axis}") > F.when(k < n, F.lit(0.0)).otherwise(F.col(f"low_{axis}"))
+
+    spread = varies("x") & varies("y")
     slope = vxy / vxx
     return s.select(
         STATE,
         CHOICE,
         "stations",
         F.when(spread, slope).alias("slope"),
-        F.when(spread, (F.col("sy") - slope * F.col("sx")) / n).alias("intercept"),
+        F.when(spread, (F.col("my") - slope * F.col("mx")) * k / n).alias("intercept"),
         F.when(spread, vxy * vxy / (vxx * vyy)).alias("r2"),
     )
 
 
-def sampled_runoff_estimate(ballot_rows: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+def sampled_runoff_estimate(ballot_rows: DataFrame, fraction: float = 0.1, least: int = 30, seed: int = 7) -> DataFrame:
     """Per state and runoff choice, both rounds' votes and shares estimated from sampled stations.
 
     Stations are drawn by a Bernoulli sample on a hash of the station key
     (the same station is in or out for both rounds, and a rerun draws the
-    same sample). Votes are scaled up by the inverse of the state's realised
+    same sample). A state's chance is ``fraction``, or more where that would
+    draw fewer than ``least`` stations, so every state is estimated; a state of
+    up to ``least`` stations is taken whole. Votes are scaled up by the inverse of the state's realised
     sampling rate; shares are taken over the sampled rows with the report's
     rules (round 1 over finalists only).
     """
@@ -118,13 +132,13 @@ def sampled_runoff_estimate(ballot_rows: DataFrame, fraction: float = 0.1, seed:
     for c in STATION:
         nn = nn & F.col(c).isNotNull()
     v = v.where(nn)
-    u = (F.abs(F.xxhash64(*STATION, F.lit(seed))) % F.lit(1_000_000)) / F.lit(1_000_000.0)
-    keyed = v.withColumn("_in", u < F.lit(fraction))
-    rate = keyed.groupBy(STATE).agg(
-        F.count_distinct(*STATION).alias("stations"),
-        F.count_distinct(F.when(F.col("_in"), F.xxhash64(*STATION))).alias("sampled_stations"),
-    )
-    sampled = keyed.where("_in").select("round", STATE, CHOICE, "votes")
+    u = F.pmod(F.xxhash64(*STATION, F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+    stations = v.select(*STATION).distinct().withColumn("_u", u)
+    chance = stations.groupBy(STATE).agg(F.count("*").alias("stations")).withColumn(
+        "chance", F.greatest(F.lit(fraction), F.lit(float(least)) / F.col("stations")))
+    rate = reliable_checkpoint(stations.join(chance, STATE).groupBy(STATE, "stations", "chance").agg(
+        F.count(F.when(F.col("_u") < F.col("chance"), 1)).alias("sampled_stations")))
+    sampled = v.join(rate, STATE).where(u < F.col("chance")).select("round", STATE, CHOICE, "votes")
     pairs = R.runoff_pairs(sampled, [STATE], int_sums=False)
     rep = R.runoff_report(pairs, [STATE])
     scale = F.col("stations") / F.col("sampled_stations")

@@ -61,7 +61,7 @@ SPOILED = "Nulo"
 
 # Layout of the bulletin timestamps, day/month/year hour:minute:second, with
 # every digit written as 'd'.
-TIME_SHAPE = "dd/dd/dddd dd:dd:dd"
+TIME_SHAPE = "00/00/0000 00:00:00"
 
 # Published dataset folders, in publishing order, and the report column
 # names each one uses on disk.

@@ -14,7 +14,6 @@ copy to keep: concurrent or retried tasks therefore write identical files.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 import pandas as pd
@@ -63,19 +62,6 @@ def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 
 
-def listing_root(landing: DataFrame) -> str:
-    """The folder a recursive listing was taken from: the longest common folder of all paths.
-
-    Only the smallest and largest path are brought to the driver; their
-    common prefix is the common prefix of every path.
-    """
-    lo, hi = landing.agg(F.min("path"), F.max("path")).first()
-    if lo is None:
-        raise ValueError("the landing listing is empty")
-    prefix = os.path.commonprefix([lo, hi])
-    return prefix[: prefix.rfind("/") + 1]
-
-
 def _listed(folder: str, extension: str) -> F.Column:
     """Predicate of :func:`list_files` on a landing listing."""
     folder = _folder(folder)

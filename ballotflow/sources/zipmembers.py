@@ -9,46 +9,49 @@ from __future__ import annotations
 
 import csv
 import io
+import struct
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
-
-HEADER_BYTES = 1 << 16
-
+from collections.abc import Iterable, Iterator
 
 def member_is_safe(name: str) -> bool:
     """False for names that would land outside the target folder: absolute or with a '..' segment."""
     return not name.startswith("/") and ".." not in name.split("/")
 
 
-def suffix_kept(name: str, suffixes: Sequence[str]) -> bool:
-    """Case-sensitive suffix match; ``'*'`` keeps every name."""
-    return any(s == "*" or name.endswith(s) for s in suffixes)
-
-
 def header_names(first_bytes: bytes, encoding: str = "iso-8859-1") -> list[str]:
     """Column names of a ``;``-separated header line, quotes removed."""
     line = first_bytes.split(b"\n", 1)[0].rstrip(b"\r").decode(encoding)
     return next(csv.reader([line], delimiter=";", quotechar='"'), [])
 
 
-def open_archive(content: bytes | None, path: str | None = None):
-    """A ``ZipFile`` over in-memory bytes, or over the object at ``path`` when no bytes are given."""
+def open_object(content: bytes | None, path: str | None = None):
+    """A binary file over in-memory bytes, or over the object at ``path`` when no bytes are given."""
     if content is not None:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return io.BytesIO(content)
     from urllib.parse import quote
 
     import pyarrow.fs as pafs
 
     fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/"))
-    return zipfile.ZipFile(fs.open_input_file(inner))
+    return fs.open_input_file(inner)
+
+
+def open_archive(content: bytes | None, path: str | None = None) -> zipfile.ZipFile:
+    """The archive in ``content``, or at ``path`` when no bytes are given."""
+    return zipfile.ZipFile(open_object(content, path))
 
 
 def list_members(archive: str, content: bytes | None) -> Iterator[dict]:
-    """One record per member (``readable`` True), or one unreadable record for a broken archive."""
+    """One record per member (``readable`` True), or one unreadable record for a broken archive.
+
+    Folders are listed only if their names are unsafe. A storage error is
+    raised, so that the task is tried again.
+    """
+    source = open_object(content, archive)
     try:
-        with open_archive(content, archive) as z:
-            infos = [i for i in z.infolist() if not i.is_dir()]
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+        with zipfile.ZipFile(source) as z:
+            infos = [i for i in z.infolist() if not (i.is_dir() and member_is_safe(i.filename))]
+    except (zipfile.BadZipFile, EOFError, ValueError, struct.error):
         yield {"archive": archive, "member": None, "size": None, "readable": False}
         return
     for i in infos:
@@ -60,18 +63,18 @@ def read_members(
 ) -> Iterator[tuple[str, bytes | None, int, list[str]]]:
     """``(member, bytes, size, header names)`` for each requested member of one archive.
 
-    With ``header_only`` only the first bytes are decompressed and the
+    With ``header_only`` only the first line is decompressed and the
     returned bytes are None.
     """
     with open_archive(content, archive) as z:
         for m in members:
             if header_only:
                 with z.open(m) as src:
-                    head = src.read(HEADER_BYTES)
+                    head = src.readline()
                 yield m, None, z.getinfo(m).file_size, header_names(head)
             else:
                 data = z.read(m)
-                yield m, data, len(data), header_names(data[:HEADER_BYTES])
+                yield m, data, len(data), header_names(data)
 
 
 def copy_member(
@@ -97,8 +100,8 @@ def copy_member(
                 block = src.read(chunk)
                 if not block:
                     break
-                if len(head) < HEADER_BYTES:
-                    head += block[: HEADER_BYTES - len(head)]
+                if b"\n" not in head:
+                    head += block[: block.find(b"\n") + 1 or None]
                 out.write(block)
                 size += len(block)
         finally:

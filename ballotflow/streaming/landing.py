@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotflow.schema import FACT_COLUMNS, SOURCE_FILE
 from ballotflow.sources import archives, csvfiles, store
+from ballotflow.streaming.live import MAX_FILE_AGE
 from ballotflow.tables import reliable_checkpoint
 
 MEMBER_KEY = "member_file"
@@ -32,6 +32,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.zip")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -56,31 +57,26 @@ def ingest_landing(
     arrival order. Partitions are overwritten dynamically, which makes a batch
     replayed after a restart rewrite the same partitions instead of adding
     duplicates. Every row records its archive, and :func:`landed_fact` keeps
-    only rows of each member's winning archive. Archives that fail to open are appended to
-    ``<work_folder>/unreadable``.
+    only rows of each member's winning archive. Archives that are no valid ZIP
+    files are listed in ``<work_folder>/unreadable``, one folder per batch.
     """
     work = work_folder.rstrip("/")
     folder = csvfiles.qualified(landing_folder) + "/"
-    owners_folder = f"{work}/owners"
     stream = landing_stream(spark, landing_folder, files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.select("path", "length", "modificationTime", "content")
-        archives.unreadable_archives(batch, folder).withColumn("epoch", F.lit(epoch_id)).write.mode(
-            "append"
-        ).parquet(f"{work}/unreadable")
+        archives.unreadable_archives(batch, folder).write.mode("overwrite").parquet(f"{work}/unreadable/epoch={epoch_id}")
         winners = archives.winning_members(batch, folder)
-        try:
-            owners = spark.read.parquet(owners_folder)
-        except AnalysisException:  # no owner table before the first batch
-            owners = None
-        if owners is not None:
-            prior = owners.select("member", F.col("archive").alias("prior"))
+        if epoch_id > 0:
+            # Every batch before this one is complete; what a stopped run of this one left is overwritten below.
+            prior = _owners(spark, work, epoch_id).withColumnRenamed("archive", "prior")
             winners = winners.join(prior, "member", "left").where(
                 F.col("prior").isNull() | (F.col("archive") >= F.col("prior"))
             ).drop("prior")
         winners = reliable_checkpoint(winners)
         if winners.isEmpty():
+            winners.select("member", "archive").write.mode("overwrite").parquet(f"{work}/owners/epoch={epoch_id}")
             return
         # Stage only the winning members of this batch's archives.
         keep = winners.select(F.col("archive").alias("path"), "member")
@@ -105,9 +101,7 @@ def ingest_landing(
             .partitionBy(MEMBER_KEY)
             .parquet(f"{work}/fact")
         )
-        merged = winners if owners is None else owners.join(winners.select("member"), "member", "left_anti").unionByName(winners)
-        merged.write.mode("overwrite").parquet(f"{owners_folder}_{epoch_id}")
-        spark.read.parquet(f"{owners_folder}_{epoch_id}").write.mode("overwrite").parquet(owners_folder)
+        winners.select("member", "archive").write.mode("overwrite").parquet(f"{work}/owners/epoch={epoch_id}")
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})
@@ -115,6 +109,18 @@ def ingest_landing(
     return w.foreachBatch(process).start()
 
 
+def _owners(spark: SparkSession, work: str, before: int | None = None) -> DataFrame:
+    """``member, archive``: the last archive by path to hold each member, over all batches or those before one.
+
+    Each batch writes only its own members, to a folder of its own that later
+    batches never change.
+    """
+    log = spark.read.parquet(f"{work}/owners")
+    if before is not None:
+        log = log.where(F.col("epoch") < before)
+    return log.groupBy("member").agg(F.max("archive").alias("archive"))
+
+
 def landed_fact(spark: SparkSession, work_folder: str) -> DataFrame:
     """The incrementally ingested fact table, with its 14 columns.
 
@@ -124,7 +130,7 @@ def landed_fact(spark: SparkSession, work_folder: str) -> DataFrame:
     """
     work = work_folder.rstrip("/")
     fact = spark.read.parquet(f"{work}/fact")
-    owners = spark.read.parquet(f"{work}/owners").select(
+    owners = _owners(spark, work).select(
         F.col("member").alias(MEMBER_KEY), F.col("archive").alias(ARCHIVE_KEY)
     )
     return fact.join(owners, [MEMBER_KEY, ARCHIVE_KEY], "left_semi").select(*FACT_COLUMNS)

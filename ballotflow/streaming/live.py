@@ -12,9 +12,13 @@ from ballotflow.operators.votes import vote_rows
 from ballotflow.schema import CHOICE, RECEIVED, ROUND, STATE, STATION
 
 
+#: Files count however late they arrive; Spark would pass over those a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
+
 def ballot_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Ballot rows appended to ``folder`` as Parquet files, read as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

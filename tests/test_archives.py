@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ballotflow.schema import BALLOT_COLUMNS, RAW_REQUIRED
-from ballotflow.sources import archives, csvfiles
+from ballotflow.sources import archives, zipmembers, csvfiles
 
 ROOT = "file:/landing/"
 # Column order of a result file: the raw ballot row layout without source_file.
@@ -83,8 +83,31 @@ def landing(spark, objects):
     return spark.createDataFrame(rows, LANDING_SCHEMA)
 
 
-def test_listing_root(landing):
-    assert archives.listing_root(landing) == ROOT
+def test_empty_listing_and_subfolders_only(landing):
+    assert archives.list_files(landing.limit(0), ROOT).count() == 0
+    assert archives.list_files(landing.where(landing.path.contains("antigos/")), ROOT).count() == 0
+
+
+def test_unsafe_folder_entry_is_listed():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("../out/", "")
+        z.writestr("inside/", "")
+    assert [m["member"] for m in zipmembers.list_members("a.zip", buffer.getvalue())] == ["../out/"]
+
+
+def test_storage_error_is_not_an_unreadable_archive(tmp_path):
+    with pytest.raises(OSError):
+        list(zipmembers.list_members(f"file:{tmp_path}/missing.zip", None))
+
+
+def test_header_longer_than_a_read_buffer():
+    buffer = io.BytesIO()
+    names = [f"COLUMN_{i}" for i in range(20_000)]
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("wide.csv", ";".join(names) + "\n1\n")
+    (_, _, _, header), = zipmembers.read_members("a.zip", buffer.getvalue(), ["wide.csv"], header_only=True)
+    assert header == names
 
 
 def test_list_files(landing, objects):
@@ -192,7 +215,7 @@ def test_archives_opened_by_path(spark, objects, scratch):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(objects[name])
     listing = spark.read.format("binaryFile").load(folder).select("path", "length", "modificationTime")
-    root = archives.listing_root(listing)
+    root = f"file:{folder}/"
     got = {r.member: bytes(r.content) for r in archives.extract_archives(listing, root).collect()}
     want = {m: d for m, (_, d) in brute_force_members({n: objects[n] for n in (
         "bweb_1t_AC_1.zip", "with space.zip", "são#1.zip", "broken.zip")}).items()}
