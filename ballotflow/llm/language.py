@@ -20,8 +20,6 @@ Repeated rows are identified alike. If no row declares a language, all are
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -54,8 +52,9 @@ SUFFIX_LANGUAGES = {
 
 
 #: Letters, every byte beyond ASCII and white space; trigrams with other bytes say nothing about the language.
-_TELLING = ~wordscan.NOT_BLANK | wordscan.ALPHANUMERIC
-_TELLING[48:58] = False
+_LETTER = wordscan.ALPHANUMERIC.copy()
+_LETTER[48:58] = False
+_TELLING = _LETTER | ~wordscan.NOT_BLANK
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -65,11 +64,6 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
     return np.where(telling[:-2] & telling[1:-1] & telling[2:], hashed, BUCKETS)
 
 
-def _has_letters(column: pa.Array) -> np.ndarray:
-    letters = re.compile(r"[^\W\d_]")
-    return np.array([bool(x and letters.search(x)) for x in column.to_pylist()], dtype=bool)
-
-
 def language_code(column: Column) -> Column:
     """The primary language of a tag such as ``en-US``; null if it has none."""
     code = F.regexp_extract(F.lower(F.trim(column)), "^([a-z]{2,3})(?:[-_].*)?$", 1)
@@ -111,8 +105,9 @@ def _text_scores(model) -> Column:
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
         table = model.value
-        out = np.zeros((len(texts), len(table)))
+        out, letters = np.zeros((len(texts), len(table))), np.zeros(len(texts), np.int64)
         for row, end, data, offsets in wordscan.slices(texts):
+            letters[row:end] = np.diff(np.concatenate([[0], np.cumsum(_LETTER[data])])[offsets])
             if len(data) < 3:
                 continue
             buckets = _trigrams(data)
@@ -126,7 +121,7 @@ def _text_scores(model) -> Column:
                 total[-2:] = total[-3]
                 out[row:end, k] = total[offsets[1:]] - total[offsets[:-1]]
         out *= TEXT_WEIGHT
-        empty = ~_has_letters(texts)
+        empty = letters == 0
         out[empty, :-1], out[empty, -1] = -1e6, 0
         return pa.array(list(out - out.max(axis=1, keepdims=True)), pa.list_(pa.float64()))
 

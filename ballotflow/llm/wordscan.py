@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text scanned at once; a single longer text is scanned alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -84,6 +84,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         end = max(row + 1, int(np.searchsorted(at, at[row] + size, side="right")) - 1)
         yield row, end, data[at[row]:at[end]], at[row:end + 1] - at[row]
         row = end
+    pa.default_memory_pool().release_unused()  # Python workers stay alive between tasks
 
 
 def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
