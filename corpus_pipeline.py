@@ -15,28 +15,38 @@ from ballotflow.llm import decontaminate, language, near_duplicates, shards, sou
 from ballotflow.tables import read_table, run_folder
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python a thousand at a time, so that long ones don't fill an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language, with that language."""
+    small_batches(spark)
     return language.keep_identified(docs)
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark items."""
+    small_batches(spark)
     return decontaminate.remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, those of small sources up to twice."""
+    small_batches(spark)
     return source_mix.mix_sources(docs, repetition=source_mix.REPETITION_LIMIT).select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their shard and their slot in it."""
+    small_batches(spark)
     return shards.shard_documents(docs)
 
 
