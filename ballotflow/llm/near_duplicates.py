@@ -47,11 +47,11 @@ FREQUENT_PER_TASK = 8192
 #: A shared shingle's sets are written in chunks of at least this many.
 TILE = 4096
 #: Bits of a signature for each shingle, at least; their number is a power of two.
-BITS_PER_SHINGLE = 4
+BITS_PER_SHINGLE = 2
 #: Ids that may be broadcast (a few tens of MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
 #: Pairs that a task remembers so as not to pass them on again (some 100 bytes each).
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 100_000
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, shingles, bounds in wordscan.shingle_sets(batch.column("text"), SHINGLE):
             own = _set_ids(shingles, bounds)
             new = np.array([x not in seen and not seen.add(x) for x in own.tolist()], dtype=bool)
-            counted += np.bincount(_counter(shingles[np.repeat(new, np.diff(bounds))]), minlength=len(counted))
+            np.add.at(counted, _counter(shingles[np.repeat(new, np.diff(bounds))]), 1)
             sizes.append(np.diff(bounds))
             ids.append(own)
             bits.append(_signatures(shingles, bounds))
