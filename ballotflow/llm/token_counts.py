@@ -23,10 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotflow.tables import reliable_checkpoint
+from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 #: Ids searched at once.
 BLOCK_IDS = 1 << 20
+#: Files whose running sums may be broadcast (some 200 bytes each); beyond it the join shuffles.
+BROADCAST_FILES = 100_000
 
 
 def end_positions(ids: np.ndarray, end_id: int, block: int = BLOCK_IDS) -> np.ndarray:
@@ -47,22 +49,28 @@ def count_document_tokens(spark: SparkSession, path: str, end_id: int, *, id_byt
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
                 ids = np.frombuffer(content.as_buffer(), f"<u{id_bytes}")
+                ends = end_positions(ids, end_id) + 1
+                starts = pa.array(np.concatenate([[0], ends[:-1]])[:len(ends)], pa.int64())
+                documents = pa.StructArray.from_arrays([starts, pa.array(ends, pa.int64())], ["start", "end"])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([name]), pa.array([len(ids)], pa.int64()), pa.array([end_positions(ids, end_id) + 1], pa.list_(pa.int64()))], ["file", "n_ids", "ends"])
+                    [pa.array([name]), pa.array([len(ids)], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ends)], pa.int32()), documents)],
+                    ["file", "n_ids", "documents"])
 
-    scanned = reliable_checkpoint(files.select("path", "content").mapInArrow(scan, "file string, n_ids long, ends array<long>"))
-    # One small row per file: how many ids and documents came before it, and how long the open document already is.
+    scanned = reliable_checkpoint(
+        files.select("path", "content").mapInArrow(scan, "file string, n_ids long, documents array<struct<start: long, end: long>>"))
+    # One small row per file: how many ids and documents came before it, and where the document begins that it finds open.
     order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    summary = scanned.select("file", "n_ids", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("last"))
-    before = summary.select("file", "n_ids", "n", "last", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("ids_before"), F.coalesce(F.sum("n").over(order), F.lit(0)).alias("documents_before"))
-    open_at = F.coalesce(F.max(F.col("ids_before") + F.col("last")).over(order), F.lit(0))
-    before = reliable_checkpoint(before.withColumn("open_at", open_at))
-    ends = scanned.join(before.select("file", "ids_before", "documents_before", "open_at"), "file").select(
-        "file", "ids_before", "documents_before", "open_at", "ends", F.posexplode("ends").alias("place", "end"))
-    start = F.when(F.col("place") > 0, F.col("ids_before") + F.element_at("ends", F.greatest("place", F.lit(1)))).otherwise(F.col("open_at"))
+    summary = scanned.select("file", "n_ids", F.size("documents").alias("n"), F.try_element_at("documents", F.lit(-1)).end.alias("last"))
+    before = summary.select("*", *(F.coalesce(F.sum(x).over(order), F.lit(0)).alias(y) for x, y in (("n_ids", "ids_before"), ("n", "documents_before"))))
+    before = reliable_checkpoint(
+        before.withColumn("open_at", F.coalesce(F.max(F.col("ids_before") + F.col("last")).over(order), F.lit(0))))
+    ends = scanned.select("file", "documents").join(
+        broadcast_if_small(before.select("file", "ids_before", "documents_before", "open_at"), BROADCAST_FILES), "file").select(
+        "file", "ids_before", "documents_before", "open_at", F.posexplode("documents").alias("place", "at"))
+    start = F.when(F.col("place") > 0, F.col("ids_before") + F.col("at.start")).otherwise(F.col("open_at"))
     found = ends.select(
         (F.col("documents_before") + F.col("place")).alias("document"), "file", start.alias("start"),
-        (F.col("ids_before") + F.col("end") - start).alias("n_tokens"), F.lit(True).alias("finished"))
+        (F.col("ids_before") + F.col("at.end") - start).alias("n_tokens"), F.lit(True).alias("finished"))
     everything = before.agg(
         F.sum("n").alias("document"), F.max("file").alias("file"), F.coalesce(F.max(F.col("ids_before") + F.col("last")), F.lit(0)).alias("start"), F.sum("n_ids").alias("total"))
     unfinished = everything.where("total > start").select("document", "file", "start", (F.col("total") - F.col("start")).alias("n_tokens"), F.lit(False).alias("finished"))
