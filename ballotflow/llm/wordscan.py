@@ -103,12 +103,19 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Words:
 
 
 def word_hashes(found: Words) -> np.ndarray:
-    """A 64-bit hash of each word's lower-cased bytes."""
-    if not len(found.start):
-        return np.zeros(0, np.uint64)
-    total = np.zeros(len(found.data) + 1, dtype=np.uint64)
-    np.cumsum((found.data.astype(np.uint64) + np.uint64(1)) * power(_BASE, len(found.data)), out=total[1:])
-    return mix((total[found.end] - total[found.start]) * power(_INVERSE, len(found.data))[found.start])
+    """A 64-bit hash of each word's lower-cased bytes; a long text is hashed piece by piece, so memory stays small."""
+    out = np.zeros(len(found.start), np.uint64)
+    first = 0
+    while first < len(out):
+        origin = found.start[first]
+        last = max(first + 1, int(np.searchsorted(found.end, origin + SLICE_BYTES, side="right")))
+        data = found.data[origin:found.end[last - 1]]
+        total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power(_BASE, len(data)), out=total[1:])
+        start, end = found.start[first:last] - origin, found.end[first:last] - origin
+        out[first:last] = mix((total[end] - total[start]) * power(_INVERSE, len(data))[start])
+        first = last
+    return out
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
