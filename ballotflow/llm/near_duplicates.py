@@ -14,8 +14,9 @@ How links are found, without comparing all pairs:
    a passage that many documents share does not bring them together.
 3. Sets that share such a shingle form a tile. Bitmap signatures, hashed from
    the shingles, bound each overlap from above by their bit counts.
-4. Each set is first compared with the most similar set that heads one of its
-   tiles (the one found in most tiles), which joins families of copies by one link each, not by all pairs.
+4. A tile's head is its set that is found in most tiles. Each set is first
+   compared with the head that it shares the most shingles with, which joins
+   families of copies by one link each, not by all pairs.
 5. Only tiles that still hold several components are searched further, in
    bands of similar size. Whatever a bound lets pass is decided by
    intersecting the sorted shingle arrays.
@@ -47,7 +48,7 @@ FREQUENT_PER_TASK = 8192
 #: A shared shingle's sets are written in chunks of at least this many.
 TILE = 4096
 #: Bits of a signature for each shingle, at least; their number is a power of two.
-BITS_PER_SHINGLE = 2
+BITS_PER_SHINGLE = 1
 #: Ids that may be broadcast (a few tens of MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
 #: Pairs that a task remembers so as not to pass them on again (some 100 bytes each).
@@ -197,7 +198,7 @@ def _similar(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _bound_pairs(percent: int):
-    """Keep pairs whose overlap can be large enough, with the most that their similarity can be."""
+    """Keep pairs whose overlap can be large enough."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,8 +211,7 @@ def _bound_pairs(percent: int):
                     x, y = (_folded(x), y) if len(x) > len(y) else (x, _folded(y))
                 most[i] = overlap_bound(x, n[0][i], y[None], n[1][i])[0]
             keep = pa.array(_similar(most, n[0] + n[1], percent))
-            yield pa.RecordBatch.from_arrays(
-                [x.filter(keep) for x in (batch.column("a"), batch.column("b"), pa.array(most / (n[0] + n[1] - most)))], ["a", "b", "most"])
+            yield batch.select(["a", "b"]).filter(keep)
 
     return bound
 
@@ -313,9 +313,10 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
 
     leading = docs.select("text").mapInArrow(_leading_shingles(frequent, percent), "shingle long, set_id long")
     tiles = leading.repartition("shingle").sortWithinPartitions("shingle", "set_id").mapInArrow(_tiles, "tile long, run long, sets array<long>")
-    tiles = reliable_checkpoint(tiles.groupBy("tile").agg(F.first("run").alias("run"), F.first("sets").alias("sets")))
+    tiles = reliable_checkpoint(tiles.groupBy("tile").agg(
+        F.first("run").alias("run"), F.first("sets").alias("sets"), F.count("*").alias("shared")))
 
-    members = tiles.select("tile", F.explode("sets").alias("set_id"))
+    members = tiles.select("tile", "shared", F.explode("sets").alias("set_id"))
     # A tile's head is the set with the most tiles: the text that others were copied from shares the most.
     tiles_per_set = members.groupBy("set_id").agg(F.count("*").alias("n"))
     best = members.join(tiles_per_set, "set_id").groupBy("tile").agg(F.max(F.struct("n", "set_id")).alias("head"))
@@ -324,10 +325,11 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
         documents.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     side = {k: signed.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("signature").alias(f"{k}_signature")) for k in "ab"}
-    heads = headed.where("set_id != head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
+    heads = (headed.where("set_id != head").groupBy(F.col("set_id").alias("a"), F.col("head").alias("b")).agg(F.sum("shared").alias("shared"))
+             .groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     near = heads.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_n", "b_n", "a_signature", "b_signature").mapInArrow(
-        _bound_pairs(percent), "a long, b long, most double")
-    links = _linked(near.groupBy("a").agg(F.max_by("b", F.struct("most", "b")).alias("b")), signed, docs, percent)
+        _bound_pairs(percent), "a long, b long")
+    links = _linked(near, signed, docs, percent)
 
     # What is not one component yet is searched within size bands.
     joined = reliable_checkpoint(connected_components(links))
