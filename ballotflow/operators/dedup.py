@@ -101,21 +101,11 @@ def latest_bulletins(
 
     The winner of a group is the file of its row with the greatest parsed
     receipt time (an unparsed time counts as earliest), ties going to the
-    file name last in code-point order. Winners come from an aggregation (one
-    small row per bulletin file, ranked within its group) and are attached
-    with a null-safe equi-join on the group and file, which adaptive
-    execution broadcasts when small and can split when one group is very
-    large. Exact repeats are then collapsed with :func:`distinct_rows`, using
-    fingerprints counted once over the input rows.
+    file name last in code-point order. Exact repeats share their group, so
+    winners are picked and repeats removed in one shuffle by group.
     """
-    cols = rows.columns
     keyed = rows.withColumn("_round", read_int(ROUND)).withColumn("_office", read_int(OFFICE))
-    group = [*station, "_round", "_office"]
-    files = keyed.groupBy(*group, source).agg(F.max(read_time(received)).alias("_t"))
-    pick = Window.partitionBy(*group).orderBy(
-        F.col("_t").desc_nulls_last(), F.col(source).desc_nulls_last()
-    )
-    winners = files.withColumn("_pos", F.row_number().over(pick)).where(F.col("_pos") == 1)
-    cond = [keyed[c].eqNullSafe(winners[c]) for c in [*group, source]]
-    kept = keyed.join(winners, cond, "left_semi").select(*cols)
-    return distinct_rows(kept, repeated_fingerprints(rows))
+    group = Window.partitionBy(*station, "_round", "_office")
+    last = F.max(F.struct(read_time(received).alias("time"), F.col(source).alias("file"))).over(group)
+    kept = keyed.withColumn("_last", last).where(F.col("_last.file").eqNullSafe(F.col(source))).drop("_last")
+    return kept.distinct().select(*rows.columns)

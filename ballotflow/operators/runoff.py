@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ballotflow.functions import checked_int, count_change, percent_of, point_change
 from ballotflow.schema import CHOICE
+from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 # Measures of the final report, in order.
 REPORT_COLUMNS = [
@@ -42,6 +43,8 @@ REPORT_COLUMNS = [
 
 
 # Region columns whose number of distinct values stays bounded as data grows.
+MAX_BROADCAST_FINALISTS = 1_000_000  # names; more of them are joined with a shuffle
+
 COARSE_REGIONS = ({"SG_UF"}, set())
 
 
@@ -93,13 +96,13 @@ def runoff_pairs(
             F.col(choice).isNotNull() & F.max(named_in_2).over(Window.partitionBy(*race, choice)),
         )
     else:
-        finalists = (
+        finalists = reliable_checkpoint(
             votes.where((r == 2) & F.col(choice).isNotNull())
             .select(*race, choice)
             .distinct()
             .withColumn("finalist", F.lit(True))
         )
-        joined = pairs.join(finalists, on=[*race, choice], how="left").withColumn(
+        joined = pairs.join(broadcast_if_small(finalists, MAX_BROADCAST_FINALISTS), on=[*race, choice], how="left").withColumn(
             "finalist", F.coalesce(F.col("finalist"), F.lit(False))
         )
     w = Window.partitionBy(*region) if region else Window.partitionBy()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotflow.sources import zipmembers as Z
-from ballotflow.tables import broadcast_if_small, reliable_checkpoint
+from ballotflow.tables import broadcast_if_small, qualified, reliable_checkpoint
 
 # The task-side helpers travel with the tasks, so executors need no
 # installed copy of this package.
@@ -58,6 +58,16 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
+def landing_listing(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The objects directly in ``folder`` without their bytes, and the folder's name as it stands in their paths.
+
+    Tasks open the archives by path, so their size has no limit. Objects whose
+    names begin with ``_`` or ``.`` are not listed.
+    """
+    listing = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "length")
+    return listing, qualified(folder) + "/"
+
+
 def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 
@@ -201,6 +211,9 @@ def stage_members(
 ) -> DataFrame:
     """Copy every kept member to ``<raw_folder>/<member>`` on the executors.
 
+    A member whose name Spark's file listing hides gets a second copy under a
+    visible name, from which it is parsed.
+
     Returns the staged manifest ``(archive, member, length, header)`` as a
     lazy DataFrame; run exactly one action on it (for instance write or
     checkpoint it), since each action copies the files again. Copies are
@@ -208,18 +221,17 @@ def stage_members(
     """
     todo = _with_winners(landing, folder, suffixes)
     has_content = "content" in todo.columns
-    raw_folder = raw_folder.rstrip("/")
+    raw_folder = qualified(raw_folder)
 
     def stage(batches):
-        import pyarrow.fs as pafs
-
-        fs, base = pafs.FileSystem.from_uri(raw_folder if ":" in raw_folder else "file://" + raw_folder)
+        fs, base = Z.storage(raw_folder)
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
                 content = row.content if has_content else None
                 for m in row.members:
-                    size, header = Z.copy_member(row.path, content, m, fs, f"{base}/{m}")
+                    for name in sorted({m, Z.readable_name(m)}):
+                        size, header = Z.copy_member(row.path, content, m, fs, f"{base}/{name}")
                     out.append((row.path, m, size, header))
             yield pd.DataFrame(out, columns=STAGED_SCHEMA.fieldNames())
 

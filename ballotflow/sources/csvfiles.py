@@ -11,7 +11,6 @@ parsed by many tasks.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotflow.schema import BALLOT_COLUMNS, RAW_REQUIRED, SOURCE_FILE
+from ballotflow.sources.zipmembers import RENAMED, readable_name
+from ballotflow.tables import qualified
 
 CSV_OPTIONS = {
     "sep": ";",
@@ -29,6 +30,7 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
     "mode": "PERMISSIVE",
     "multiLine": "false",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -40,14 +42,11 @@ ENCODING_ALIASES = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1", "l1": "ISO-
 _GLOB = str.maketrans({c: "\\" + c for c in "{}[]*?\\"})
 
 
-def qualified(folder: str) -> str:
-    """``folder`` in the form Spark reports file paths: ``file:/abs`` for local folders."""
-    folder = folder.rstrip("/")
-    if folder.startswith("file://"):
-        return "file:" + folder[len("file://"):]
-    if "://" in folder or folder.startswith("file:"):
-        return folder
-    return "file:" + os.path.abspath(folder)
+def _last_field(column: F.Column) -> F.Column:
+    """A line's last field without the CR of a CRLF line end; quotes that the CR kept the parser from removing go too."""
+    bare = F.regexp_replace(column, r"\r\z", "")
+    quoted = F.replace(F.substring(bare, F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
+    return F.when(column.endswith("\r"), F.when(bare.rlike(r'(?s)\A".*"\z'), quoted).otherwise(bare)).otherwise(column)
 
 
 def header_check(headers: DataFrame, required: Sequence[str] = RAW_REQUIRED) -> DataFrame:
@@ -115,13 +114,15 @@ def csv_scan(
         for i, h in enumerate(row["header"]):
             names.append(h if h and h not in names else f"_unnamed_{i}")
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        paths = [f"{root}/{m}".translate(_GLOB) for m in row["members"]]
+        paths = [f"{root}/{readable_name(m)}".translate(_GLOB) for m in row["members"]]
         df = spark.read.schema(schema).options(**options).csv(paths)
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        name = F.substring(path, len(prefix) + 1, 1 << 30)
+        own = F.regexp_replace(F.substring(name, len(RENAMED) + 1, 1 << 30), r"(\A|/)n([^/]*)\z", "$1$2")
         parts.append(
             df.select(
-                F.substring(path, len(prefix) + 1, 1 << 30).alias(SOURCE_FILE),
-                *[F.nullif(F.col(c), F.lit("")).alias(c) for c in required],
+                F.when(name.startswith(RENAMED), own).otherwise(name).alias(SOURCE_FILE),
+                *[F.nullif(_last_field(F.col(c)) if c == names[-1] else F.col(c), F.lit("")).alias(c) for c in required],
             )
         )
     if not parts:

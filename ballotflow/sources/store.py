@@ -29,20 +29,33 @@ from ballotflow.tables import reliable_checkpoint
 WRITE_MODES = ("overwrite", "ignore", "errorifexists")
 
 
-def write_mode(overwrite: bool) -> str:
-    """``overwrite`` when asked to replace, else ``ignore`` (keep existing data)."""
-    return "overwrite" if overwrite else "ignore"
-
-
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """A Parquet folder as a DataFrame; a missing folder is an error."""
     return spark.read.parquet(folder)
 
 
+def _file_names(spark: SparkSession, folder: str) -> list[str] | None:
+    """Names directly in ``folder``; None if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else None
+
+
 def write_parquet(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as Parquet with ``overwrite``, ``ignore`` or ``errorifexists``."""
+    """Write ``df`` as Parquet with ``overwrite``, ``ignore`` or ``errorifexists``.
+
+    ``ignore`` keeps a dataset that exists. A folder that a stopped write left
+    without data files is no dataset yet and is written. One that a write left
+    while it was moving its files into place raises an error, because only
+    ``overwrite`` may remove them.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
+    if mode == "ignore" and (names := _file_names(df.sparkSession, folder)) is not None:
+        if all(x.startswith(("_", ".")) for x in names):
+            mode = "append"
+        elif "_temporary" in names:
+            raise RuntimeError(f"{folder} holds part of a dataset whose write was stopped; write it with mode 'overwrite'")
     df.write.mode(mode).parquet(folder)
 
 

@@ -24,15 +24,31 @@ def header_names(first_bytes: bytes, encoding: str = "iso-8859-1") -> list[str]:
     return next(csv.reader([line], delimiter=";", quotechar='"'), [])
 
 
-def open_object(content: bytes | None, path: str | None = None):
-    """A binary file over in-memory bytes, or over the object at ``path`` when no bytes are given."""
-    if content is not None:
-        return io.BytesIO(content)
+#: Folder below the raw folder for copies of members whose own names Spark's file listing hides.
+RENAMED = "_renamed/"
+
+
+def readable_name(member: str) -> str:
+    """Where below the raw folder Spark can read a staged member: its name, unless that begins with ``_`` or ``.``."""
+    folder, slash, name = member.rpartition("/")
+    return f"{RENAMED}{folder}{slash}n{name}" if name[:1] in ("_", ".") else member
+
+
+def storage(path: str):
+    """The file system and inner path of a path as Spark writes it (``s3a`` is ``s3`` here)."""
     from urllib.parse import quote
 
     import pyarrow.fs as pafs
 
-    fs, inner = pafs.FileSystem.from_uri(quote(path, safe=":/"))
+    uri = quote(path, safe=":/")
+    return pafs.FileSystem.from_uri("s3" + uri[3:] if uri.startswith("s3a:") else uri)
+
+
+def open_object(content: bytes | None, path: str | None = None):
+    """A binary file over in-memory bytes, or over the object at ``path`` when no bytes are given."""
+    if content is not None:
+        return io.BytesIO(content)
+    fs, inner = storage(path)
     return fs.open_input_file(inner)
 
 

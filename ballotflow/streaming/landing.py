@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotflow.schema import FACT_COLUMNS, SOURCE_FILE
 from ballotflow.sources import archives, csvfiles, store
 from ballotflow.streaming.live import MAX_FILE_AGE
-from ballotflow.tables import reliable_checkpoint
+from ballotflow.tables import qualified, reliable_checkpoint
 
 MEMBER_KEY = "member_file"
 ARCHIVE_KEY = "archive_path"
@@ -61,7 +61,7 @@ def ingest_landing(
     files are listed in ``<work_folder>/unreadable``, one folder per batch.
     """
     work = work_folder.rstrip("/")
-    folder = csvfiles.qualified(landing_folder) + "/"
+    folder = qualified(landing_folder) + "/"
     stream = landing_stream(spark, landing_folder, files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:

@@ -26,6 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def qualified(folder: str) -> str:
+    """``folder`` as it stands in the file paths that Spark reports; without a scheme it is one of the default file system."""
+    spark = SparkSession.active()
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

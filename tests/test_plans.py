@@ -1,6 +1,8 @@
 """Physical plans of the flagship report: one scan, no join, no Python."""
 
 from ballotflow import jobs
+from ballotflow.operators.dedup import latest_bulletins
+from ballotflow.tables import read_table
 
 
 def _plan(df) -> str:
@@ -26,8 +28,22 @@ def test_station_report_attaches_finalists_with_a_join(spark, data_dir):
     df = jobs.runoff_report_by_station(spark, f"{data_dir}/sf0.001")
     df.collect()
     plan = _plan(df)
-    assert "Join" in plan
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert len(scans) == 2
-    narrow = [line for line in scans if "NR_SECAO" not in line]
-    assert len(narrow) == 1 and "QT_VOTOS" not in narrow[0]
+    assert "BroadcastHashJoin" in plan and plan.count("FileScan parquet") == 1
+
+
+def test_station_rows_are_not_shuffled_by_choice(spark, data_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.runoff_report_by_station(spark, f"{data_dir}/sf0.001")
+        df.collect()
+        assert "hashpartitioning(NM_VOTAVEL" not in _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_latest_bulletins_shuffle_full_rows_once(spark, data_dir):
+    df = latest_bulletins(read_table(spark, f"{data_dir}/sf0.001", "ballot_rows"))
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
