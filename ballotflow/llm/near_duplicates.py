@@ -18,8 +18,10 @@ How links are found, without comparing all pairs:
    compared with the head that it shares the most shingles with, which joins
    families of copies by one link each, not by all pairs.
 5. Only tiles that still hold several components are searched further, in
-   bands of similar size. Whatever a bound lets pass is decided by
-   intersecting the sorted shingle arrays.
+   bands of similar size: first each set for the one outside its component
+   that it may be most similar to, which joins most of what belongs together,
+   then for all sets outside its component. Whatever a bound lets pass is
+   decided by intersecting the sorted shingle arrays.
 
 A null text or one without words has no shingles and is linked with nothing;
 a text of fewer than five words has its word sequence as its only shingle.
@@ -49,6 +51,8 @@ FREQUENT_PER_TASK = 8192
 TILE = 4096
 #: Bits of a signature for each shingle, at least; their number is a power of two.
 BITS_PER_SHINGLE = 2
+#: Bits of the smallest signatures, which have most to gain from more.
+LEAST_BITS = 1024
 #: Ids that may be broadcast (a few tens of MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
 #: Pairs that a task remembers so as not to pass them on again (some 100 bytes each).
@@ -67,7 +71,7 @@ def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A bitmap per set, one hashed bit for each shingle."""
-    width = 1 << np.ceil(np.log2(np.maximum(np.diff(bounds) * BITS_PER_SHINGLE, 256))).astype(np.int64)
+    width = 1 << np.ceil(np.log2(np.maximum(np.diff(bounds) * BITS_PER_SHINGLE, LEAST_BITS))).astype(np.int64)
     first = np.concatenate([[0], np.cumsum(width)])
     bits = np.zeros(first[-1], dtype=bool)
     owner = np.repeat(np.arange(len(width)), np.diff(bounds))
@@ -236,39 +240,82 @@ def _size_bands(percent: int):
     return cut
 
 
+def _by_size(members: pa.Scalar, percent: int):
+    """A tile's ids, components and sizes by ascending size, and the bounds of each set with the larger ones in its band.
+
+    The bounds come as ``i, start, end, most``: those of set ``i`` with the sets from ``start`` to ``end``.
+    """
+    ids, component, sizes = (np.asarray(members.values.field(k)) for k in ("set_id", "component", "n"))
+    order = np.argsort(sizes, kind="stable")
+    ids, component, sizes = ids[order], component[order], sizes[order]
+    signatures = members.values.field("signature").take(pa.array(order)).to_pylist()
+    width = np.array([len(x) for x in signatures])
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    edges = [0, *(np.flatnonzero(np.diff(width)) + 1).tolist(), len(ids)]
+    bits = [np.frombuffer(b"".join(signatures[x:y]), np.uint64).reshape(y - x, -1) for x, y in zip(edges, edges[1:])]
+
+    def compared() -> Iterator[tuple[int, int, int, np.ndarray]]:
+        for k, own in enumerate(bits):
+            first, last = edges[k], edges[k + 1]
+            # Sizes within a band differ by less than two, so their widths are equal or double.
+            wider = _folded(bits[k + 1]) if k + 1 < len(bits) and bits[k + 1].shape[1] == 2 * own.shape[1] else None
+            for i in range(first, last):
+                parts = [(i + 1, min(ends[i], last), own[i + 1 - first:])]
+                if ends[i] > last:
+                    parts.append((last, ends[i], wider))
+                for start, end, others in parts:
+                    yield i, start, end, overlap_bound(own[i - first], sizes[i], others[:end - start], sizes[start:end])
+
+    return ids, component, sizes, compared()
+
+
+def _new_pairs(a: np.ndarray, b: np.ndarray, emitted: set) -> Iterator[pa.RecordBatch]:
+    """The pairs that are not among ``emitted``, the names of those that a task has already passed on."""
+    pair = np.sort(np.stack([a, b]), axis=0)
+    names = wordscan.window_hashes(pair.T.reshape(-1).view(np.uint64), 2)[::2].tolist()
+    new = [k for k, x in enumerate(names) if x not in emitted]
+    emitted.update(names)
+    if len(emitted) > REMEMBERED_PAIRS:
+        emitted.clear()
+    if new:
+        yield pa.RecordBatch.from_arrays([pa.array(pair[0][new]), pa.array(pair[1][new])], ["a", "b"])
+
+
+def _nearest_outside(percent: int):
+    """For each set of a tile, the one of another component with the highest bound, if that is high enough."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        emitted = set()
+        for batch in batches:
+            for members in batch.column("members"):
+                ids, component, sizes, compared = _by_size(members, percent)
+                best, other = np.zeros(len(ids)), np.full(len(ids), -1)
+                for i, start, end, most in compared:
+                    both = sizes[i] + sizes[start:end]
+                    near = (component[start:end] != component[i]) & _similar(most, both, percent)
+                    likeness = np.where(near, most / (both - most), 0)
+                    higher = likeness > best[start:end]
+                    best[start:end][higher], other[start:end][higher] = likeness[higher], i
+                    if len(likeness) and likeness.max() > best[i]:
+                        best[i], other[i] = likeness.max(), start + likeness.argmax()
+                at = np.flatnonzero(other >= 0)
+                yield from _new_pairs(ids[at], ids[other[at]], emitted)
+
+    return nearest
+
+
 def _search_tiles(percent: int):
+    """All pairs of a tile's sets that are in different components and have a bound that is high enough."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        emitted = set()  # names of pairs that this task has already passed on
+        emitted = set()
         for batch in batches:
             for members in batch.column("members"):
-                ids, component, sizes = (np.asarray(members.values.field(k)) for k in ("set_id", "component", "n"))
-                order = np.argsort(sizes, kind="stable")
-                ids, component, sizes = ids[order], component[order], sizes[order]
-                signatures = members.values.field("signature").take(pa.array(order)).to_pylist()
-                width = np.array([len(x) for x in signatures])
-                ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-                edges = [0, *(np.flatnonzero(np.diff(width)) + 1).tolist(), len(ids)]
-                bits = [np.frombuffer(b"".join(signatures[x:y]), np.uint64).reshape(y - x, -1) for x, y in zip(edges, edges[1:])]
-                for k, own in enumerate(bits):
-                    first, last = edges[k], edges[k + 1]
-                    # Sizes within a band differ by less than two, so their widths are equal or double.
-                    wider = _folded(bits[k + 1]) if k + 1 < len(bits) and bits[k + 1].shape[1] == 2 * own.shape[1] else None
-                    for i in range(first, last):
-                        parts = [(i + 1, min(ends[i], last), own[i + 1 - first:])]
-                        if ends[i] > last:
-                            parts.append((last, ends[i], wider))
-                        for start, end, others in parts:
-                            most = overlap_bound(own[i - first], sizes[i], others[:end - start], sizes[start:end])
-                            near = (component[start:end] != component[i]) & _similar(most, sizes[i] + sizes[start:end], percent)
-                            if near.any():
-                                pair = np.sort(np.stack([ids[start:end][near], np.broadcast_to(ids[i], near.sum())]), axis=0)
-                                names = wordscan.window_hashes(pair.T.reshape(-1).view(np.uint64), 2)[::2].tolist()
-                                new = [k for k, x in enumerate(names) if x not in emitted]
-                                emitted.update(names)
-                                if len(emitted) > REMEMBERED_PAIRS:
-                                    emitted.clear()
-                                if new:
-                                    yield pa.RecordBatch.from_arrays([pa.array(pair[0][new]), pa.array(pair[1][new])], ["a", "b"])
+                ids, component, sizes, compared = _by_size(members, percent)
+                for i, start, end, most in compared:
+                    near = (component[start:end] != component[i]) & _similar(most, sizes[i] + sizes[start:end], percent)
+                    if near.any():
+                        yield from _new_pairs(ids[start:end][near], np.broadcast_to(ids[i], near.sum()), emitted)
 
     return search
 
@@ -300,6 +347,25 @@ def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int)
     return reliable_checkpoint(joined.mapInArrow(_decide(percent), "a long, b long"))
 
 
+def _pairs_across(tiles: DataFrame, members: DataFrame, signed: DataFrame, joined: DataFrame, search, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that ``search`` finds in the tiles whose sets are not one component of ``joined`` yet."""
+    labelled = (members.select("tile", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("component", F.coalesce("component", "set_id")))
+    mixed = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    chunks = tiles.where("run is not null").join(mixed, "tile").select("run", "tile", "least", "most", "sets")
+    across = (chunks.alias("x").join(chunks.alias("y"), F.expr("x.run = y.run and x.tile < y.tile and not (x.least = x.most and y.least = y.most and x.least = y.least)"))
+              .select(F.xxhash64("x.tile", "y.tile").alias("tile"), F.explode(F.array_union("x.sets", "y.sets")).alias("set_id")))
+    open_tiles = (labelled.join(mixed.where("least < most").select("tile"), "tile", "left_semi").select("tile", "set_id")
+                  .unionByName(across))
+    labelled_sets = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    bands = (open_tiles.join(labelled_sets.select("set_id", "component", "n"), "set_id").groupBy("tile")
+             .agg(F.collect_list(F.struct("set_id", "component", "n")).alias("members")).select("members")
+             .mapInArrow(_size_bands(percent), "tile long, sets array<long>").dropDuplicates(["tile"]))
+    return (bands.select("tile", F.explode("sets").alias("set_id")).join(labelled_sets, "set_id").groupBy("tile")
+             .agg(F.collect_list(F.struct("set_id", "component", "n", "signature")).alias("members")).select("members")
+             .mapInArrow(search(percent), "a long, b long").distinct())
+
+
 def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``id, n_shingles, set_id, component_id`` for every row of ``docs``; see the module's description."""
     spark = docs.sparkSession
@@ -332,24 +398,10 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
     links = _linked(near, signed, docs, percent)
 
     # What is not one component yet is searched within size bands.
-    joined = reliable_checkpoint(connected_components(links))
-    labelled = (members.select("tile", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    chunks = tiles.where("run is not null").join(mixed, "tile").select("run", "tile", "least", "most", "sets")
-    across = (chunks.alias("x").join(chunks.alias("y"), F.expr("x.run = y.run and x.tile < y.tile and not (x.least = x.most and y.least = y.most and x.least = y.least)"))
-              .select(F.xxhash64("x.tile", "y.tile").alias("tile"), F.explode(F.array_union("x.sets", "y.sets")).alias("set_id")))
-    open_tiles = (labelled.join(mixed.where("least < most").select("tile"), "tile", "left_semi").select("tile", "set_id")
-                  .unionByName(across))
-    labelled_sets = signed.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    bands = (open_tiles.join(labelled_sets.select("set_id", "component", "n"), "set_id").groupBy("tile")
-             .agg(F.collect_list(F.struct("set_id", "component", "n")).alias("members")).select("members")
-             .mapInArrow(_size_bands(percent), "tile long, sets array<long>").dropDuplicates(["tile"]))
-    pairs = (bands.select("tile", F.explode("sets").alias("set_id")).join(labelled_sets, "set_id").groupBy("tile")
-             .agg(F.collect_list(F.struct("set_id", "component", "n", "signature")).alias("members")).select("members")
-             .mapInArrow(_search_tiles(percent), "a long, b long").distinct())
-    more = _linked(pairs, signed, docs, percent)
-    joined = connected_components(links.unionByName(more)).withColumnRenamed("node", "set_id")
+    for search in (_nearest_outside, _search_tiles):
+        pairs = _pairs_across(tiles, members, signed, reliable_checkpoint(connected_components(links)), search, percent)
+        links = reliable_checkpoint(links.unionByName(_linked(pairs, signed, docs, percent)))
+    joined = connected_components(links).withColumnRenamed("node", "set_id")
 
     documents = documents.drop("signature").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = documents.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
