@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotflow.plans import anomalies, estimates, offices, quality, timing, turnout, winners
+from ballotflow.plans import anomalies, estimates, offices, quality, stations, timing, turnout, winners
 from ballotflow.plans import indicators as I
 from ballotflow.sources import archives, csvfiles, store
 from ballotflow.tables import read_table, run_folder
@@ -378,3 +378,25 @@ def turnout_change_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def runoff_report_by_office(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final report of every office with a second round, keyed by office."""
     return I.runoff_report_by_office(_ballots(spark, tables_dir))
+
+
+def split_ticket_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's share for president against its share for governor, per municipality."""
+    return offices.split_ticket_by_municipality(_ballots(spark, tables_dir))
+
+
+def count_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national presidential count after each hour of receipts."""
+    return timing.count_timeline(_ballots(spark, tables_dir))
+
+
+def projected_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national result of the presidential runoff, projected from the first hour of bulletins."""
+    return stations.projected_result(_ballots(spark, tables_dir))
+
+
+def station_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station with both rounds, written as a table and read back."""
+    folder = run_folder(spark, "station-panel")
+    store.write_parquet(stations.station_panel(_ballots(spark, tables_dir)), folder, "overwrite")
+    return store.read_parquet(spark, folder)

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotflow.functions import read_int, read_time
+from ballotflow.functions import percent_of, read_int, read_time
 from ballotflow.operators.votes import office_rows
-from ballotflow.plans.sqltext import cols, int_of, time_of
-from ballotflow.schema import CLOSED, RECEIVED, ROUND, STATE, STATION
+from ballotflow.plans.sqltext import cols, int_of, pct, time_of
+from ballotflow.schema import CHOICE, CLOSED, RECEIVED, ROUND, STATE, STATION, VOTES
 
 
 def station_times(ballot_rows: DataFrame) -> DataFrame:
@@ -109,3 +109,40 @@ WITH r AS (
 SELECT {STATE}, date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
        count(*) AS rows, count(DISTINCT ({cols(STATION)})) AS stations
 FROM r WHERE t IS NOT NULL AND {STATE} IS NOT NULL GROUP BY ALL"""
+
+
+def count_timeline(ballot_rows: DataFrame) -> DataFrame:
+    """Every choice's national votes, share and place after each hour of receipts, per presidential round.
+
+    Votes are summed per hour first; what follows works on one row per round,
+    hour and choice. A choice appears from the first hour that received it.
+    """
+    received = read_time(RECEIVED)
+    hour = F.make_timestamp_ntz(F.year(received), F.month(received), F.dayofmonth(received), F.hour(received), F.lit(0), F.lit(0))
+    rows = office_rows(ballot_rows).select(
+        read_int(ROUND).alias(ROUND), hour.cast("timestamp").alias("hour"), CHOICE, read_int(VOTES).cast("bigint").alias("votes"))
+    hourly = rows.where(F.col(ROUND).isin(1, 2) & F.col("hour").isNotNull() & F.col(CHOICE).isNotNull()).groupBy(ROUND, "hour", CHOICE).agg(F.sum("votes").alias("votes"))
+    hours = hourly.select(ROUND, "hour").distinct()
+    first = hourly.groupBy(ROUND, CHOICE).agg(F.min("hour").alias("first"))
+    so_far = Window.partitionBy(ROUND, CHOICE).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = first.join(hours, ROUND).where("hour >= first").join(hourly, [ROUND, "hour", CHOICE], "left").select(
+        ROUND, "hour", CHOICE, F.coalesce(F.sum("votes").over(so_far), F.lit(0)).alias("votes"))
+    at_hour = Window.partitionBy(ROUND, "hour")
+    return running.withColumn("total", F.sum("votes").over(at_hour)).select(
+        ROUND, "hour", CHOICE, "votes", percent_of("votes", "total").alias("share"), F.rank().over(at_hour.orderBy(F.desc("votes"))).alias("place"))
+
+
+COUNT_TIMELINE_SQL = f"""
+WITH r AS (
+  SELECT {int_of(ROUND)} AS {ROUND}, date_trunc('hour', {time_of(RECEIVED)}) AS hour, {CHOICE}, {int_of(VOTES)} AS v
+  FROM ballot_rows
+  WHERE {int_of('CD_CARGO_PERGUNTA')} = 1 AND {int_of(ROUND)} IN (1, 2) AND {CHOICE} IS NOT NULL AND {time_of(RECEIVED)} IS NOT NULL
+), h AS (SELECT DISTINCT {ROUND}, hour FROM r
+), c AS (
+  SELECT h.{ROUND}, h.hour, r.{CHOICE}, CAST(coalesce(sum(r.v), 0) AS BIGINT) AS votes
+  FROM h JOIN (SELECT {ROUND}, hour, {CHOICE}, sum(v) AS v FROM r GROUP BY ALL) r ON r.{ROUND} = h.{ROUND} AND r.hour <= h.hour
+  GROUP BY ALL
+), t AS (SELECT {ROUND}, hour, sum(votes) AS total FROM c GROUP BY ALL)
+SELECT c.{ROUND}, CAST(c.hour AS TIMESTAMP) AS hour, c.{CHOICE}, c.votes, {pct('c.votes', 't.total')} AS share,
+       CAST(1 + (SELECT count(*) FROM c o WHERE o.{ROUND} = c.{ROUND} AND o.hour = c.hour AND o.votes > c.votes) AS INTEGER) AS place
+FROM c JOIN t ON t.{ROUND} = c.{ROUND} AND t.hour = c.hour"""
