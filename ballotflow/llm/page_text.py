@@ -3,7 +3,8 @@
 Every page names the container that best holds its article. The containers'
 paths, generalised to tags and classes, are counted per host by grouped
 aggregation, and each page is then read again through its host's most voted
-paths; where it has none of them, through its own choice.
+paths; where it has none of them, through its own choice. All containers of the path
+are read, as an article may be spread over several.
 
 Within the container, menus, headers, footers, sidebars, notices, adverts,
 forms, reader comments, scripts and styles are left out. Character references
@@ -169,16 +170,19 @@ class Page:
         return best, size[best]
 
     def text(self, paths: list[str]) -> str:
-        """The text within the first of the paths that the page has, or else within its own container."""
+        """The text within the first of the paths that the page has, or else within its own container's path.
+
+        An article may be spread over several containers of one path, with
+        adverts between them, so all of them are read.
+        """
         own, _ = self.container()
+        paths = [*paths, self.path(own)]
         last = {x.rpartition(">")[2] for x in paths}
         have: dict[str, list[int]] = {}
         for e in range(1, len(self.label)):
             if self.label[e] in last and not self.left_out[e]:
                 have.setdefault(self.path(e), []).append(e)
-        chosen = next((have[x] for x in paths if x in have), [own])
-        if self.path(own) in have and own in have[self.path(own)] and own in chosen:
-            chosen = [own]  # of several such containers, the page's article
+        chosen = set(next((have[x] for x in paths if x in have), [own]))
         inside = [e in chosen for e in range(len(self.parent))]
         for e in range(1, len(inside)):
             inside[e] |= inside[self.parent[e]]

@@ -128,6 +128,15 @@ def test_page_text_keeps_the_article_alone():
     assert page_text.Page("plain text < 3").text([]) == "plain text < 3"
 
 
+@pytest.mark.parametrize("part", ['<div class="post-content">{}</div>', "<article>{}</article>", '<div class="row"><div class="post-content">{}</div></div>'])
+def test_an_article_in_several_containers_is_whole(part):
+    first, second = "first " * 60, "second " * 40
+    found = page_text.Page(page(part.format(first) + '<div class="advert">Buy this</div>' + part.format(second)))
+    own = found.path(found.container()[0])
+    for paths in ([], [own]):
+        assert found.text(paths).split() == (first + second).split()
+
+
 def test_hosts_agree_on_a_container(spark):
     rows = [(i, "https://a.example/x", page(f'<div class="box{i}"><p>{"story " * 50}</p></div>')) for i in range(5)]
     rows.append((9, "https://a.example/y", page(f'<div class="box9"><p>short</p></div><div class="links">{"other " * 90}</div>')))
