@@ -3,7 +3,7 @@
 For every language, four kinds of evidence are added up as log probabilities:
 
 * the text, by byte trigrams learned from a bounded sample of rows that
-  declare their language;
+  declare their language, be it a single one;
 * the declared markup language, right with a given probability;
 * the address: a country suffix or a language code as the first path segment;
 * the host's other rows, as a prior that is smoothed towards the domain's and
@@ -33,8 +33,9 @@ from ballotflow.tables import broadcast_if_small, read_table, reliable_checkpoin
 UNDETERMINED = "und"
 #: Expected number of rows per declared language from which its trigrams are learned.
 SAMPLE_PER_LANGUAGE = 500
-#: Declarations that fewer rows make are taken for mistakes.
-LEAST_ROWS = 3
+#: Trigrams that each row can add to the weight of its language's model. One long text fits its own trigrams better than
+#: those of its language, so a model from few rows stays close to chance, and a wrong declaration doesn't hold against the text.
+TRIGRAMS_PER_ROW = 500
 BUCKETS = 1 << 16
 #: Neighbouring trigrams overlap, so each counts as this share of an independent observation.
 TEXT_WEIGHT = 0.25
@@ -65,14 +66,14 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 def language_code(column: Column) -> Column:
-    """The primary language of a tag such as ``en-US``; null if it has none."""
+    """The primary language of a tag such as ``en-US``; null if it has none or names it as undetermined."""
     code = F.regexp_extract(F.lower(F.trim(column)), "^([a-z]{2,3})(?:[-_].*)?$", 1)
-    return F.when(code != "", code)
+    return F.when(~code.isin("", UNDETERMINED), code)
 
 
-def learn_trigrams(rows: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, least: int = LEAST_ROWS) -> tuple[list[str], np.ndarray]:
+def learn_trigrams(rows: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log probabilities, from ``rows(text, declared)``; the last one is `und`."""
-    counts = {r[0]: r[1] for r in rows.where("declared is not null").groupBy("declared").count().where(F.col("count") >= least).collect()}
+    counts = {r[0]: r[1] for r in rows.where("declared is not null").groupBy("declared").count().collect()}
     languages = sorted(counts)
     table = np.zeros((len(languages) + 1, BUCKETS))
     if languages:
@@ -93,6 +94,8 @@ def learn_trigrams(rows: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, least: in
         found = (chosen.select("text", "declared").mapInArrow(count, "language string, bucket long, n long")
                  .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
         table[found["language"].map(languages.index), found["bucket"]] = found["n"]
+        most = TRIGRAMS_PER_ROW * np.array([min(counts[x], sample) for x in languages])
+        table[:-1] *= np.minimum(1, most / np.maximum(1, table[:-1].sum(axis=1)))[:, None]
     table[:-1] += 0.1
     table[-1] = 1
     logs = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)

@@ -226,6 +226,15 @@ def test_language_weighs_all_evidence(spark):
     assert [got[i] for i in range(200, 205)] == ["de", "en", "de", "und", "und"]
 
 
+def test_a_language_that_one_row_declares_is_kept(spark):
+    english, greek = "the river and the house with this story ", "το ποτάμι και το σπίτι με αυτή την ιστορία "
+    rows = [(i, f"{english * 4}{i}", "en", "a") for i in range(30)]
+    rows += [(100, greek * 3, "el", "a"), (101, english * 300, "xx", "a"), (102, english, "yy", "a"), (103, english, "und", "a")]
+    found = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r.lang for r in language.keep_identified(found).collect()}
+    assert len(got) == len(rows) and got.pop(100) == "el" and set(got.values()) == {"en"}
+
+
 def test_empty_tables(spark, docs):
     none, benchmark = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicate_components(none).count() == 0
