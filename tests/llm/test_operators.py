@@ -180,6 +180,29 @@ def test_documents_that_cross_flat_files_are_counted_once(spark, tmp_path):
     assert token_counts.end_positions(flat, 0, 4).tolist() == [2, 3, 9, 11]
 
 
+def test_flat_files_are_read_in_ranges(spark, tmp_path):
+    with open(tmp_path / "large.bin", "wb") as file:  # made up: 3 GB of zeros without blocks on disk, but for two end ids
+        for at in (2_500_000_000, 3_000_000_000):
+            file.seek(at)
+            file.write(b"\x07\x00")
+    got = sorted(token_counts.count_document_tokens(spark, str(tmp_path), 7).collect())
+    assert [(r.document, r.start, r.n_tokens, r.finished) for r in got] == [(0, 0, 1_250_000_001, True), (1, 1_250_000_001, 250_000_000, True)]
+
+
+@pytest.mark.parametrize("range_ids", [1, 3, None])
+def test_counts_do_not_depend_on_the_ranges(spark, tmp_path, monkeypatch, range_ids):
+    def unknown(path):
+        raise OSError(f"{path} is in a store that only Spark opens")
+
+    if range_ids is None:
+        monkeypatch.setattr(token_counts.zipmembers, "storage", unknown)
+    flat = np.array([5, 6, 0, 0, 7, 8, 9, 1, 2, 0, 3, 0, 4], "<u2")
+    for name, part in zip("abc", np.split(flat, [7, 7]), strict=True):
+        part.tofile(tmp_path / f"{name}.bin")
+    got = sorted(token_counts.count_document_tokens(spark, str(tmp_path), 0, range_ids=range_ids or 1).collect())
+    assert [(r.document, r.start, r.n_tokens, r.finished) for r in got] == [(0, 0, 3, True), (1, 3, 1, True), (2, 4, 6, True), (3, 10, 2, True), (4, 12, 1, False)]
+
+
 def test_shards_are_equal_and_gapless(docs, corpus):
     got = shards.shard_documents(docs.where("length(text) < 5000 or text is null"), 4).toPandas()
     size = got.groupby("shard")["size"].sum()
