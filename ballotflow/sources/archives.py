@@ -61,11 +61,20 @@ STAGED_SCHEMA = T.StructType(
 def landing_listing(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     """The objects directly in ``folder`` without their bytes, and the folder's name as it stands in their paths.
 
-    Tasks open the archives by path, so their size has no limit. Objects whose
-    names begin with ``_`` or ``.`` are not listed.
+    Tasks open the archives by path, so their size has no limit.
     """
     listing = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "length")
-    return listing, qualified(folder) + "/"
+    return listing.unionByName(hidden_archives(spark, folder)), qualified(folder) + "/"
+
+
+def hidden_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, modificationTime, length`` of the archives whose names begin with ``_`` or ``.``, which Spark's own listing hides."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(qualified(folder))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path, hadoop.GlobFilter("[_.]*.zip"))
+    rows = [(x.getPath().toString(), x.getModificationTime(), x.getLen()) for x in found if x.isFile()]
+    return spark.createDataFrame(rows, "path string, modified long, length long").select(
+        "path", F.timestamp_millis("modified").alias("modificationTime"), "length")
 
 
 def _folder(folder: str) -> str:

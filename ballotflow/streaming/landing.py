@@ -59,16 +59,36 @@ def ingest_landing(
     duplicates. Every row records its archive, and :func:`landed_fact` keeps
     only rows of each member's winning archive. Archives that are no valid ZIP
     files are listed in ``<work_folder>/unreadable``, one folder per batch.
+
+    The file stream never shows archives whose names begin with ``_`` or ``.``.
+    They are listed when the query starts and before each of its batches, and
+    those that ``<work_folder>/hidden`` doesn't record yet are ingested as
+    batches of their own, numbered from -1 downwards.
     """
     work = work_folder.rstrip("/")
     folder = qualified(landing_folder) + "/"
     stream = landing_stream(spark, landing_folder, files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.select("path", "length", "modificationTime", "content")
+        ingest_hidden()
+        ingest(batch.select("path", "length", "modificationTime", "content"), epoch_id)
+
+    def ingest_hidden() -> None:
+        found = archives.hidden_archives(spark, landing_folder)
+        epoch_id = -1
+        if _exists(spark, f"{work}/hidden"):
+            done = spark.read.schema("path string, epoch long").parquet(f"{work}/hidden")
+            found = found.join(done, "path", "left_anti")
+            epoch_id = (done.agg(F.min("epoch")).first()[0] or 0) - 1
+        found = reliable_checkpoint(found)
+        if not found.isEmpty():
+            ingest(found, epoch_id)
+            found.select("path").write.mode("overwrite").parquet(f"{work}/hidden/epoch={epoch_id}")
+
+    def ingest(batch: DataFrame, epoch_id: int) -> None:
         archives.unreadable_archives(batch, folder).write.mode("overwrite").parquet(f"{work}/unreadable/epoch={epoch_id}")
         winners = archives.winning_members(batch, folder)
-        if epoch_id > 0:
+        if _exists(spark, f"{work}/owners"):
             # Every batch before this one is complete; what a stopped run of this one left is overwritten below.
             prior = _owners(spark, work, epoch_id).withColumnRenamed("archive", "prior")
             winners = winners.join(prior, "member", "left").where(
@@ -103,21 +123,29 @@ def ingest_landing(
         )
         winners.select("member", "archive").write.mode("overwrite").parquet(f"{work}/owners/epoch={epoch_id}")
 
+    ingest_hidden()
     w = stream.writeStream.option("checkpointLocation", checkpoint).trigger(
         **(trigger or {"availableNow": True})
     )
     return w.foreachBatch(process).start()
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def _owners(spark: SparkSession, work: str, before: int | None = None) -> DataFrame:
     """``member, archive``: the last archive by path to hold each member, over all batches or those before one.
 
+    Before a batch of hidden names, which has a negative number, come all others.
+
     Each batch writes only its own members, to a folder of its own that later
     batches never change.
     """
-    log = spark.read.parquet(f"{work}/owners")
+    log = spark.read.schema("member string, archive string, epoch long").parquet(f"{work}/owners")
     if before is not None:
-        log = log.where(F.col("epoch") < before)
+        log = log.where(F.col("epoch") < before if before >= 0 else F.col("epoch") != before)
     return log.groupBy("member").agg(F.max("archive").alias("archive"))
 
 

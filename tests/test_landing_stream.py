@@ -2,7 +2,7 @@
 
 import os
 
-from ballotflow.sources import store
+from ballotflow.sources import archives, store
 from ballotflow.streaming import landing
 from ballotflow.testing import normalised
 from tests.rows import ballots
@@ -44,3 +44,24 @@ def test_late_winner_replaces_and_late_loser_is_ignored(spark, scratch):
     assert normalised(got.collect()) == normalised(want.collect())
     unreadable = {r.path.rsplit("/", 1)[1] for r in spark.read.parquet(os.path.join(work, "unreadable")).collect()}
     assert unreadable == {"e_broken.zip"}
+
+
+def test_archives_with_hidden_names_are_ingested_once(spark, scratch):
+    folder, work, ckpt = (os.path.join(scratch, x) for x in ("hidden-landing", "hidden-work", "hidden-ckpt"))
+    os.makedirs(folder)
+    a_rows, b_rows, c_rows = sample_rows("SP", 2), sample_rows("MG", 3), sample_rows("RR", 1)
+
+    def landed():
+        landing.ingest_landing(spark, folder, work, ckpt).awaitTermination()
+        return normalised(landing.landed_fact(spark, work).collect())
+
+    def wanted(rows):
+        return normalised(store.ingest_votes(ballots(spark, [dict(r, source_file="x") for r in rows])).collect())
+
+    _drop(folder, "_x.zip", zip_bytes({"a.csv": csv_bytes(a_rows)}))
+    assert landed() == wanted(a_rows)
+    _drop(folder, "b.zip", zip_bytes({"a.csv": csv_bytes(b_rows)}))  # sorts after _x.zip, so its copy wins
+    _drop(folder, ".y.zip", zip_bytes({"c.csv": csv_bytes(c_rows)}))
+    assert landed() == wanted(b_rows + c_rows) == landed()
+    listing, _ = archives.landing_listing(spark, folder)
+    assert {r.path.rsplit("/", 1)[1] for r in listing.collect()} == {"_x.zip", "b.zip", ".y.zip"}
