@@ -332,6 +332,12 @@ def publish_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.publish_results(spark, _ballots(spark, tables_dir), root, "overwrite")
 
 
+def publish_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes everything from the landing archives; returns what each archive contributed."""
+    landing, folder = _landing(spark, tables_dir)
+    return store.publish_from_landing(spark, landing, folder, run_folder(spark, "raw"), run_folder(spark, "results"), "overwrite")
+
+
 def archives_to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing archives -> raw CSV -> fact table -> published tables -> final report."""
     raw, manifest = _staged(spark, tables_dir)

@@ -4,7 +4,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER ballotflow/publish.py --table BALLOT_ROWS_PARQUET OUTPUT
 
 With ``--landing`` the result archives of a folder are unpacked to the raw
-folder and parsed first; with ``--table`` raw ballot rows are read from Parquet.
+folder and parsed first, and what each archive contributed is written to
+``_archives`` in the raw folder; with ``--table`` raw ballot rows are read from Parquet.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ballotflow.sources import archives, csvfiles, store
+from ballotflow.schema import PUBLISHED_TABLES
+from ballotflow.sources import archives, store
 
 
 def main(arguments: list[str] | None = None) -> None:
@@ -31,11 +33,11 @@ def main(arguments: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("publish-runoff-tables").getOrCreate()
     if options.landing:
         listing, folder = archives.landing_listing(spark, options.landing)
-        manifest = archives.stage_landing(spark, listing, folder, options.raw)
-        rows = csvfiles.csv_scan(spark, options.raw, manifest, report_folder=f"{options.raw.rstrip('/')}/_manifest_headers")
+        account = store.publish_from_landing(spark, listing, folder, options.raw, options.output, options.mode)
+        account.write.mode("overwrite").parquet(f"{options.raw.rstrip('/')}/_archives")
+        store.written_counts(spark, options.output.rstrip("/"), PUBLISHED_TABLES).show(truncate=False)
     else:
-        rows = store.read_parquet(spark, options.table)
-    store.publish_results(spark, rows, options.output, options.mode).show(truncate=False)
+        store.publish_results(spark, store.read_parquet(spark, options.table), options.output, options.mode).show(truncate=False)
 
 
 if __name__ == "__main__":

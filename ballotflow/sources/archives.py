@@ -54,6 +54,7 @@ STAGED_SCHEMA = T.StructType(
         T.StructField("member", T.StringType()),
         T.StructField("length", T.LongType()),
         T.StructField("header", T.ArrayType(T.StringType())),
+        T.StructField("blank_lines", T.BooleanType()),
     ]
 )
 
@@ -223,8 +224,8 @@ def stage_members(
     A member whose name Spark's file listing hides gets a second copy under a
     visible name, from which it is parsed.
 
-    Returns the staged manifest ``(archive, member, length, header)`` as a
-    lazy DataFrame; run exactly one action on it (for instance write or
+    Returns the staged manifest ``(archive, member, length, header,
+    blank_lines)`` as a lazy DataFrame; run exactly one action on it (for instance write or
     checkpoint it), since each action copies the files again. Copies are
     idempotent: the same member always gets the same bytes.
     """
@@ -240,8 +241,8 @@ def stage_members(
                 content = row.content if has_content else None
                 for m in row.members:
                     for name in sorted({m, Z.readable_name(m)}):
-                        size, header = Z.copy_member(row.path, content, m, fs, f"{base}/{name}")
-                    out.append((row.path, m, size, header))
+                        size, header, blank = Z.copy_member(row.path, content, m, fs, f"{base}/{name}")
+                    out.append((row.path, m, size, header, blank))
             yield pd.DataFrame(out, columns=STAGED_SCHEMA.fieldNames())
 
     return todo.mapInPandas(stage, STAGED_SCHEMA)

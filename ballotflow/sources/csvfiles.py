@@ -6,7 +6,8 @@ position, so files are grouped by their header layout (known from staging,
 where each member's first line is read) and each layout is scanned with a
 schema in its own column order; the required columns are then selected by
 name and the layouts unioned. Files stay splittable, so a large member is
-parsed by many tasks.
+parsed by many tasks. The reader passes over lines that hold only white space;
+staging notes which files have any, and these lines are read as text.
 """
 
 from __future__ import annotations
@@ -49,6 +50,21 @@ def _last_field(column: F.Column) -> F.Column:
     return F.when(column.endswith("\r"), F.when(bare.rlike(r'(?s)\A".*"\z'), quoted).otherwise(bare)).otherwise(column)
 
 
+def _fields(header: Sequence[str], required: Sequence[str]) -> list[str]:
+    """Names for the fields of a header: the required ones where they first occur, a number for all others.
+
+    So names that differ only by case, repeat or are empty can't clash.
+    """
+    return [h if h in required and h not in header[:i] else f"_{i}" for i, h in enumerate(header)]
+
+
+def _white_space_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``value, file_path`` of lines without any other character; their white space is the first field."""
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    value = F.regexp_replace("value", r"\r\z", "")
+    return lines.select(value.alias("value"), "_metadata.file_path").where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+
+
 def header_check(headers: DataFrame, required: Sequence[str] = RAW_REQUIRED) -> DataFrame:
     """Adds ``missing`` (required names absent, in required order) and ``reordered``.
 
@@ -82,7 +98,8 @@ def csv_scan(
 ) -> DataFrame:
     """Parse staged members into raw text rows: ``source_file`` plus ``required``.
 
-    ``manifest`` has one row per staged member (``member``, ``header``).
+    ``manifest`` has one row per staged member (``member``, ``header`` and, if
+    known, ``blank_lines``: whether lines of white space are among its lines).
     Members whose header lacks a required column give no rows; they are
     written to ``report_folder`` when one is given (``member``, ``header``,
     ``missing``). Empty fields are null, quotes are removed, nothing is
@@ -90,7 +107,8 @@ def csv_scan(
     """
     required = list(required)
     options = dict(CSV_OPTIONS, sep=sep, encoding=ENCODING_ALIASES.get(encoding.lower(), encoding))
-    checked = header_check(manifest.select("member", "header"), required)
+    blank = F.col("blank_lines") if "blank_lines" in manifest.columns else F.lit(True)
+    checked = header_check(manifest.select("member", "header", blank.alias("blank_lines")), required)
     if report_folder:
         checked.where(F.size("missing") > 0).select("member", "header", "missing").write.mode(
             "overwrite"
@@ -100,7 +118,8 @@ def csv_scan(
     layouts = (
         checked.where(F.size("missing") == 0)
         .groupBy("header")
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"),
+             F.sort_array(F.collect_list(F.when(F.col("blank_lines"), F.col("member")))).alias("blank"))
         .collect()
     )
     root = raw_folder.rstrip("/")
@@ -108,23 +127,26 @@ def csv_scan(
     out_schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in [SOURCE_FILE, *required]]
     )
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.substring(path, len(prefix) + 1, 1 << 30)
+    own = F.regexp_replace(F.substring(name, len(RENAMED) + 1, 1 << 30), r"(\A|/)n([^/]*)\z", "$1$2")
+    member = F.when(name.startswith(RENAMED), own).otherwise(name).alias(SOURCE_FILE)
     parts = []
     for row in layouts:
-        names = []
-        for i, h in enumerate(row["header"]):
-            names.append(h if h and h not in names else f"_unnamed_{i}")
+        names = _fields(row["header"], required)
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        paths = [f"{root}/{readable_name(m)}".translate(_GLOB) for m in row["members"]]
+        paths, blank = ([f"{root}/{readable_name(m)}".translate(_GLOB) for m in row[k]] for k in ("members", "blank"))
         df = spark.read.schema(schema).options(**options).csv(paths)
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        name = F.substring(path, len(prefix) + 1, 1 << 30)
-        own = F.regexp_replace(F.substring(name, len(RENAMED) + 1, 1 << 30), r"(\A|/)n([^/]*)\z", "$1$2")
-        parts.append(
-            df.select(
-                F.when(name.startswith(RENAMED), own).otherwise(name).alias(SOURCE_FILE),
-                *[F.nullif(_last_field(F.col(c)) if c == names[-1] else F.col(c), F.lit("")).alias(c) for c in required],
-            )
-        )
+        fields = []
+        for c in required:
+            # A short line ends before the last column, so its CR is in the last field that it has.
+            later = [F.col(x) for x in names[names.index(c) + 1:] if x in required]
+            ends = F.coalesce(*later).isNull() if later else F.lit(True)
+            fields.append(F.nullif(F.when(F.col(c).endswith("\r") & ends, _last_field(F.col(c))).otherwise(F.col(c)), F.lit("")).alias(c))
+        parts.append(df.select("*", "_metadata.file_path").select(member, *fields))
+        if blank:
+            first = [F.when(F.lit(c == names[0]), F.col("value")).alias(c) for c in required]
+            parts.append(_white_space_lines(spark, blank).select(member, *first))
     if not parts:
         return spark.createDataFrame([], out_schema)
     result = parts[0]

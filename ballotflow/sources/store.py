@@ -18,12 +18,16 @@ from ballotflow.schema import (
     CHOICE,
     FACT_COLUMNS,
     FACT_COUNT_COLUMNS,
+    OFFICE,
     PRESIDENT,
     PUBLISHED_NAMES,
     PUBLISHED_TABLES,
     ROUND,
+    SOURCE_FILE,
     STATE,
+    VOTES,
 )
+from ballotflow.sources import archives, csvfiles
 from ballotflow.tables import reliable_checkpoint
 
 WRITE_MODES = ("overwrite", "ignore", "errorifexists")
@@ -41,21 +45,48 @@ def _file_names(spark: SparkSession, folder: str) -> list[str] | None:
     return [x.getPath().getName() for x in files.listStatus(path)] if files.exists(path) else None
 
 
+def _finish_commit(spark: SparkSession, folder: str) -> None:
+    """Move the files into place that a write had finished, but not yet moved, when it was stopped.
+
+    Spark moves files only after every task has succeeded, so together with
+    those already in place they are the whole dataset.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source, target) -> None:
+        for entry in files.listStatus(source):
+            to = hadoop.Path(target, entry.getPath().getName())
+            if entry.isDirectory() and files.exists(to):
+                move(entry.getPath(), to)
+            elif not files.rename(entry.getPath(), to):
+                raise RuntimeError(f"can't move {entry.getPath().toString()} to {to.toString()}")
+
+    for attempt in files.listStatus(hadoop.Path(root, "_temporary")):
+        for task in files.listStatus(attempt.getPath()):
+            if task.getPath().getName().startswith("task_"):
+                move(task.getPath(), root)
+    files.create(hadoop.Path(root, "_SUCCESS"), True).close()
+
+
 def write_parquet(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet with ``overwrite``, ``ignore`` or ``errorifexists``.
 
-    ``ignore`` keeps a dataset that exists. A folder that a stopped write left
-    without data files is no dataset yet and is written. One that a write left
-    while it was moving its files into place raises an error, because only
-    ``overwrite`` may remove them.
+    ``ignore`` keeps a dataset that exists. If an earlier write was stopped
+    before it moved any file into place, the dataset is written; if it was
+    stopped while moving them, the rest is moved.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
-    if mode == "ignore" and (names := _file_names(df.sparkSession, folder)) is not None:
+    spark = df.sparkSession
+    if mode == "ignore" and (names := _file_names(spark, folder)) is not None:
         if all(x.startswith(("_", ".")) for x in names):
             mode = "append"
-        elif "_temporary" in names:
-            raise RuntimeError(f"{folder} holds part of a dataset whose write was stopped; write it with mode 'overwrite'")
+        elif "_temporary" in names and "_SUCCESS" not in names:
+            if spark._jsc.hadoopConfiguration().get("mapreduce.fileoutputcommitter.algorithm.version", "1") != "1":
+                raise RuntimeError(f"{folder} holds part of a dataset whose write was stopped; write it with mode 'overwrite'")
+            _finish_commit(spark, folder)
     df.write.mode(mode).parquet(folder)
 
 
@@ -164,6 +195,43 @@ def publish_results(
     return written_counts(spark, root, PUBLISHED_TABLES)
 
 
+def publish_from_landing(
+    spark: SparkSession, landing: DataFrame, folder: str, raw_folder: str, root: str, mode: str = "overwrite"
+) -> DataFrame:
+    """The whole run, from the archives listed in ``landing`` to the nine datasets under ``root``.
+
+    Members are unpacked to ``raw_folder`` and parsed once; the parsed rows
+    are kept there as Parquet, in a folder that Spark's listing skips, and
+    both the datasets and the account are made from them.
+
+    Returns one row per archive: ``archive, readable, members, raw_rows,
+    fact_rows, votes``, with the members kept, their rows, the rows of the
+    fact table among them and these rows' votes. Unreadable archives and
+    skipped members are also reported beside the manifest (see
+    :func:`ballotflow.sources.archives.stage_landing`). A folder without
+    archives gives no rows and nine empty datasets. A rerun after a stop
+    unpacks the same bytes again and completes every dataset.
+    """
+    raw_folder = raw_folder.rstrip("/")
+    manifest = archives.stage_landing(spark, landing, folder, raw_folder)
+    parsed = csvfiles.csv_scan(spark, raw_folder, manifest, report_folder=f"{raw_folder}/_manifest_headers")
+    parsed.write.mode("overwrite").parquet(f"{raw_folder}/_rows")
+    rows = read_parquet(spark, f"{raw_folder}/_rows")
+    publish_results(spark, rows, root, mode)
+
+    in_fact = F.coalesce(read_int(OFFICE) == PRESIDENT, F.lit(False))
+    per_member = rows.groupBy(F.col(SOURCE_FILE).alias("member")).agg(
+        F.count("*").alias("raw_rows"), F.count_if(in_fact).alias("fact_rows"),
+        F.sum(F.when(in_fact, read_int(VOTES).cast("bigint"))).alias("votes"))
+    per_archive = manifest.select("archive", "member").join(per_member, "member", "left").groupBy("archive").agg(
+        F.count("*").alias("members"), *(F.sum(c).alias(c) for c in ("raw_rows", "fact_rows", "votes")))
+    broken = archives.unreadable_archives(landing, folder).select(F.col("path").alias("archive"), F.lit(False).alias("readable"))
+    listed = archives.list_files(landing, folder, "zip").select(F.col("path").alias("archive"))
+    return listed.join(broken, "archive", "left").join(per_archive, "archive", "left").select(
+        "archive", F.coalesce("readable", F.lit(True)).alias("readable"),
+        *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("members", "raw_rows", "fact_rows", "votes")))
+
+
 def written_counts(spark: SparkSession, root: str, tables) -> DataFrame:
     """``(table, rows)`` for datasets under ``root``, counted from what is stored."""
     rows = [(t, read_parquet(spark, f"{root}/{t}").count()) for t in tables]

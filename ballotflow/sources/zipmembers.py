@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import struct
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -49,7 +50,9 @@ def open_object(content: bytes | None, path: str | None = None):
     if content is not None:
         return io.BytesIO(content)
     fs, inner = storage(path)
-    return fs.open_input_file(inner)
+    source = fs.open_input_file(inner)
+    # zipfile looks for records before the start of a very small archive, which only in-memory files report as it expects.
+    return io.BytesIO(source.read()) if source.size() < 1024 else source
 
 
 def open_archive(content: bytes | None, path: str | None = None) -> zipfile.ZipFile:
@@ -93,10 +96,14 @@ def read_members(
                 yield m, data, len(data), header_names(data)
 
 
+#: A line that holds only white space, but not nothing.
+_BLANK_LINE = re.compile(rb"\n[\x00-\x09\x0b-\x20]*[\x00-\x09\x0b\x0c\x0e-\x20]\r?\n")
+
+
 def copy_member(
     archive: str, content: bytes | None, member: str, fs, target: str, chunk: int = 1 << 20
-) -> tuple[int, list[str]]:
-    """Stream one member to ``target`` on ``fs`` through a temporary name; returns (bytes, header).
+) -> tuple[int, list[str], bool]:
+    """Stream one member to ``target`` on ``fs`` through a temporary name; returns (bytes, header, has white-space lines).
 
     The temporary file sits beside the target under a dot-name (hidden from
     Spark's file listing) and is moved into place once complete, so a reader
@@ -109,6 +116,7 @@ def copy_member(
     fs.create_dir(folder, recursive=True)
     size = 0
     head = b""
+    blank, line = False, b"\n"  # the line that the last block ended in, as long as it is blank
     with open_archive(content, archive) as z, z.open(member) as src:
         out = fs.open_output_stream(tmp)
         try:
@@ -120,7 +128,12 @@ def copy_member(
                     head += block[: block.find(b"\n") + 1 or None]
                 out.write(block)
                 size += len(block)
+                if not blank:
+                    line += block
+                    blank = _BLANK_LINE.search(line) is not None
+                    line = line[line.rfind(b"\n"):]
+                    line = line if not line.strip(bytes(range(33))) else b"x"
         finally:
             out.close()
     fs.move(tmp, target)
-    return size, header_names(head)
+    return size, header_names(head), blank or _BLANK_LINE.search(line + b"\n") is not None

@@ -155,8 +155,11 @@ def landed_fact(spark: SparkSession, work_folder: str) -> DataFrame:
     Rows are kept only when they come from the archive currently recorded as
     the winner of their member name, so a superseded copy never shows, even
     when the winning copy itself yields no rows (a header lacking columns).
+    Before any archive with rows has landed the table is empty.
     """
     work = work_folder.rstrip("/")
+    if not _exists(spark, f"{work}/fact"):  # nothing with rows has landed yet
+        return spark.createDataFrame([], store.FACT_SCHEMA)
     fact = spark.read.parquet(f"{work}/fact")
     owners = _owners(spark, work).select(
         F.col("member").alias(MEMBER_KEY), F.col("archive").alias(ARCHIVE_KEY)

@@ -65,3 +65,13 @@ def test_archives_with_hidden_names_are_ingested_once(spark, scratch):
     assert landed() == wanted(b_rows + c_rows) == landed()
     listing, _ = archives.landing_listing(spark, folder)
     assert {r.path.rsplit("/", 1)[1] for r in listing.collect()} == {"_x.zip", "b.zip", ".y.zip"}
+
+
+def test_table_is_empty_before_any_rows_have_landed(spark, scratch):
+    folder, work, ckpt = (os.path.join(scratch, x) for x in ("empty-landing", "empty-work", "empty-ckpt"))
+    os.makedirs(folder)
+    for _ in range(2):
+        landing.ingest_landing(spark, folder, work, ckpt).awaitTermination()
+        found = landing.landed_fact(spark, work)
+        assert found.count() == 0 and found.schema == store.FACT_SCHEMA
+        _drop(folder, "broken.zip", b"PK made up for the test: no archive")
