@@ -47,6 +47,7 @@ SOURCE_FILE = "source_file"
 RECEIVED = "DT_BU_RECEBIDO"
 OPENED = "DT_ABERTURA"
 CLOSED = "DT_ENCERRAMENTO"
+MERGED = "DS_AGREGADAS"
 
 # A polling station is identified by these four text columns.
 STATION = [STATE, MUNICIPALITY, ZONE, SECTION]
