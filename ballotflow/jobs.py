@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotflow.plans import anomalies, estimates, offices, quality, stations, timing, turnout, winners
+from ballotflow.plans import anomalies, clusters, deputies, estimates, lead, offices, quality, stations, timing, turnout, winners
 from ballotflow.plans import indicators as I
 from ballotflow.sources import archives, csvfiles, store
 from ballotflow.tables import read_table, run_folder
@@ -406,3 +406,28 @@ def station_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "station-panel")
     store.write_parquet(stations.station_panel(_ballots(spark, tables_dir)), folder, "overwrite")
     return store.read_parquet(spark, folder)
+
+
+def missing_bulletins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that reported in one presidential round only, and where they were merged into."""
+    return stations.missing_bulletins(_ballots(spark, tables_dir))
+
+
+def projection_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sure the projected result is: each share's margin of error."""
+    return stations.projection_margins(_ballots(spark, tables_dir))
+
+
+def lead_at_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who led the national count before and after each bulletin."""
+    return lead.lead_at_receipt(_ballots(spark, tables_dir))
+
+
+def elected_deputies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The federal deputies elected in each state, eight seats each."""
+    return deputies.elected_deputies(_ballots(spark, tables_dir))
+
+
+def municipality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities in five groups with similar round-1 votes."""
+    return clusters.municipality_clusters(_ballots(spark, tables_dir))

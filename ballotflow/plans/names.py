@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,14 +27,27 @@ def plain_name(names: pd.Series) -> pd.Series:
     return names.map(plain, na_action="ignore")
 
 
-def _pieces(length: Column, limit: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and length of ``limit + 1`` near equal pieces of a name of ``length``."""
-    edges = [F.floor(length * i / (limit + 1)).cast("int") for i in range(limit + 2)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+def _pieces(length: int, limit: int) -> list[tuple[int, int]]:
+    """Start and end of ``limit + 1`` near equal pieces of a name."""
+    edges = [length * i // (limit + 1) for i in range(limit + 2)]
+    return list(zip(edges, edges[1:], strict=False))
 
 
-def _piece(name: Column, start: Column, size: Column) -> Column:
-    return F.when(size > 0, F.substring(name, start + 1, size)).otherwise("")
+def own_pieces(name: str, limit: int) -> list[str]:
+    """The pieces of a name, each with the name's length and its number."""
+    return [f"{len(name)} {i} {name[a:b]}" for i, (a, b) in enumerate(_pieces(len(name), limit))]
+
+
+def possible_pieces(name: str, limit: int) -> list[str]:
+    """All pieces that names which differ from this one in at most ``limit`` characters can share with it."""
+    found = {f"{length} {i} {name[a + moved:b + moved]}"
+             for length in range(max(0, len(name) - limit), len(name) + limit + 1) for i, (a, b) in enumerate(_pieces(length, limit))
+             for moved in range(-limit, limit + 1) if a + moved >= 0}
+    return sorted(found)
+
+
+def _keys(pieces, limit: int):
+    return F.pandas_udf(lambda names: names.map(lambda x: pieces(x, limit)), T.ArrayType(T.StringType()))
 
 
 def match_municipality_names(outside: DataFrame, ballot_rows: DataFrame, limit: int = LIMIT) -> DataFrame:
@@ -54,18 +67,9 @@ def match_municipality_names(outside: DataFrame, ballot_rows: DataFrame, limit:
            .select(STATE, MUNICIPALITY, plain_name(NAME).alias("own")).where("own != ''").distinct())
     names = outside.select(STATE, "name").distinct().na.drop().withColumn("plain", plain_name("name")).where("plain != ''")
 
-    size = F.length("own")
-    index = own.select("*", F.explode(F.array(*(
-        F.struct(size.alias("size"), F.lit(i).alias("piece"), _piece(F.col("own"), a, n).alias("part")) for i, (a, n) in enumerate(_pieces(size, limit)))))
-        .alias("key")).select(STATE, MUNICIPALITY, "own", "key.*")
-    wanted = []
-    for shorter in range(-limit, limit + 1):
-        length = F.length("plain") + shorter
-        for i, (a, n) in enumerate(_pieces(length, limit)):
-            wanted += [F.struct(length.alias("size"), F.lit(i).alias("piece"), _piece(F.col("plain"), F.greatest(a + moved, F.lit(0)), n).alias("part"))
-                       for moved in range(-limit, limit + 1)]
-    asked = names.select(STATE, "name", "plain", F.explode(F.array_distinct(F.array(*wanted))).alias("key")).select(STATE, "name", "plain", "key.*")
-    pairs = asked.join(index, [STATE, "size", "piece", "part"]).select(STATE, "name", "plain", MUNICIPALITY, "own").distinct()
+    index = own.select("*", F.explode(_keys(own_pieces, limit)("own")).alias("piece"))
+    asked = names.select("*", F.explode(_keys(possible_pieces, limit)("plain")).alias("piece"))
+    pairs = asked.join(index, [STATE, "piece"]).select(STATE, "name", "plain", MUNICIPALITY, "own").distinct()
     near = pairs.withColumn("distance", F.levenshtein("plain", "own")).where(F.col("distance") <= limit)
     by_distance = near.groupBy(STATE, "name", "distance").agg(F.count_distinct(MUNICIPALITY).alias("codes"), F.min(MUNICIPALITY).alias("code"))
     best = by_distance.groupBy(STATE, "name").agg(F.min(F.struct("distance", "codes", "code")).alias("best"))

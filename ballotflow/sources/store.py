@@ -38,7 +38,7 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _file_names(spark: SparkSession, folder: str) -> list[str] | None:
+def file_names(spark: SparkSession, folder: str) -> list[str] | None:
     """Names directly in ``folder``; None if there is no such folder."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -80,7 +80,7 @@ def write_parquet(df: DataFrame, folder: str, mode: str = "errorifexists") -> No
     if mode not in WRITE_MODES:
         raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
     spark = df.sparkSession
-    if mode == "ignore" and (names := _file_names(spark, folder)) is not None:
+    if mode == "ignore" and (names := file_names(spark, folder)) is not None:
         if all(x.startswith(("_", ".")) for x in names):
             mode = "append"
         elif "_temporary" in names and "_SUCCESS" not in names:
