@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from ballotflow.tables import reliable_checkpoint
 
+#: Links for each partition, so that few links don't make many small files.
+PARTITION_LINKS = 1_000_000
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the checkpoint folder and read in as few partitions as its number of rows asks for."""
+    df = reliable_checkpoint(df)
+    return df.coalesce(df.count() // PARTITION_LINKS + 1)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; a component is named by its smallest node.
@@ -19,10 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     null end or of a node to itself are ignored.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v and a is not null and b is not null")
-    edges = reliable_checkpoint(edges.distinct())
-    state = None
+    edges, state = gathered(edges.distinct()), None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
@@ -31,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             joined.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        edges = edges.coalesce(now[0] // PARTITION_LINKS + 1)
         if now == state:
             break
         state = now

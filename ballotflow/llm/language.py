@@ -211,8 +211,9 @@ def _address_hint(address: Column) -> Column:
 
 def keep_identified(docs: DataFrame, *, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``docs`` whose text is in some language, with that language in the column ``lang``."""
-    found = identify_language(docs.withColumn("_text", F.col(text)), text="_text", declared=lang, host=F.col(source))
-    return found.where(F.col("language") != UNDETERMINED).select(*(F.col("language").alias(c) if c == lang else F.col(c) for c in docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so no column of theirs can clash with those added here
+    found = identify_language(rows, text=f"row.{text}", declared=f"row.{lang}", host=F.col(f"row.{source}")).where(F.col("language") != UNDETERMINED)
+    return found.select(*(F.col("language").alias(c) if c == lang else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotflow.llm import wordscan
-from ballotflow.llm.components import connected_components
+from ballotflow.llm.components import connected_components, gathered
 from ballotflow.tables import broadcast_if_small, read_table, reliable_checkpoint
 
 SHINGLE = 5
@@ -337,18 +337,21 @@ def _decide(percent: int):
 
 def _linked(pairs: DataFrame, signed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of sets that are similar enough, by intersection of their sorted shingles."""
-    pairs = reliable_checkpoint(pairs.select("a", "b"))
+    pairs = gathered(pairs.select("a", "b"))
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = reliable_checkpoint(signed.join(ends, "set_id", "left_semi").select("id"))
+    owners = gathered(signed.join(ends, "set_id", "left_semi").select("id"))
     sets = docs.join(broadcast_if_small(owners, BROADCAST_IDS), "id", "left_semi").select("text").mapInArrow(
         _shingle_arrays, "set_id long, shingles array<long>")
     side = {k: sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in "ab"}
     joined = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_shingles", "b_shingles")
-    return reliable_checkpoint(joined.mapInArrow(_decide(percent), "a long, b long"))
+    return gathered(joined.mapInArrow(_decide(percent), "a long, b long"))
 
 
-def _pairs_across(tiles: DataFrame, members: DataFrame, signed: DataFrame, joined: DataFrame, search, percent: int) -> DataFrame:
-    """Pairs ``a, b`` that ``search`` finds in the tiles whose sets are not one component of ``joined`` yet."""
+def _pairs_across(tiles: DataFrame, members: DataFrame, signed: DataFrame, joined: DataFrame, search, once: bool, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that ``search`` finds in the tiles whose sets are not one component of ``joined`` yet.
+
+    With ``once`` each set is looked up in its largest tile only.
+    """
     labelled = (members.select("tile", "set_id").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
     mixed = labelled.groupBy("tile").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -361,7 +364,10 @@ def _pairs_across(tiles: DataFrame, members: DataFrame, signed: DataFrame, joine
     bands = (open_tiles.join(labelled_sets.select("set_id", "component", "n"), "set_id").groupBy("tile")
              .agg(F.collect_list(F.struct("set_id", "component", "n")).alias("members")).select("members")
              .mapInArrow(_size_bands(percent), "tile long, sets array<long>").dropDuplicates(["tile"]))
-    return (bands.select("tile", F.explode("sets").alias("set_id")).join(labelled_sets, "set_id").groupBy("tile")
+    searched = bands.select("tile", F.size("sets").alias("size"), F.explode("sets").alias("set_id"))
+    if once:
+        searched = searched.groupBy("set_id").agg(F.max(F.struct("size", "tile")).alias("largest")).select("set_id", "largest.tile")
+    return (searched.select("tile", "set_id").join(labelled_sets, "set_id").groupBy("tile")
              .agg(F.collect_list(F.struct("set_id", "component", "n", "signature")).alias("members")).select("members")
              .mapInArrow(search(percent), "a long, b long").distinct())
 
@@ -398,10 +404,10 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
     links = _linked(near, signed, docs, percent)
 
     # What is not one component yet is searched within size bands.
-    for search in (_nearest_outside, _search_tiles):
-        pairs = _pairs_across(tiles, members, signed, reliable_checkpoint(connected_components(links)), search, percent)
-        links = reliable_checkpoint(links.unionByName(_linked(pairs, signed, docs, percent)))
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
+    for search, once in ((_nearest_outside, True), (_search_tiles, False)):
+        pairs = _pairs_across(tiles, members, signed, gathered(connected_components(links)), search, once, percent)
+        links = gathered(links.unionByName(_linked(pairs, signed, docs, percent)))
+    joined = gathered(connected_components(links)).withColumnRenamed("node", "set_id")
 
     documents = documents.drop("signature").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = documents.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))

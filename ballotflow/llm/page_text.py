@@ -7,7 +7,9 @@ paths; where it has none of them, through its own choice. All containers of the
 are read, as an article may be spread over several.
 
 Within the container, menus, headers, footers, sidebars, notices, adverts,
-forms, reader comments, scripts and styles are left out. Character references
+forms, reader comments, scripts and styles are left out, as elements or by
+name; headings, paragraphs and quotes within a declared article stay whatever
+their names. Character references
 are decoded, every run of white space becomes one space, and blocks follow in
 page order, one space apart. Null and empty pages have an empty text. A page
 whose URL names no host uses its own container. Repeated pages are each read
@@ -57,6 +59,8 @@ _LEFT_OUT_NAME = re.compile(
     r"|popup|modal|overlay|sidebar|widgets?|menu|nav|navbar|navigation|breadcrumbs?|toolbar|masthead|header|footer|comments?|commentlist|disqus"
     r"|respond|replies|reply|social|share|sharing|related|recommended|recommendations|newsletter|subscribe|subscription|signup|login|search"
     r"|pagination|pager|skip|disclaimer|copyright|outbrain|taboola", re.IGNORECASE)
+#: What an article's own text is made of. Within a declared article no name takes these out: they may be about comments or adverts.
+_TEXT_PARTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre header hgroup".split())
 _CONTENT_NAME = re.compile(r"article|content|post|entry|story|articlebody|main|maincontent|postbody|bodytext", re.IGNORECASE)
 
 
@@ -105,6 +109,7 @@ class Page:
                 if here in ended:
                     del stack[depth:]
         names, out, rank = [], tag in _LEFT_OUT, {"article": 3, "main": 2}.get(tag, 0)
+        in_article = any(self.rank[e] >= 2 for e in stack)
         if rest and not rest.isspace():
             for key, *values in _ATTRIBUTE.findall(rest):
                 value, key = "".join(values), key.lower()
@@ -119,12 +124,14 @@ class Page:
                     for name in value.split():
                         words = re.split(r"[-_]+|(?<=[a-z])(?=[A-Z])", name)
                         if words[0].lower() not in ("has", "with", "no", "is"):
-                            out |= any(_LEFT_OUT_NAME.fullmatch(w) for w in words) and tag not in ("main", "h1")
+                            if tag not in ("main", "h1") and not (in_article and tag in _TEXT_PARTS):
+                                # An article's header holds its title.
+                                out |= any(_LEFT_OUT_NAME.fullmatch(w) and not (in_article and w.lower() == "header") for w in words)
                             rank = max(rank, bool(_CONTENT_NAME.fullmatch(words[-1])))
                         if key == "class":
                             names.append(re.sub(r"\d+", "#", name))
         if tag == "header":
-            out |= not any(self.rank[e] >= 2 for e in stack)  # an article's own header holds its title
+            out |= not in_article
         if rank >= 2 and not out:
             for e in stack:  # what surrounds an article is no sidebar or notice, whatever its name
                 if self.tag[e] not in _LEFT_OUT:

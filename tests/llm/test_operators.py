@@ -119,6 +119,22 @@ def page(main: str) -> str:
             f'<div class="cookie-notice">We use cookies</div>{main}<div id="sidebar">More</div><footer>&copy; Site</footer></body></html>')
 
 
+def test_article_parts_stay_whatever_their_names():
+    parts = ['<header class="entry-header"><h1>The title</h1></header>', '<div class="article-header">By a writer</div>',
+             '<h2 id="comments">Comments by the minister</h2>', '<h2 id="related-work">Related work</h2>', '<p class="share-price">The price fell.</p>',
+             '<blockquote class="reply">No, she said.</blockquote>']
+    gone = '<div class="comments"><p>First!</p></div><aside>More</aside><div class="advert"><p>Buy</p></div><nav class="menu"><p>Home</p></nav>'
+    kept = " ".join(re.sub("<[^>]+>", "", x) for x in parts)
+    assert page_text.Page(f"<body><header>Site</header><article>{''.join(parts)}{gone}</article><footer>End</footer></body>").text([]) == kept
+
+
+def test_language_stage_returns_clashing_columns_unchanged(spark, docs):
+    own = docs.selectExpr("*", "'a' as _text", "'b' as _declared", "'c' as language", "7 as _scores")
+    rows = language.keep_identified(own).collect()
+    assert rows and {(r._text, r._declared, r.language, r._scores) for r in rows} == {("a", "b", "c", 7)}
+    assert rows[0].__fields__ == own.columns and {r.text for r in rows} <= {r.text for r in docs.collect()}
+
+
 def test_page_text_keeps_the_article_alone():
     body = ('<article><header><h1>Title &amp; more</h1></header><p>One <b>bold</b>ly<br>two<p>three\n  four<script>var a="</p>"</script>'
             '<form>Search</form><aside>Ad</aside></article><section class="comments"><article class="comment"><p>A long reader comment, longer than it all'
