@@ -110,6 +110,12 @@ def _text_scores(model) -> Column:
         table = model.value
         out, letters = np.zeros((len(texts), len(table))), np.zeros(len(texts), np.int64)
         for row, end, data, offsets in wordscan.slices(texts):
+            if end == row + 1:  # maybe a very long text, so it is scored piece by piece
+                letters[row] = np.count_nonzero(_LETTER[data])
+                for first in range(0, len(data) - 2, wordscan.SLICE_BYTES):
+                    buckets = _trigrams(data[first:first + wordscan.SLICE_BYTES + 2])
+                    out[row] += [logs[buckets].sum(dtype=np.float64) for logs in table]
+                continue
             letters[row:end] = np.diff(np.concatenate([[0], np.cumsum(_LETTER[data])])[offsets])
             if len(data) < 3:
                 continue

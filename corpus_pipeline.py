@@ -16,8 +16,9 @@ from ballotflow.tables import read_table, run_folder
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python a thousand at a time, so that long ones don't fill an executor's memory."""
+    """Hand whole texts to Python a few megabytes at a time, so that long ones don't fill an executor's memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
