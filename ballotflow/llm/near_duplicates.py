@@ -82,7 +82,7 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set, then one row with the task's very frequent counters."""
-    names = ["id", "n_shingles", "set_id", "signature", "counters", "counts"]
+    names = ["id", "text_hash", "n_shingles", "set_id", "signature", "counters", "counts"]
     counted, seen = np.zeros(1 << COUNTER_BITS, np.int64), set()
     for batch in batches:
         sizes, ids, bits = [], [], []
@@ -96,12 +96,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sizes:
             empty = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)),
+                [batch.column("id"), batch.column("text_hash"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids).view(np.int64)),
                  pa.concat_arrays(bits), empty, empty], names)
     often = np.flatnonzero(counted > 4 * counted.mean() + 16)
     often = often[np.argsort(-counted[often], kind="stable")[:FREQUENT_PER_TASK]]
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+        [*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.nulls(1, pa.binary()),
          pa.array([often], pa.list_(pa.int64())), pa.array([counted[often]], pa.list_(pa.int64()))], names)
 
 
@@ -372,13 +372,13 @@ def _pairs_across(tiles: DataFrame, members: DataFrame, signed: DataFrame, joine
              .mapInArrow(search(percent), "a long, b long").distinct())
 
 
-def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """``id, n_shingles, set_id, component_id`` for every row of ``docs``; see the module's description."""
+def _components(docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
+    """``id, text_hash, n_shingles, set_id, component`` for every row of ``docs``, the component named by one of its sets."""
     spark = docs.sparkSession
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    described = reliable_checkpoint(docs.mapInArrow(
-        _describe, "id long, n_shingles long, set_id long, signature binary, counters array<long>, counts array<long>"))
-    documents = described.where("counters is null").select("id", "n_shingles", "set_id", "signature")
+    described = reliable_checkpoint(docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _describe, "id long, text_hash long, n_shingles long, set_id long, signature binary, counters array<long>, counts array<long>"))
+    documents = described.where("counters is null").drop("counters", "counts")
     often = (described.where("counters is not null").select(F.explode(F.arrays_zip("counters", "counts")).alias("x"))
              .groupBy("x.counters").agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "counters").limit(1 << (COUNTER_BITS - 4)))
     frequent = spark.sparkContext.broadcast(np.array([r[0] for r in often.collect()], dtype=np.int64))
@@ -409,7 +409,13 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
         links = gathered(links.unionByName(_linked(pairs, signed, docs, percent)))
     joined = gathered(connected_components(links)).withColumnRenamed("node", "set_id")
 
-    documents = documents.drop("signature").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    return documents.drop("signature").join(joined, "set_id", "left").select(
+        "id", "text_hash", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component"))
+
+
+def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """``id, n_shingles, set_id, component_id`` for every row of ``docs``; see the module's description."""
+    documents = _components(docs, id, text, percent)
     smallest = documents.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("smallest"))
     return documents.join(smallest, "component", "left").select(
         F.col("id").alias(id), "n_shingles", "set_id",
@@ -417,10 +423,31 @@ def near_duplicate_components(docs: DataFrame, *, id: str = "doc_id", text: str
 
 
 def drop_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """``docs`` with only the document of smallest id of each component; rows without an id all stay."""
-    found = near_duplicate_components(docs, id=id, text=text, percent=percent)
-    extra = reliable_checkpoint(found.where(F.col(id) != F.col("component_id")).select(id).distinct())
-    return docs.join(broadcast_if_small(extra, BROADCAST_IDS), id, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component: that of smallest id, or any where none has one.
+
+    Rows are told apart by id and text, so a text stays when another one with
+    its id goes. Rows without words all stay.
+    """
+    rows = (_components(docs, id, text, percent).where("n_shingles > 0")
+            .groupBy("component", "id", "text_hash").agg(F.count("*").alias("n")))
+    # Ids come before missing ones.
+    first = rows.groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "text_hash")).alias("first"), F.sum("n").alias("all")).where("all > 1")
+    judged = rows.join(first, "component").select(
+        F.col("id").alias("copy_id"), F.col("text_hash").alias("copy_hash"), "n",
+        (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("stays"))
+    judged = reliable_checkpoint(judged.where("n > 1 or not stays"))
+
+    def same(found: DataFrame):
+        return F.col(id).cast("long").eqNullSafe(found["copy_id"]) & (F.xxhash64(F.col(text).cast("string")) == found["copy_hash"])
+
+    extra = broadcast_if_small(judged.where("not stays"), BROADCAST_IDS)
+    kept = docs.join(extra, same(extra), "left_anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated, BROADCAST_IDS)
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id, text]))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

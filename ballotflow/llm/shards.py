@@ -5,8 +5,9 @@ texts lie together. Keys that may part two shards are tried many at a time:
 each task counts the bytes and rows below every one, the counts are added up,
 and the next tries lie closer to where each shard should end. When every
 boundary is within tolerance, or no row is left to move, documents go to
-their shards in one exchange. The exact row counts below the tried keys also
-number the rows of a shard in pieces, so no task has to hold a whole shard.
+their shards in one exchange. Boundaries are also sought within a shard, one
+for every so many bytes: the exact row counts below them number its rows in
+pieces, so no task has to hold a whole shard, however large it is.
 
 A document counts the UTF-8 bytes of its text, none for null, plus a fixed
 overhead. A group of equal texts is split only where a boundary has to fall
@@ -16,6 +17,7 @@ no rows; with fewer documents than shards some shards are empty.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +33,10 @@ SHARDS = 40
 OVERHEAD = 16
 #: Accepted distance of a boundary from its place, as a share of a shard's bytes.
 TOLERANCE = 0.002
-#: Keys tried for each boundary at once.
-TRIES = 255
+#: Keys tried at once, shared among the boundaries still sought; each gets at least two.
+TRIES = 10_000
+#: Bytes of a shard that one task numbers.
+PIECE_BYTES = 256 << 20
 KEY_END = 1 << 128
 
 
@@ -67,34 +71,40 @@ def count_below(sized: DataFrame, tries: list[int]) -> list[tuple[int, int]]:
     return [tuple(x) for x in np.cumsum(per_place, axis=0)[:-1].tolist()]
 
 
-def find_boundaries(sized: DataFrame, shards: int, tolerance: float = TOLERANCE) -> tuple[list[int], dict[int, int]]:
-    """The ascending first keys of all shards but the first, and the rows below every key that can start a piece."""
+def find_boundaries(
+    sized: DataFrame, shards: int, tolerance: float = TOLERANCE, piece_bytes: int = PIECE_BYTES,
+) -> tuple[list[int], dict[int, int]]:
+    """The ascending first keys of all shards but the first, and the rows below the first key of every piece."""
     total, n = sized.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    per_shard = max(1, -(-total // (shards * piece_bytes)))
+    parts = shards * per_shard
     known = {0: (0, 0), KEY_END - 1: (total, n)}
-    around = {k: (0, KEY_END - 1) for k in range(1, shards)}
-    done, pieces = {}, {0: 0}
+    around = {k: (0, KEY_END - 1) for k in range(1, parts)}
+    done = {}
     while around:
-        tries = sorted({low + (high - low) * i // (TRIES + 1) for low, high in set(around.values()) for i in range(1, TRIES + 1)} - known.keys())
+        sought = Counter(around.values())
+        tries = set()
+        for (low, high), boundaries in sought.items():
+            cuts = max(2 * boundaries, TRIES // len(sought)) + 1
+            tries.update(low + (high - low) * i // cuts for i in range(1, cuts))
+        tries = sorted(tries - known.keys())
         if tries:
-            below = dict(zip(tries, count_below(sized, tries), strict=True))
-            if len(pieces) == 1:
-                pieces |= {key: rows for key, (_, rows) in below.items()}
-            known |= below
+            known |= zip(tries, count_below(sized, tries), strict=True)
         keys = sorted(known)
         sizes = np.array([known[k][0] for k in keys])
         for k in list(around):
-            wanted = total * k / shards
+            wanted = total * k / parts
             at = int(np.clip(np.searchsorted(sizes, wanted, side="right") - 1, 0, len(keys) - 2))
             low, high = keys[at], keys[at + 1]
             best = min((low, high), key=lambda x: abs(known[x][0] - wanted))
-            near = abs(known[best][0] - wanted) <= tolerance * total / shards
+            # Where a piece ends within a shard matters little.
+            near = abs(known[best][0] - wanted) <= (total / parts / 4 if k % per_shard else tolerance * total / shards)
             if near or known[high][1] - known[low][1] <= 1 or high - low <= 1:
                 done[k] = best
                 del around[k]
             else:
                 around[k] = low, high
-    boundaries = [done[k] for k in sorted(done)]
-    return boundaries, pieces | {b: known[b][1] for b in boundaries}
+    return [done[k * per_shard] for k in range(1, shards)], {0: 0} | {key: known[key][1] for key in done.values()}
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, *, id: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:

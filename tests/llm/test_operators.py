@@ -233,6 +233,25 @@ def test_one_text_in_most_rows_is_split_evenly(spark):
     assert len(size) == 7 and size.max() / size.min() < 1.03
 
 
+def test_larger_shards_are_numbered_in_more_pieces(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") % 3 > 0, "same").otherwise(F.col("id").cast("string")).alias("text"), "id")
+    sized = rows.select(F.xxhash64("text").alias("high"), F.xxhash64("id").alias("low"), F.lit(100).cast("long").alias("size"))
+    for piece_bytes, least, most in ((400_000, 4, 4), (10_000, 40, 40), (2_000, 190, 200)):
+        boundaries, pieces = shards.find_boundaries(sized, 4, piece_bytes=piece_bytes)
+        assert len(boundaries) == 3 and least <= len(pieces) <= most
+        assert max(np.diff([*sorted(pieces.values()), 4000])) * 100 <= 1.5 * min(piece_bytes, 100_000) + 100
+
+
+def test_copies_go_by_id_and_text(spark):
+    long, other = "one two three four five six seven", "a wholly different text that nobody else wrote"
+    rows = [(1, long), (2, long), (2, other), (3, "short"), (3, "short"), (None, long), (None, "x y"), (None, "x y"), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("copy_id", F.lit(0))
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert got == sorted([(1, long), (2, other), (3, "short"), (None, "x y"), (4, None), (4, None), (5, "")], key=str)
+
+
 def test_mix_repeats_small_sources_up_to_the_limit(spark):
     rows = spark.range(1300).select(
         F.col("id").alias("doc_id"), F.lit("five words in each text").alias("text"), F.when(F.col("id") < 1000, "large").when(F.col("id") < 1200, "small").alias("source"))
