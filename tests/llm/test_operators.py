@@ -172,6 +172,16 @@ def test_coded_blocks_return_the_same_ids():
         range_coder.decode_blocks(bytes(coded))
 
 
+def test_contexts_and_recent_ids_shorten_the_code():
+    draw = np.random.default_rng(4)
+    followed = np.resize(draw.permutation(40_000)[:300], 20_000)  # the last id decides the next one
+    drawn = draw.choice(draw.permutation(40_000)[:100], 20_000)  # few ids without any order
+    for ids, bits in ((followed, 5), (drawn, 9.5)):
+        coded = range_coder.encode_blocks(ids)
+        assert np.array_equal(range_coder.decode_blocks(coded), ids)
+        assert 8 * len(coded) < bits * len(ids)
+
+
 def test_token_files_hold_every_document(spark, docs, corpus, scratch):
     import os
 
