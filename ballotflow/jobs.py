@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotflow.plans import anomalies, clusters, deputies, estimates, lead, offices, quality, stations, timing, turnout, winners
+from ballotflow.plans import anomalies, clusters, deputies, estimates, lead, offices, quality, sketches, stations, timing, turnout, winners
 from ballotflow.plans import indicators as I
 from ballotflow.sources import archives, csvfiles, store
 from ballotflow.tables import read_table, run_folder
@@ -201,6 +201,13 @@ def approx_turnout_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return turnout.approx_turnout_quantiles(_ballots(spark, tables_dir))
 
 
+def turnout_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations and turnout quantiles per state and round, merged from stored sketches of each zone and hour."""
+    path = run_folder(spark, "turnout-sketches")
+    sketches.station_sketches(_ballots(spark, tables_dir)).write.parquet(path)
+    return sketches.turnout_from_sketches(spark.read.parquet(path))
+
+
 def state_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leader and runner-up per state and round, with the margin."""
     return winners.state_winners(_ballots(spark, tables_dir))

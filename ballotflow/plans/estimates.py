@@ -164,6 +164,7 @@ TRANSFER_SCHEMA = T.StructType(
         T.StructField("to_choice", T.StringType()),
         T.StructField("transfer_share", T.DoubleType()),
         T.StructField("stations", T.LongType()),
+        T.StructField("determined", T.BooleanType()),
     ]
 )
 
@@ -173,13 +174,17 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
 
     Ecological regression over stations: a station's round-2 shares are
     modelled as its round-1 shares times a transfer matrix, fitted by least
-    squares per state. Each task accumulates the normal equations (XᵀX and
-    XᵀY per state) of its stations with numpy and emits one row per state;
-    Spark sums those partial matrices per state, and each state's small
-    system is then solved in a grouped pandas step, clipped at zero and
-    normalised so every round-1 choice's voters sum to one. No task ever
-    holds more than its own partition of stations. Stations need positive
-    totals in both rounds.
+    squares per state, each station weighted by its round-1 votes. Each task
+    accumulates the normal equations (XᵀX and XᵀY per state) of its stations
+    with numpy and emits one row per state; Spark sums those partial matrices
+    per state, and each state's small system is then solved in a grouped
+    pandas step, clipped at zero and normalised so every round-1 choice's
+    voters sum to one. No task ever holds more than its own partition of
+    stations. Stations need positive totals in both rounds.
+
+    Only choices with votes in the state have rows. Where its stations are too
+    few or too alike to tell the choices apart, ``determined`` is false and
+    the shares are null.
     """
     sv = _station_votes(ballot_rows).where(F.col(CHOICE).isNotNull())
     names = (
@@ -205,6 +210,7 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
     ys = [f"y{j}" for j in range(k2)]
     shares = wide.where((t1 > 0) & (t2 > 0)).select(
         STATE,
+        t1.cast("double").alias("weight"),
         *[(F.coalesce(F.col(f"a{i}"), F.lit(0)) / t1).alias(xs[i]) for i in range(k1)],
         *[(F.coalesce(F.col(f"b{j}"), F.lit(0)) / t2).alias(ys[j]) for j in range(k2)],
     )
@@ -214,35 +220,32 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
         for pdf in batches:
             for state, g in pdf.groupby(STATE, sort=False):
                 x = g[xs].to_numpy(dtype=float)
-                y = g[ys].to_numpy(dtype=float)
-                n, xtx, xty = acc.get(state, (0, 0.0, 0.0))
-                acc[state] = (n + len(g), xtx + x.T @ x, xty + x.T @ y)
-        for state, (n, xtx, xty) in acc.items():
-            yield pd.DataFrame(
-                {STATE: [state], "n": [n], "xtx": [np.ravel(xtx).tolist()], "xty": [np.ravel(xty).tolist()]}
-            )
-
-    partial_schema = f"{STATE} string, n long, xtx array<double>, xty array<double>"
-    partials = shares.mapInPandas(partial_sums, partial_schema)
-    cells = partials.select(STATE, "n", F.posexplode("xtx").alias("pos", "v")).withColumn("kind", F.lit("xtx")).unionByName(
-        partials.select(STATE, "n", F.posexplode("xty").alias("pos", "v")).withColumn("kind", F.lit("xty"))
-    )
+                both = np.hstack([x, g[ys].to_numpy(dtype=float)])
+                n, sums = acc.get(state, (0, 0.0))
+                acc[state] = (n + len(g), sums + (x * g[["weight"]].to_numpy()).T @ both)
+        for state, (n, sums) in acc.items():
+            yield pd.DataFrame({STATE: [state], "n": [n], "sums": [np.ravel(sums).tolist()]})
+
+    partials = shares.mapInPandas(partial_sums, f"{STATE} string, n long, sums array<double>")
     # One row per state and matrix cell; n is carried on every cell of a partial.
-    summed = cells.groupBy(STATE, "kind", "pos").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
+    summed = partials.select(STATE, "n", F.posexplode("sums").alias("pos", "v")).groupBy(STATE, "pos").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = pdf[STATE].iloc[0]
-        xtx = np.zeros(k1 * k1)
-        xty = np.zeros(k1 * k2)
-        a = pdf[pdf["kind"] == "xtx"]
-        b = pdf[pdf["kind"] == "xty"]
-        xtx[a["pos"].to_numpy()] = a["v"].to_numpy()
-        xty[b["pos"].to_numpy()] = b["v"].to_numpy()
-        n = int(a["n"].iloc[0]) if len(a) else 0
-        beta = np.clip(np.linalg.lstsq(xtx.reshape(k1, k1), xty.reshape(k1, k2), rcond=None)[0], 0.0, None)
-        sums_i = beta.sum(axis=1, keepdims=True)
-        beta = np.divide(beta, sums_i, out=np.zeros_like(beta), where=sums_i > 0)
-        out = [(state, ones[i], twos[j], float(beta[i, j]), n) for i in range(k1) for j in range(k2)]
+        state, n = pdf[STATE].iloc[0], int(pdf["n"].iloc[0])
+        sums = pdf.sort_values("pos")["v"].to_numpy().reshape(k1, k1 + k2)
+        rows = np.flatnonzero(np.diag(sums) > 0)
+        columns = np.flatnonzero(sums[:, k1:].sum(axis=0) > 0)
+        xtx, xty = sums[np.ix_(rows, rows)], sums[np.ix_(rows, k1 + columns)]
+        # Scaled to a unit diagonal, so that a choice with few votes isn't taken for one that can't be told apart.
+        scale = np.sqrt(np.diag(xtx))
+        determined = n >= len(rows) and np.linalg.matrix_rank(xtx / np.outer(scale, scale), tol=1e-9, hermitian=True) == len(rows)
+        beta = np.full(xty.shape, np.nan)
+        if determined:
+            beta = np.clip(np.linalg.solve(xtx, xty), 0.0, None)
+            total = beta.sum(axis=1, keepdims=True)
+            beta = np.divide(beta, total, out=np.full_like(beta, np.nan), where=total > 0)
+        out = [(state, ones[i], twos[j], None if np.isnan(b) else float(b), n, determined)
+               for i, row in zip(rows, beta, strict=True) for j, b in zip(columns, row, strict=True)]
         return pd.DataFrame(out, columns=TRANSFER_SCHEMA.fieldNames())
 
     return summed.groupBy(STATE).applyInPandas(solve, TRANSFER_SCHEMA)

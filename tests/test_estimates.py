@@ -54,6 +54,27 @@ def test_transfer_matrix_recovers_a_known_split(spark):
         assert sum(v for (f, _), v in got.items() if f == frm) == pytest.approx(1.0)
 
 
+def test_transfer_matrix_leaves_out_absent_choices_and_marks_states_that_tell_too_little(spark):
+    rows = station_rows(40)
+    few = [r | {"SG_UF": "SP"} for r in station_rows(2)]  # two stations, three choices
+    few += [{"NR_TURNO": "1", "CD_CARGO_PERGUNTA": "1", "SG_UF": "RR", "NR_SECAO": "1", "NM_VOTAVEL": "D", "QT_VOTOS": "7"},
+            {"NR_TURNO": "2", "CD_CARGO_PERGUNTA": "1", "SG_UF": "RR", "NR_SECAO": "1", "NM_VOTAVEL": "A", "QT_VOTOS": "7"}]
+    got = estimates.vote_transfer_matrix(ballots(spark, rows + few)).collect()
+    assert {(r.SG_UF, r.from_choice) for r in got} == {("AC", c) for c in "ABC"} | {("SP", c) for c in "ABC"} | {("RR", "D")}
+    assert all(r.determined == (r.SG_UF != "SP") and (r.transfer_share is None) == (r.SG_UF == "SP") for r in got)
+    assert [(r.to_choice, r.transfer_share, r.stations) for r in got if r.SG_UF == "RR"] == [("A", 1.0, 1)]
+
+
+def test_transfer_matrix_weighs_stations_by_their_voters(spark):
+    rows = []
+    for s, (size, kept) in enumerate([(9000, 1.0), (1000, 0.0)]):  # one choice, so its share is the voters' mean
+        for rnd, votes in (("1", {"A": size}), ("2", {"A": int(size * kept), "B": int(size * (1 - kept))})):
+            rows += [{"NR_TURNO": rnd, "CD_CARGO_PERGUNTA": "1", "SG_UF": "AC", "NR_SECAO": str(s), "NM_VOTAVEL": n, "QT_VOTOS": str(v)}
+                     for n, v in votes.items()]
+    got = {r.to_choice: r.transfer_share for r in estimates.vote_transfer_matrix(ballots(spark, rows)).collect()}
+    assert got == {"A": pytest.approx(0.9), "B": pytest.approx(0.1)}
+
+
 def test_full_sample_equals_the_report(spark):
     rows = ballots(spark, station_rows())
     est = estimates.sampled_runoff_estimate(rows, fraction=1.0).collect()
