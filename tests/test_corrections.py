@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -72,3 +73,12 @@ def test_live_tally_takes_back_replaced_votes(spark, scratch, rows):
         corrected.live_corrected_tally(spark, f"{scratch}/source", BALLOT_SCHEMA, f"{scratch}/ckpt", f"{scratch}/out", files_per_trigger=1).awaitTermination()
     got = {tuple(r)[:3]: tuple(r)[3:] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {k: (kept[k], everything[k] - kept[k]) for k in everything} and any(w for _, w in got.values())
+
+
+def test_a_late_bulletin_changes_the_votes_of_its_station_only(spark):
+    columns = "SG_UF string, CD_MUNICIPIO string, NR_ZONA string, NR_SECAO string, round int, file string, received timestamp_ntz, choice string, votes long, a long, b int, new boolean"
+    first, later = (datetime(2030, 10, 6, h) for h in (18, 19))
+    known = [("AC", "1", None, "1", 1, "x", first, "A", 5, 1, 1, False), ("AC", "1", None, "1", 1, "x", first, "A", 5, 1, 1, False),
+             ("AC", "1", None, "1", 1, "y", later, "A", 7, 2, 1, True), ("AC", "1", None, "2", 1, "x", first, "B", 3, 3, 1, True)]
+    got = {r.NM_VOTAVEL: (r.votes, r.withdrawn_votes) for r in corrected._changes(spark.createDataFrame(known, columns)).collect()}
+    assert got == {"A": (2, 5), "B": (3, 0)}
