@@ -60,5 +60,13 @@ def test_hourly_receipts_counts_late_rows(spark, scratch):
     assert totals == {k: (n, len(st)) for k, (n, st) in expect.items()}
 
 
+def test_hourly_receipts_log_has_one_file_per_hour_and_batch(spark, scratch):
+    rows = [dict(edge_rows()[0], DT_BU_RECEBIDO=f"06/10/2030 {17 + i % 2}:05:00", NR_SECAO=str(i)) for i in range(40)]
+    ballots(spark, rows).write.parquet(f"{scratch}/source")
+    live.hourly_receipts(spark, f"{scratch}/source", BALLOT_SCHEMA, f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/out_log").inputFiles()) == 2
+    assert sorted((r.rows, r.stations) for r in live.hourly_receipts_table(spark, f"{scratch}/out").collect()) == [(20, 20), (20, 20)]
+
+
 def test_distinct_rows_sql_constant_is_plain():
     assert "DISTINCT" in quality.DISTINCT_ROWS_SQL
