@@ -68,5 +68,11 @@ def test_hourly_receipts_log_has_one_file_per_hour_and_batch(spark, scratch):
     assert sorted((r.rows, r.stations) for r in live.hourly_receipts_table(spark, f"{scratch}/out").collect()) == [(20, 20), (20, 20)]
 
 
+def test_row_digest_tells_all_rows_apart(spark):
+    rows = [("a", "b"), ("ab", ""), ("", "ab"), ("ab", None), (None, "ab"), ("-", None), (None, None), ("1:a", "b"), ("a", "1:b"), ("é", "-"), ("", "")]
+    found = spark.createDataFrame(rows + rows, "x string, y string").select(live.row_digest(["x", "y"]).alias("d")).distinct()
+    assert found.count() == len(rows)
+
+
 def test_distinct_rows_sql_constant_is_plain():
     assert "DISTINCT" in quality.DISTINCT_ROWS_SQL
