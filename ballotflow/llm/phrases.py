@@ -45,6 +45,8 @@ BEST = 2000
 UNDETERMINED = "und"
 #: Text bytes of a shard; a single longer text is a shard of its own.
 SHARD_BYTES = 4 << 20
+#: Shards in a row group of the stored index. Spark decodes a whole group at once, and Parquet would look at its size after 100 rows only.
+GROUP_SHARDS = 4
 #: Bits of the bitmap that names frequent phrases, as a power of two.
 FILTER_BITS = 26
 #: Shards that are first asked for the text of frequent phrases.
@@ -262,9 +264,8 @@ def phrase_counts(
     folder = run_folder(spark, "phrases")
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNDETERMINED)).alias("lang"), F.col(text).cast("string").alias("text"))
     with small_batches(spark):
-        # Small row groups, as Spark decodes a whole one at a time.
         docs.mapInArrow(_build_index(longest, shard_bytes), INDEX_COLUMNS).write.option("compression", "zstd").option(
-            "parquet.block.size", 16 << 20).parquet(folder)
+            "parquet.block.row.count.limit", GROUP_SHARDS).parquet(folder)
         index = spark.read.parquet(folder)
         totals = index.select(F.inline(F.arrays_zip("langs", "lang_words"))).groupBy(F.col("langs").alias("lang")).agg(F.sum("lang_words").alias("n"))
         bits, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), []

@@ -1,9 +1,11 @@
 """Collocations against a plain count of every phrase. All texts are made up for the tests."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from ballotflow.llm import phrases
@@ -51,6 +53,15 @@ def test_collocations_match_plain_counts(spark, rows, longest, least, shard):
     assert sorted(map(tuple, got.collect())) == expected(rows, longest, least, 40)
 
 
+def test_stored_shards_are_read_a_few_at_a_time(spark, scratch, monkeypatch):
+    long_texts = [(i, "the old river mill " * 14_000, "en", "", 0) for i in range(6)]
+    monkeypatch.setattr(phrases, "run_folder", lambda *_: f"{scratch}/index")
+    phrases.phrase_counts(spark.createDataFrame(long_texts, SCHEMA).coalesce(1), shard_bytes=1)
+    stored = [pq.ParquetFile(f"{scratch}/index/{x}").metadata for x in os.listdir(f"{scratch}/index") if x.endswith(".parquet")]
+    groups = [m.row_group(i).num_rows for m in stored for i in range(m.num_row_groups)]
+    assert len(groups) > 1 and max(groups) <= phrases.GROUP_SHARDS
+
+
 def test_tables_without_frequent_phrases_give_no_rows(spark):
     for rows in ([], [(1, None, None, None, None)], [(1, "once upon a time", "en", "", 0)]):
         assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
