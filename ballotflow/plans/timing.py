@@ -15,6 +15,7 @@ from ballotflow.functions import percent_of, read_int, read_time
 from ballotflow.operators.votes import office_rows
 from ballotflow.plans.sqltext import cols, int_of, pct, time_of
 from ballotflow.schema import CHOICE, CLOSED, RECEIVED, ROUND, STATE, STATION, VOTES
+from ballotflow.tables import reliable_checkpoint
 
 
 def station_times(ballot_rows: DataFrame) -> DataFrame:
@@ -117,11 +118,12 @@ def count_timeline(ballot_rows: DataFrame) -> DataFrame:
     Votes are summed per hour first; what follows works on one row per round,
     hour and choice. A choice appears from the first hour that received it.
     """
-    received = read_time(RECEIVED)
-    hour = F.make_timestamp_ntz(F.year(received), F.month(received), F.dayofmonth(received), F.hour(received), F.lit(0), F.lit(0))
-    rows = office_rows(ballot_rows).select(
-        read_int(ROUND).alias(ROUND), hour.cast("timestamp").alias("hour"), CHOICE, read_int(VOTES).cast("bigint").alias("votes"))
-    hourly = rows.where(F.col(ROUND).isin(1, 2) & F.col("hour").isNotNull() & F.col(CHOICE).isNotNull()).groupBy(ROUND, "hour", CHOICE).agg(F.sum("votes").alias("votes"))
+    # The rows of an hour share the text of its date and hour, which is read once per hour.
+    hour = F.when(read_time(RECEIVED).isNotNull(), F.substring(RECEIVED, 1, 13))
+    rows = office_rows(ballot_rows).where(F.col(CHOICE).isNotNull()).select(
+        read_int(ROUND).alias(ROUND), hour.alias("hour"), CHOICE, read_int(VOTES).cast("bigint").alias("votes"))
+    hourly = rows.where(F.col(ROUND).isin(1, 2)).groupBy(ROUND, "hour", CHOICE).agg(F.sum("votes").alias("votes")).where("hour is not null")
+    hourly = reliable_checkpoint(hourly.withColumn("hour", read_time(F.concat("hour", F.lit(":00:00"))).cast("timestamp")))
     hours = hourly.select(ROUND, "hour").distinct()
     first = hourly.groupBy(ROUND, CHOICE).agg(F.min("hour").alias("first"))
     so_far = Window.partitionBy(ROUND, CHOICE).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)

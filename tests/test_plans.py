@@ -2,6 +2,7 @@
 
 from ballotflow import jobs
 from ballotflow.operators.dedup import latest_bulletins
+from ballotflow.plans import estimates, timing
 from ballotflow.tables import read_table
 
 
@@ -47,3 +48,33 @@ def test_latest_bulletins_shuffle_full_rows_once(spark, data_dir):
     df.collect()
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_timeline_reads_the_rows_once(spark, data_dir):
+    """Only the hourly sums, made in one scan, are read again."""
+    df = timing.count_timeline(read_table(spark, f"{data_dir}/sf0.001", "ballot_rows"))
+    assert df.count() and "FileScan" not in _plan(df)
+
+
+def test_sampled_votes_are_not_shuffled_by_state(spark, data_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(estimates.sampled_runoff_estimate(read_table(spark, f"{data_dir}/sf0.001", "ballot_rows")))
+        scanned = plan[:plan.index("FileScan")]
+        assert scanned.rindex("BroadcastHashJoin") > scanned.rfind("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_transfer_sums_hold_one_row_per_station(spark, data_dir):
+    plan = _plan(estimates.vote_transfer_matrix(read_table(spark, f"{data_dir}/sf0.001", "ballot_rows")))
+    assert "HashAggregate(keys=[SG_UF" in plan and "HashAggregate(keys=[round" not in plan
+
+
+def test_latest_bulletins_keep_only_the_columns_asked_for(spark, data_dir):
+    rows = read_table(spark, f"{data_dir}/sf0.001", "ballot_rows")
+    df = latest_bulletins(rows, columns=["SG_UF", "QT_VOTOS"])
+    distinct = [x for x in _plan(df).splitlines() if "HashAggregate(keys=" in x]
+    assert distinct and not any("NR_URNA_EFETIVADA" in x for x in distinct)
+    assert sorted(df.collect(), key=str) == sorted(latest_bulletins(rows).select("SG_UF", "QT_VOTOS").collect(), key=str)
