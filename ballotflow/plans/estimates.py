@@ -13,6 +13,8 @@ from ballotflow.operators.votes import vote_rows
 from ballotflow.schema import BLANK, CHOICE, SPOILED, STATE, STATION
 from ballotflow.tables import reliable_checkpoint
 
+#: States that may be broadcast.
+MOST_STATES = 100_000
 
 def _station_votes(ballot_rows: DataFrame) -> DataFrame:
     """``(round, *station, choice, votes)`` summed per station, for known stations."""
@@ -133,12 +135,13 @@ def sampled_runoff_estimate(ballot_rows: DataFrame, fraction: float = 0.1, least
         nn = nn & F.col(c).isNotNull()
     v = v.where(nn)
     u = F.pmod(F.xxhash64(*STATION, F.lit(seed)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-    stations = v.select(*STATION).distinct().withColumn("_u", u)
-    chance = stations.groupBy(STATE).agg(F.count("*").alias("stations")).withColumn(
-        "chance", F.greatest(F.lit(fraction), F.lit(float(least)) / F.col("stations")))
-    rate = reliable_checkpoint(stations.join(chance, STATE).groupBy(STATE, "stations", "chance").agg(
+    stations = reliable_checkpoint(v.select(*STATION).distinct().select(STATE, u.alias("_u")))
+    # Joins by state would put all stations of a large one into one task, so the few rows per state are broadcast.
+    chance = reliable_checkpoint(stations.groupBy(STATE).agg(F.count("*").alias("stations")).withColumn(
+        "chance", F.greatest(F.lit(fraction), F.lit(float(least)) / F.col("stations"))))
+    rate = reliable_checkpoint(stations.join(broadcast_if_small(chance, MOST_STATES), STATE).groupBy(STATE, "stations", "chance").agg(
         F.count(F.when(F.col("_u") < F.col("chance"), 1)).alias("sampled_stations")))
-    sampled = v.join(rate, STATE).where(u < F.col("chance")).select("round", STATE, CHOICE, "votes")
+    sampled = v.join(broadcast_if_small(rate, MOST_STATES), STATE).where(u < F.col("chance")).select("round", STATE, CHOICE, "votes")
     pairs = R.runoff_pairs(sampled, [STATE], int_sums=False)
     rep = R.runoff_report(pairs, [STATE])
     scale = F.col("stations") / F.col("sampled_stations")
