@@ -11,22 +11,24 @@ from pyspark.sql import types as T
 from ballotflow.operators import runoff as R
 from ballotflow.operators.votes import vote_rows
 from ballotflow.schema import BLANK, CHOICE, SPOILED, STATE, STATION
-from ballotflow.tables import reliable_checkpoint
+from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 #: States that may be broadcast.
 MOST_STATES = 100_000
 
-def _station_votes(ballot_rows: DataFrame) -> DataFrame:
-    """``(round, *station, choice, votes)`` summed per station, for known stations."""
+
+def _known_votes(ballot_rows: DataFrame) -> DataFrame:
+    """``(round, *station, choice, votes)`` of every row of both rounds, for known stations."""
     v = vote_rows(ballot_rows, STATION)
     nn = F.lit(True)
     for c in STATION:
         nn = nn & F.col(c).isNotNull()
-    return (
-        v.where(nn & F.col("round").isin(1, 2))
-        .groupBy("round", *STATION, CHOICE)
-        .agg(F.sum(F.col("votes").cast("bigint")).alias("votes"))
-    )
+    return v.where(nn & F.col("round").isin(1, 2)).withColumn("votes", F.col("votes").cast("bigint"))
+
+
+def _station_votes(ballot_rows: DataFrame) -> DataFrame:
+    """The votes of :func:`_known_votes`, summed per round, station and choice."""
+    return _known_votes(ballot_rows).groupBy("round", *STATION, CHOICE).agg(F.sum("votes").alias("votes"))
 
 
 def round_share_regression(ballot_rows: DataFrame) -> DataFrame:
@@ -189,7 +191,6 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
     few or too alike to tell the choices apart, ``determined`` is false and
     the shares are null.
     """
-    sv = _station_votes(ballot_rows).where(F.col(CHOICE).isNotNull())
     names = (
         vote_rows(ballot_rows, ())
         .where(F.col("round").isin(1, 2) & F.col(CHOICE).isNotNull())
@@ -201,9 +202,10 @@ def vote_transfer_matrix(ballot_rows: DataFrame) -> DataFrame:
     listed = {r["round"]: list(r["names"]) for r in names.collect()}
     ones, twos = listed.get(1, []), listed.get(2, [])
     if not ones or not twos:
-        return sv.sparkSession.createDataFrame([], TRANSFER_SCHEMA)
+        return ballot_rows.sparkSession.createDataFrame([], TRANSFER_SCHEMA)
     k1, k2 = len(ones), len(twos)
-    wide = sv.groupBy(*STATION).agg(
+    # Summed in one step, so that tasks hold a row per station and not one per station and choice.
+    wide = _known_votes(ballot_rows).groupBy(*STATION).agg(
         *[F.sum(F.when((F.col("round") == 1) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"a{i}") for i, n in enumerate(ones)],
         *[F.sum(F.when((F.col("round") == 2) & (F.col(CHOICE) == n), F.col("votes"))).alias(f"b{j}") for j, n in enumerate(twos)],
     )
