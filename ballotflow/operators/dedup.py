@@ -95,17 +95,25 @@ def latest_bulletins(
     rows: DataFrame,
     station: Sequence[str] = tuple(STATION),
     source: str = SOURCE_FILE,
+    columns: Sequence[str] | None = None,
     received: str = RECEIVED,
 ) -> DataFrame:
     """Keep, per station, round and office, the rows of the latest received file, one copy each.
+    With ``columns`` only these are returned, still once for every row that
+    differs in any column; a fingerprint stands for the others, so that they
+    are neither shuffled nor sorted.
+
 
     The winner of a group is the file of its row with the greatest parsed
     receipt time (an unparsed time counts as earliest), ties going to the
     file name last in code-point order. Exact repeats share their group, so
     winners are picked and repeats removed in one shuffle by group.
     """
-    keyed = rows.withColumn("_round", read_int(ROUND)).withColumn("_office", read_int(OFFICE))
+    keyed = rows.withColumns({"_round": read_int(ROUND), "_office": read_int(OFFICE), "_time": read_time(received)})
     group = Window.partitionBy(*station, "_round", "_office")
-    last = F.max(F.struct(read_time(received).alias("time"), F.col(source).alias("file"))).over(group)
+    last = F.max(F.struct(F.col("_time").alias("time"), F.col(source).alias("file"))).over(group)
+    if columns is not None:
+        own = fingerprint(rows.columns)
+        keyed = keyed.select(*dict.fromkeys([*columns, *station, source, "_round", "_office", "_time"]), own.getField("a").alias("_a"), own.getField("b").alias("_b"))
     kept = keyed.withColumn("_last", last).where(F.col("_last.file").eqNullSafe(F.col(source))).drop("_last")
-    return kept.distinct().select(*rows.columns)
+    return kept.distinct().select(*(rows.columns if columns is None else columns))

@@ -23,7 +23,7 @@ def station_panel(ballot_rows: DataFrame) -> DataFrame:
     empty list.
     """
     known = reduce(and_, [F.col(c).isNotNull() for c in STATION])
-    rows = latest_bulletins(office_rows(ballot_rows).where(known & read_int(ROUND).isin(1, 2)))
+    rows = latest_bulletins(office_rows(ballot_rows).where(known & read_int(ROUND).isin(1, 2)), columns=[*STATION, ROUND, CHOICE, ELIGIBLE, PRESENT, VOTES])
     choices = rows.groupBy(*STATION, read_int(ROUND).alias("round"), CHOICE).agg(
         F.max(read_int(ELIGIBLE)).alias("aptos"),
         F.max(read_int(PRESENT)).alias("comparecimento"),
@@ -66,7 +66,7 @@ def _projection(ballot_rows: DataFrame, until: str, rnd: int) -> tuple[DataFrame
         F.coalesce(F.max(read_int(ELIGIBLE)), F.lit(0)).cast("bigint").alias("voters"), F.max(in_time).alias("counted"))
     states = stations.groupBy(STATE).agg(F.sum("voters").alias("all"), F.sum(F.when(F.col("counted"), F.col("voters"))).alias("counted"))
     factors = states.where("counted > 0").select(STATE, (F.col("all") / F.col("counted")).alias("factor"))
-    return stations, factors, latest_bulletins(rows.where(in_time))
+    return stations, factors, latest_bulletins(rows.where(in_time), columns=[*STATION, CHOICE, VOTES])
 
 
 def _projected(votes: DataFrame, factors: DataFrame) -> DataFrame:
