@@ -47,7 +47,7 @@ def lead_at_receipt(ballot_rows: DataFrame) -> DataFrame:
     no group grows with the number of bulletins.
     """
     known = reduce(and_, [F.col(c).isNotNull() for c in STATION])
-    rows = latest_bulletins(office_rows(ballot_rows).where(known & read_int(ROUND).isin(1, 2)))
+    rows = latest_bulletins(office_rows(ballot_rows).where(known & read_int(ROUND).isin(1, 2)), columns=[*STATION, ROUND, CHOICE, RECEIVED, VOTES])
     choices = rows.groupBy(*STATION, read_int(ROUND).alias("round"), F.col(CHOICE).alias("choice")).agg(
         F.coalesce(F.sum(read_int(VOTES).cast("bigint")), F.lit(0)).alias("votes"), F.max(read_time(RECEIVED)).alias("received"))
     bulletins = reliable_checkpoint(choices.groupBy(*STATION, "round").agg(
