@@ -39,7 +39,7 @@ def _versions(spark: SparkSession, root: str) -> list[str]:
 
 def _bulletins(rows: DataFrame) -> DataFrame:
     """``station, round, last, choices``: what each station's latest bulletin in ``rows`` adds to the totals."""
-    latest = latest_bulletins(office_rows(rows).where(read_int(ROUND).isin(1, 2)))
+    latest = latest_bulletins(office_rows(rows).where(read_int(ROUND).isin(1, 2)), columns=[*STATION, ROUND, CHOICE, RECEIVED, SOURCE_FILE, VOTES])
     choices = latest.groupBy(*STATION, read_int(ROUND).alias("round"), CHOICE).agg(
         F.max(F.struct(read_time(RECEIVED).alias("time"), F.col(SOURCE_FILE).alias("file"))).alias("last"),
         F.sum(read_int(VOTES).cast("bigint")).alias("votes"), F.count(read_int(VOTES)).alias("counted"))
