@@ -22,7 +22,8 @@ def elected_deputies(ballot_rows: DataFrame, office: int = FEDERAL_DEPUTY, seats
     seats go to the highest of these numbers; no seat needs to wait for the
     one before. ``seats_by_state`` sets the seats of single states.
     """
-    rows = latest_bulletins(office_rows(ballot_rows, office).where(read_int(ROUND) == 1)).select(
+    rows = latest_bulletins(
+        office_rows(ballot_rows, office).where(read_int(ROUND) == 1), columns=[STATE, "NR_PARTIDO", "NR_VOTAVEL", CHOICE, "CD_TIPO_VOTAVEL", VOTES]).select(
         STATE, read_int("NR_PARTIDO").alias("party"), "NR_VOTAVEL", CHOICE, read_int("CD_TIPO_VOTAVEL").alias("kind"),
         read_int(VOTES).cast("bigint").alias("votes")).where(F.col(STATE).isNotNull() & (F.col("party") > 0))
     # One row per number that got votes: small, and the base of both sums.

@@ -31,7 +31,7 @@ from ballotflow.functions import checked_int, percent_of, read_int
 from ballotflow.operators import runoff as R
 from ballotflow.operators.dedup import latest_bulletins
 from ballotflow.operators.ranking import preview, top_n
-from ballotflow.operators.votes import vote_rows
+from ballotflow.operators.votes import office_rows, vote_rows
 from ballotflow.plans.quality import LATEST_BULLETIN_ROWS_SQL
 from ballotflow.plans.sqltext import cols, int_of, pct
 from ballotflow.schema import (
@@ -133,7 +133,7 @@ def runoff_report_by_station(ballot_rows: DataFrame) -> DataFrame:
 
 def runoff_report_deduplicated(ballot_rows: DataFrame) -> DataFrame:
     """The final report over the latest bulletin of each station, exact repeats counted once."""
-    return runoff_report(latest_bulletins(ballot_rows))
+    return runoff_report(latest_bulletins(office_rows(ballot_rows), columns=[ROUND, OFFICE, STATE, CHOICE, VOTES]))
 
 
 def runoff_report_by_office(ballot_rows: DataFrame) -> DataFrame:
