@@ -1,9 +1,8 @@
 """Exact-repeat and superseded-bulletin removal.
 
 Finding exact repeats needs every column of every row compared, which done
-directly shuffles whole rows. Here a narrow pass first counts a 96-bit
-fingerprint of each row (two hashes over all columns plus the null mask);
-only rows whose fingerprint occurs more than once can be repeats, so only
+directly shuffles whole rows. Here a narrow pass first counts a 64-bit
+fingerprint of each row (a hash over all columns plus the null mask); only rows whose fingerprint occurs more than once can be repeats, so only
 they are shuffled with all their columns and compared exactly. Equal rows
 always share a fingerprint, so nothing is missed; a rare collision only adds
 a candidate that the exact comparison then keeps apart. When repeats are
@@ -41,7 +40,7 @@ def repeated_fingerprints(rows: DataFrame, cols: Sequence[str] | None = None) ->
     """Fingerprints occurring more than once, materialised in the reliable checkpoint folder."""
     cols = list(cols or rows.columns)
     return reliable_checkpoint(
-        rows.select(fingerprint(cols).alias(_FP))
+        rows.select(fingerprint(cols).getField("a").alias(_FP))
         .groupBy(_FP)
         .agg(F.count("*").alias("_n"))
         .where(F.col("_n") > 1)
@@ -64,7 +63,7 @@ def _split_by_fingerprint(
     if repeated is None:
         repeated = repeated_fingerprints(rows)
     side = broadcast_if_small(repeated, MAX_BROADCAST_FINGERPRINTS)
-    fp = rows.withColumn(_FP, fingerprint(cols))
+    fp = rows.withColumn(_FP, fingerprint(cols).getField("a"))
     unique = fp.join(side, _FP, "left_anti").select(*cols)
     candidates = fp.join(side, _FP, "left_semi").select(*cols)
     return unique, candidates
@@ -95,15 +94,15 @@ def latest_bulletins(
     rows: DataFrame,
     station: Sequence[str] = tuple(STATION),
     source: str = SOURCE_FILE,
-    columns: Sequence[str] | None = None,
     received: str = RECEIVED,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Keep, per station, round and office, the rows of the latest received file, one copy each.
+
     With ``columns`` only these are returned, still once for every row that
     differs in any column; a fingerprint stands for the others, so that they
     are neither shuffled nor sorted.
 
-
     The winner of a group is the file of its row with the greatest parsed
     receipt time (an unparsed time counts as earliest), ties going to the
     file name last in code-point order. Exact repeats share their group, so
