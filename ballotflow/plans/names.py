@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ballotflow.schema import MUNICIPALITY, STATE
+from ballotflow.tables import reliable_checkpoint
 
 NAME = "NM_MUNICIPIO"
 LIMIT = 2
@@ -50,6 +51,15 @@ def _keys(pieces, limit: int):
     return F.pandas_udf(lambda names: names.map(lambda x: pieces(x, limit)), T.ArrayType(T.StringType()))
 
 
+def municipalities(ballot_rows: DataFrame) -> DataFrame:
+    """The distinct ``SG_UF, CD_MUNICIPIO, NM_MUNICIPIO`` without nulls, materialised.
+
+    Otherwise a filter on plain names would move below the grouping, and every
+    ballot row's name would be made plain in Python.
+    """
+    return reliable_checkpoint(ballot_rows.select(STATE, MUNICIPALITY, NAME).distinct().na.drop())
+
+
 def match_municipality_names(outside: DataFrame, ballot_rows: DataFrame, limit: int = LIMIT) -> DataFrame:
     """``SG_UF, name, CD_MUNICIPIO, distance, codes`` for every distinct ``SG_UF, name`` of ``outside``.
 
@@ -63,8 +73,7 @@ def match_municipality_names(outside: DataFrame, ballot_rows: DataFrame, limit:
     found unchanged in every similar name, moved by no more than that number.
     So only names that share a piece are compared.
     """
-    own = (ballot_rows.select(STATE, MUNICIPALITY, NAME).distinct().na.drop()
-           .select(STATE, MUNICIPALITY, plain_name(NAME).alias("own")).where("own != ''").distinct())
+    own = municipalities(ballot_rows).select(STATE, MUNICIPALITY, plain_name(NAME).alias("own")).where("own != ''").distinct()
     names = outside.select(STATE, "name").distinct().na.drop().withColumn("plain", plain_name("name")).where("plain != ''")
 
     index = own.select("*", F.explode(_keys(own_pieces, limit)("own")).alias("piece"))

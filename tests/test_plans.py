@@ -2,8 +2,9 @@
 
 from ballotflow import jobs
 from ballotflow.operators.dedup import latest_bulletins
-from ballotflow.plans import estimates, timing
+from ballotflow.plans import estimates, names, timing
 from ballotflow.tables import read_table
+from tests.rows import ballots, edge_rows
 
 
 def _plan(df) -> str:
@@ -78,3 +79,10 @@ def test_latest_bulletins_keep_only_the_columns_asked_for(spark, data_dir):
     distinct = [x for x in _plan(df).splitlines() if "HashAggregate(keys=" in x]
     assert distinct and not any("NR_URNA_EFETIVADA" in x for x in distinct)
     assert sorted(df.collect(), key=str) == sorted(latest_bulletins(rows).select("SG_UF", "QT_VOTOS").collect(), key=str)
+
+
+def test_names_are_made_plain_per_municipality_not_per_row(spark, scratch):
+    ballots(spark, edge_rows()).write.parquet(f"{scratch}/rows")
+    outside = spark.createDataFrame([("SP", "SAO PAULO")], "SG_UF string, name string")
+    plan = _plan(names.match_municipality_names(outside, spark.read.parquet(f"{scratch}/rows")))
+    assert "ArrowEvalPython" in plan and "FileScan" not in plan
