@@ -139,11 +139,14 @@ def archive_members(landing: DataFrame, folder: str) -> DataFrame:
 
 
 def candidate_members(
-    landing: DataFrame, folder: str, suffixes: Sequence[str] = (".csv",)
+    landing: DataFrame, folder: str, suffixes: Sequence[str] = (".csv",), members: DataFrame | None = None
 ) -> DataFrame:
-    """Members with a kept suffix and a safe name, in archives that open, before name conflicts."""
+    """Members with a kept suffix and a safe name, in archives that open, before name conflicts.
+
+    ``members`` is the result of :func:`archive_members`, if it is known already.
+    """
     suffixes = list(suffixes)
-    m = archive_members(landing, folder).where("readable")
+    m = (archive_members(landing, folder) if members is None else members).where("readable")
     safe = ~F.col("member").startswith("/") & ~F.array_contains(F.split("member", "/"), "..")
     kept = F.lit(False)
     for s in suffixes:
@@ -152,10 +155,10 @@ def candidate_members(
 
 
 def winning_members(
-    landing: DataFrame, folder: str, suffixes: Sequence[str] = (".csv",)
+    landing: DataFrame, folder: str, suffixes: Sequence[str] = (".csv",), members: DataFrame | None = None
 ) -> DataFrame:
     """``(archive, member)`` of the copy kept for each member name: the last archive path wins."""
-    c = candidate_members(landing, folder, suffixes)
+    c = candidate_members(landing, folder, suffixes, members)
     return c.groupBy("member").agg(F.max("archive").alias("archive")).select("archive", "member")
 
 
@@ -164,7 +167,7 @@ def winning_members(
 MAX_BROADCAST_ARCHIVES = 1_000_000
 
 
-def _with_winners(landing: DataFrame, folder: str, suffixes) -> DataFrame:
+def _with_winners(landing: DataFrame, folder: str, suffixes, winners: DataFrame | None = None) -> DataFrame:
     """Archive rows joined to the sorted list of their winning members.
 
     The per-archive lists are metadata (one short row per archive). They are
@@ -173,7 +176,7 @@ def _with_winners(landing: DataFrame, folder: str, suffixes) -> DataFrame:
     shuffle; a larger listing falls back to a shuffle join.
     """
     per_archive = reliable_checkpoint(
-        winning_members(landing, folder, suffixes)
+        (winning_members(landing, folder, suffixes) if winners is None else winners)
         .groupBy("archive")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
     )
@@ -217,10 +220,13 @@ def extract_archives(
 
 
 def stage_members(
-    landing: DataFrame, folder: str, raw_folder: str, suffixes: Sequence[str] = (".csv",)
+    landing: DataFrame, folder: str, raw_folder: str, suffixes: Sequence[str] = (".csv",), winners: DataFrame | None = None
 ) -> DataFrame:
     """Copy every kept member to ``<raw_folder>/<member>`` on the executors.
 
+    ``winners`` (``archive, member``) names the members to keep, if they are
+    known already.
+
     A member whose name Spark's file listing hides gets a second copy under a
     visible name, from which it is parsed.
 
@@ -229,7 +235,7 @@ def stage_members(
     checkpoint it), since each action copies the files again. Copies are
     idempotent: the same member always gets the same bytes.
     """
-    todo = _with_winners(landing, folder, suffixes)
+    todo = _with_winners(landing, folder, suffixes, winners)
     has_content = "content" in todo.columns
     raw_folder = qualified(raw_folder)
 
@@ -312,9 +318,9 @@ def skipped_items(landing: DataFrame, folder: str, suffixes: Sequence[str] = (".
     return unreadable.unionByName(unsafe).unionByName(superseded)
 
 
-def unreadable_archives(landing: DataFrame, folder: str) -> DataFrame:
+def unreadable_archives(landing: DataFrame, folder: str, members: DataFrame | None = None) -> DataFrame:
     """Listed archives that do not open as ZIP files, with their length."""
-    bad = archive_members(landing, folder).where(~F.col("readable")).select(
+    bad = (archive_members(landing, folder) if members is None else members).where(~F.col("readable")).select(
         F.col("archive").alias("path")
     )
     listed = list_files(landing, folder, "zip").select("path", "length")

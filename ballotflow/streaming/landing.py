@@ -75,6 +75,8 @@ def ingest_landing(
 
     def ingest_hidden() -> None:
         found = archives.hidden_archives(spark, landing_folder)
+        if found.isEmpty():
+            return
         epoch_id = -1
         if _exists(spark, f"{work}/hidden"):
             done = spark.read.schema("path string, epoch long").parquet(f"{work}/hidden")
@@ -86,8 +88,10 @@ def ingest_landing(
             found.select("path").write.mode("overwrite").parquet(f"{work}/hidden/epoch={epoch_id}")
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        archives.unreadable_archives(batch, folder).write.mode("overwrite").parquet(f"{work}/unreadable/epoch={epoch_id}")
-        winners = archives.winning_members(batch, folder)
+        # The archives' directories are read once; all that follows goes by this list.
+        members = reliable_checkpoint(archives.archive_members(batch, folder))
+        archives.unreadable_archives(batch, folder, members).write.mode("overwrite").parquet(f"{work}/unreadable/epoch={epoch_id}")
+        winners = archives.winning_members(batch, folder, members=members)
         if _exists(spark, f"{work}/owners"):
             # Every batch before this one is complete; what a stopped run of this one left is overwritten below.
             prior = _owners(spark, work, epoch_id).withColumnRenamed("archive", "prior")
@@ -99,14 +103,9 @@ def ingest_landing(
             winners.select("member", "archive").write.mode("overwrite").parquet(f"{work}/owners/epoch={epoch_id}")
             return
         # Stage only the winning members of this batch's archives.
-        keep = winners.select(F.col("archive").alias("path"), "member")
         raw = f"{work}/raw/{epoch_id}"
         manifest_folder = f"{work}/manifests/{epoch_id}"
-        todo = batch.join(keep.select("path").distinct(), "path", "left_semi")
-        staged = archives.stage_members(todo, folder, raw)
-        staged.join(keep.withColumnRenamed("path", "archive"), ["archive", "member"], "left_semi").write.mode(
-            "overwrite"
-        ).parquet(manifest_folder)
+        archives.stage_members(batch, folder, raw, winners=winners).write.mode("overwrite").parquet(manifest_folder)
         manifest = spark.read.parquet(manifest_folder)
         rows = csvfiles.csv_scan(spark, raw, manifest)
         origin = manifest.select(F.col("member").alias(SOURCE_FILE), F.col("archive").alias(ARCHIVE_KEY))

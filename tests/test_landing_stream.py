@@ -75,3 +75,13 @@ def test_table_is_empty_before_any_rows_have_landed(spark, scratch):
         found = landing.landed_fact(spark, work)
         assert found.count() == 0 and found.schema == store.FACT_SCHEMA
         _drop(folder, "broken.zip", b"PK made up for the test: no archive")
+
+
+def test_a_batch_reads_the_directories_of_its_archives_once(spark, scratch, monkeypatch):
+    folder, work, ckpt = (os.path.join(scratch, x) for x in ("once-landing", "once-work", "once-ckpt"))
+    os.makedirs(folder)
+    _drop(folder, "a.zip", zip_bytes({"a.csv": csv_bytes(sample_rows("SP", 2))}))
+    calls, members = [], archives.archive_members
+    monkeypatch.setattr(archives, "archive_members", lambda *args: calls.append(args) or members(*args))
+    landing.ingest_landing(spark, folder, work, ckpt).awaitTermination()
+    assert len(calls) == 1 and landing.landed_fact(spark, work).count() > 0
