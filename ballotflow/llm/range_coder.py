@@ -98,8 +98,10 @@ class _Model:
         return guesses, np.stack([*upper, np.full(len(self.lane), _SCALE)])
 
     def place(self, ids: np.ndarray) -> np.ndarray:
-        """Where the table of latest ids would hold each of ``ids``."""
-        return ((ids * np.uint32(0x9E3779B1)) >> np.uint32(32 - RECENT_BITS)).astype(np.int64)
+        """Where the table of latest ids holds each of ``ids``, or would: in one of two places, the second if the first is taken."""
+        first, second = (((ids * np.uint32(x)) >> np.uint32(32 - RECENT_BITS)).astype(np.int64) for x in (0x9E3779B1, 0x85EBCA6B))
+        there = self.recent[self.lane, first]
+        return np.where((there == ids) | ((there == 0) & (self.recent[self.lane, second] != ids)), first, second)
 
     def update(self, ids: np.ndarray, guesses: np.ndarray, case: np.ndarray) -> None:
         hit = guesses == ids
