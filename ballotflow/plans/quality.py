@@ -7,7 +7,10 @@ counts disagree, bulletins that do not add up, and impossible times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
@@ -30,7 +33,7 @@ from ballotflow.schema import (
     STATION,
     VOTES,
 )
-from ballotflow.tables import broadcast_if_small
+from ballotflow.tables import WIDE_ROWS, broadcast_if_small, settings
 
 # Numeric text columns checked by count_parse_failures, in report order.
 NUMERIC_COLUMNS = [
@@ -78,11 +81,9 @@ def count_parse_failures(ballot_rows: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataFrame:
-    """Every raw row with ``reasons``, the list of why it cannot be tallied (empty if none).
+def _with_faults(ballot_rows: DataFrame, office_codes: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows joined to the office lookup, and for each reason whether it holds (never null).
 
-    Reasons, in order: ``round`` (not 1 or 2), ``office`` (not a known office
-    code), ``votes`` (unreadable or negative), ``state`` and ``choice`` (null).
     The office lookup is a handful of codes and is broadcast after its size
     is checked.
     """
@@ -95,24 +96,39 @@ def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataF
     rows = ballot_rows.join(
         broadcast_if_small(known, MAX_LOOKUP_ROWS), read_int(ballot_rows[OFFICE]) == F.col("_code"), "left"
     )
-    rnd = read_int(ROUND)
-    votes = read_int(VOTES)
-    reasons = F.array_compact(
-        F.array(
-            F.when(~F.coalesce(rnd.isin(1, 2), F.lit(False)), F.lit("round")),
-            F.when(F.col("_known").isNull(), F.lit("office")),
-            F.when(votes.isNull() | (votes < 0), F.lit("votes")),
-            F.when(F.col(STATE).isNull(), F.lit("state")),
-            F.when(F.col(CHOICE).isNull(), F.lit("choice")),
-        )
-    )
-    return rows.select(*ballot_rows.columns, reasons.alias("reasons"))
+    return rows, {
+        "round": ~F.coalesce(read_int(ROUND).isin(1, 2), F.lit(False)),
+        "office": F.col("_known").isNull(),
+        "votes": F.coalesce(read_int(VOTES) < 0, F.lit(True)),
+        "state": F.col(STATE).isNull(),
+        "choice": F.col(CHOICE).isNull(),
+    }
+
+
+def _reasons(faults: dict[str, Column]) -> Column:
+    return F.array_compact(F.array(*[F.when(holds, F.lit(reason)) for reason, holds in faults.items()])).alias("reasons")
+
+
+def quarantine_reasons(ballot_rows: DataFrame, office_codes: DataFrame) -> DataFrame:
+    """Every raw row with ``reasons``, the list of why it cannot be tallied (empty if none).
+
+    Reasons, in order: ``round`` (not 1 or 2), ``office`` (not a known office
+    code), ``votes`` (unreadable or negative), ``state`` and ``choice`` (null).
+    """
+    rows, faults = _with_faults(ballot_rows, office_codes)
+    return rows.select(*ballot_rows.columns, _reasons(faults))
+
+
+def _split(ballot_rows: DataFrame, office_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows with at least one reason, with their reasons; the other rows). Lists are made for the former only."""
+    rows, faults = _with_faults(ballot_rows, office_codes)
+    bad = reduce(or_, faults.values())
+    return rows.where(bad).select(*ballot_rows.columns, _reasons(faults)), rows.where(~bad).select(*ballot_rows.columns)
 
 
 def quarantine_bad_rows(ballot_rows: DataFrame, office_codes: DataFrame) -> DataFrame:
     """Raw rows with at least one reason, repeats kept."""
-    tagged = quarantine_reasons(ballot_rows, office_codes)
-    return tagged.where(F.size("reasons") > 0)
+    return _split(ballot_rows, office_codes)[0]
 
 
 def split_bad_rows(
@@ -120,16 +136,16 @@ def split_bad_rows(
 ) -> tuple[str, str]:
     """Write quarantined rows to ``<folder>/quarantine`` and the rest to ``<folder>/valid``.
 
-    The two writes filter the same tagged rows with complementary
-    conditions, so every input row lands in exactly one table. Two filtered
-    scans are cheaper than one write partitioned by status, which would sort
-    every row inside its task. Returns the two table folders.
+    The two writes filter the same rows with complementary conditions, so
+    every input row lands in exactly one table. Two filtered scans are
+    cheaper than one write partitioned by status, which would sort every row
+    inside its task. Returns the two table folders.
     """
-    tagged = quarantine_reasons(ballot_rows, office_codes)
     bad = f"{folder}/quarantine"
     good = f"{folder}/valid"
-    tagged.where(F.size("reasons") > 0).write.mode(mode).parquet(bad)
-    tagged.where(F.size("reasons") == 0).drop("reasons").write.mode(mode).parquet(good)
+    with settings(ballot_rows.sparkSession, WIDE_ROWS):
+        for rows, table in zip(_split(ballot_rows, office_codes), (bad, good)):
+            rows.write.mode(mode).parquet(table)
     return bad, good
 
 

@@ -1,9 +1,13 @@
 """Physical plans of the flagship report: one scan, no join, no Python."""
 
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrameWriter
+
 from ballotflow import jobs
 from ballotflow.operators.dedup import latest_bulletins
-from ballotflow.plans import estimates, names, timing
-from ballotflow.tables import read_table
+from ballotflow.plans import estimates, names, quality, timing
+from ballotflow.tables import WIDE_ROWS, read_table
 from tests.rows import ballots, edge_rows
 
 
@@ -51,6 +55,18 @@ def test_latest_bulletins_shuffle_full_rows_once(spark, data_dir):
     assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_good_rows_get_no_list_of_reasons(spark, data_dir, scratch, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(quality, "settings", lambda spark, values: nullcontext(plans.append(dict(values))))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (plans.append(_plan(self._df)), write(self, path))[1])
+    read = [read_table(spark, f"{data_dir}/sf0.001", x) for x in ("ballot_rows", "office_codes")]
+    bad, good = quality.split_bad_rows(*read, str(scratch))
+    assert plans[0] == WIDE_ROWS and "array(" not in plans[2]
+    assert not any("array(" in x for x in plans[1].splitlines() if "Filter" in x)
+    assert spark.read.parquet(bad).count() + spark.read.parquet(good).count() == read[0].count()
+
+
 def test_timeline_reads_the_rows_once(spark, data_dir):
     """Only the hourly sums, made in one scan, are read again."""
     df = timing.count_timeline(read_table(spark, f"{data_dir}/sf0.001", "ballot_rows"))
