@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
-from ballotflow.schema import OFFICE, RECEIVED, ROUND, SOURCE_FILE, STATION
+from ballotflow.schema import CHOICE, OFFICE, RECEIVED, ROUND, SOURCE_FILE, STATION, VOTES
 from ballotflow.tables import broadcast_if_small, reliable_checkpoint
 
 _FP = "_fingerprint"
+_GROUP = "_group"
 
 
 def fingerprint(cols: Sequence[str]) -> Column:
@@ -116,3 +117,42 @@ def latest_bulletins(
         keyed = keyed.select(*dict.fromkeys([*columns, *station, source, "_round", "_office", "_time"]), own.getField("a").alias("_a"), own.getField("b").alias("_b"))
     kept = keyed.withColumn("_last", last).where(F.col("_last.file").eqNullSafe(F.col(source))).drop("_last")
     return kept.distinct().select(*(rows.columns if columns is None else columns))
+
+
+#: Most touched groups that are broadcast; with more of them, every row is shuffled.
+MAX_TOUCHED_GROUPS = 4_000_000
+
+
+def latest_bulletins_in_place(
+    rows: DataFrame,
+    station: Sequence[str] = tuple(STATION),
+    source: str = SOURCE_FILE,
+    received: str = RECEIVED,
+    told_by: Sequence[str] = (CHOICE, VOTES),
+) -> DataFrame:
+    """What :func:`latest_bulletins` gives, for tables in which few groups change.
+
+    A narrow pass first finds the groups (station, round and office) that have
+    rows of more than one file, or rows that agree in the group, the file and
+    ``told_by``, as exact repeats do. Only these groups are shuffled and
+    compared with all their columns; the others are whole and stay where they
+    are.
+    """
+    group = F.xxhash64(*station, read_int(ROUND), read_int(OFFICE)).alias(_GROUP)
+    # Two groups may share a hash and are then both compared; none is missed.
+    touched = reliable_checkpoint(
+        rows.select(group, F.xxhash64(source).alias("_file"), F.xxhash64(source, *told_by).alias(_FP))
+        .repartition(_GROUP)
+        .groupBy(_GROUP, _FP)
+        .agg(F.count("*").alias("_n"), F.min("_file").alias("_first"), F.max("_file").alias("_last"))
+        .groupBy(_GROUP)
+        .agg(F.max("_n").alias("_n"), F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .where((F.col("_n") > 1) | (F.col("_first") != F.col("_last")))
+        .select(_GROUP)
+    )
+    if touched.count() > MAX_TOUCHED_GROUPS:
+        return latest_bulletins(rows, station, source, received)
+    keyed, side = rows.withColumn(_GROUP, group), F.broadcast(touched)
+    whole = keyed.join(side, _GROUP, "left_anti").select(*rows.columns)
+    changed = keyed.join(side, _GROUP, "left_semi").select(*rows.columns)
+    return whole.unionByName(latest_bulletins(changed, station, source, received))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotflow.functions import read_int, read_time
-from ballotflow.operators.dedup import exact_copies, latest_bulletins
+from ballotflow.operators.dedup import exact_copies, latest_bulletins_in_place
 from ballotflow.plans.offices import MAX_LOOKUP_ROWS
 from ballotflow.plans.sqltext import cols, int_of, time_of
 from ballotflow.schema import (
@@ -172,7 +172,7 @@ def resent_bulletins(ballot_rows: DataFrame) -> DataFrame:
 
 def latest_bulletin_rows(ballot_rows: DataFrame) -> DataFrame:
     """Raw rows of the latest received bulletin per station, round and office, repeats collapsed."""
-    return latest_bulletins(ballot_rows)
+    return latest_bulletins_in_place(ballot_rows)
 
 
 def station_count_conflicts(ballot_rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrameWriter
 
 from ballotflow import jobs
-from ballotflow.operators.dedup import latest_bulletins
+from ballotflow.operators.dedup import latest_bulletins, latest_bulletins_in_place
 from ballotflow.plans import estimates, names, quality, timing
 from ballotflow.tables import WIDE_ROWS, read_table
 from tests.rows import ballots, edge_rows
@@ -55,6 +55,22 @@ def test_latest_bulletins_shuffle_full_rows_once(spark, data_dir):
     assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_bulletins_that_nothing_replaces_are_not_shuffled(spark, scratch):
+    one = [{"NR_TURNO": "1", "CD_CARGO_PERGUNTA": "1", "SG_UF": "AC", "NM_VOTAVEL": x, "QT_VOTOS": "5"} for x in ("A", "B")]
+    repeat = [{**x, "NR_SECAO": "8"} for x in (one[0], one[0], one[1])]
+    first = [{**x, "NR_SECAO": "9", "NR_TURNO": "01"} for x in one]
+    resent = [{**one[0], "NR_SECAO": "9", "source_file": "bweb_1t_AC_2.csv", "DT_BU_RECEBIDO": "07/10/2030 08:00:00"}]
+    odd = [{**one[0], "NR_TURNO": x, "source_file": f} for x, f in (("x", "a.csv"), (None, "b.csv"))]
+    alike = [{**one[0], "NR_SECAO": "10", "NR_URNA_EFETIVADA": x} for x in "12"]
+    ballots(spark, one + repeat + first + resent + odd + alike).write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    df = latest_bulletins_in_place(rows)
+    assert sorted(df.collect(), key=str) == sorted(latest_bulletins(rows).collect(), key=str)
+    assert df.count() == 2 + 2 + 1 + 1 + 2
+    whole = _plan(df).partition("LeftAnti")
+    assert whole[1] and "Exchange hashpartitioning" not in whole[2].partition("FileScan")[0]
+
+
 def test_good_rows_get_no_list_of_reasons(spark, data_dir, scratch, monkeypatch):
     plans = []
     write = DataFrameWriter.parquet
